@@ -103,15 +103,22 @@ STATISTICS_TIE_BREAK = (
     "title", "channel_title", "category_id", "publish_time", "source", "tags", "likes", "dislikes",
     "comment_count", "description",
 )
-STATISTICS_ORDER = (
-    ingestion_instant().desc_nulls_last(),
-    F.col("_source_file").desc_nulls_last(),
-    F.col("views").desc_nulls_last(),
-    *[F.col(c).desc_nulls_last() for c in STATISTICS_TIE_BREAK],
-)
-REFERENCE_ORDER = (
-    ingestion_instant().desc_nulls_last(), F.col("_source_file").desc_nulls_last(), F.col("title").desc_nulls_last()
-)
+
+
+def statistics_order() -> list[Column]:
+    """Latest ingestion first, then the greatest source file, then the greatest views."""
+    return [
+        ingestion_instant().desc_nulls_last(),
+        F.col("_source_file").desc_nulls_last(),
+        F.col("views").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in STATISTICS_TIE_BREAK],
+    ]
+
+
+def reference_order() -> list[Column]:
+    """Latest ingestion first, then the greatest source file."""
+    return [ingestion_instant().desc_nulls_last(), F.col("_source_file").desc_nulls_last(),
+            F.col("title").desc_nulls_last()]
 
 
 def dedup_latest_statistics(cleaned: DataFrame) -> DataFrame:
@@ -120,7 +127,7 @@ def dedup_latest_statistics(cleaned: DataFrame) -> DataFrame:
     Ties on the ingestion instant go to the greatest source file, then the
     greatest views.
     """
-    return latest_per_key(cleaned, schemas.STATISTICS_KEY, STATISTICS_ORDER)
+    return latest_per_key(cleaned, schemas.STATISTICS_KEY, statistics_order())
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str] = schemas.STATISTICS_KEY) -> DataFrame:
@@ -158,7 +165,7 @@ def build_curated_reference_data(raw_categories: DataFrame, normalize_regions: b
     rows = raw_categories.where(F.col("id").isNotNull())
     if normalize_regions:
         rows = rows.withColumn("region", normalize_region(F.col("region")))
-    latest = latest_per_key(rows, schemas.REFERENCE_KEY, REFERENCE_ORDER)
+    latest = latest_per_key(rows, schemas.REFERENCE_KEY, reference_order())
     return conform(latest.withColumnRenamed("title", "category_name"), schemas.CURATED_REFERENCE_DATA)
 
 

@@ -195,3 +195,78 @@ def top_channel_by_region(channels: DataFrame) -> DataFrame:
         "region", F.col("top.channel_title").alias("top_channel"),
         F.col("top.total_views").cast("bigint").alias("top_channel_views"),
     )
+
+
+def _over(mart_sql: str, body: str) -> str:
+    return f"WITH m AS ({mart_sql}) {body}"
+
+
+def _measure_sql():
+    from trendmart.operators.marts import CATEGORY_ANALYTICS_SQL as C
+    from trendmart.operators.marts import CHANNEL_ANALYTICS_SQL as H
+    from trendmart.operators.marts import TRENDING_ANALYTICS_SQL as T
+    daily = "SELECT trending_date_parsed, CAST(sum(total_views) AS BIGINT) AS total_trending_views FROM m GROUP BY 1"
+    previous = f"""
+      SELECT d.trending_date_parsed, d.total_trending_views, p.total_trending_views AS views_previous_day
+      FROM ({daily}) d LEFT JOIN ({daily}) p ON p.trending_date_parsed = d.trending_date_parsed - INTERVAL 1 DAY"""
+    growth = ("CASE WHEN views_previous_day <> 0 THEN CAST(total_trending_views - views_previous_day AS DOUBLE)"
+              " / CAST(views_previous_day AS DOUBLE) END")
+    return {
+        "total_trending_views": _over(T, "SELECT CAST(sum(total_views) AS BIGINT) AS total_trending_views FROM m"),
+        "total_likes": _over(T, "SELECT CAST(sum(total_likes) AS BIGINT) AS total_likes FROM m"),
+        "total_comments": _over(T, "SELECT CAST(sum(total_comments) AS BIGINT) AS total_comments FROM m"),
+        "total_videos_tracked": _over(T, "SELECT CAST(sum(total_videos) AS BIGINT) AS total_videos_tracked FROM m"),
+        "average_engagement_rate": _over(T, "SELECT avg(avg_engagement_rate) AS average_engagement_rate FROM m"),
+        "average_like_ratio": _over(T, "SELECT avg(avg_like_ratio) AS average_like_ratio FROM m"),
+        "total_regions_analyzed": _over(T, "SELECT count(DISTINCT region) AS total_regions_analyzed FROM m"),
+        "engagement_intensity_index": _over(
+            T, "SELECT (avg(avg_engagement_rate) * 100.0) * (avg(avg_like_ratio) * 100.0)"
+               " AS engagement_intensity_index FROM m"),
+        "total_active_channels": _over(H, "SELECT count(DISTINCT channel_title) AS total_active_channels FROM m"),
+        "total_active_categories": _over(C, "SELECT count(DISTINCT category_name) AS total_active_categories FROM m"),
+        "category_view_share_pct": _over(C, "SELECT avg(view_share_pct) AS category_view_share_pct FROM m"),
+        "top_performing_category": _over(
+            C, "SELECT (SELECT category_name FROM m GROUP BY category_name"
+               " ORDER BY sum(total_views) DESC, category_name LIMIT 1) AS top_performing_category"),
+        "top_channel_in_region": _over(
+            H, "SELECT max(channel_title) FILTER (WHERE rank_in_region = 1) AS top_channel_in_region FROM m"),
+        "channel_views_per_video": f"""
+            WITH t AS (SELECT sum(total_views) AS v FROM ({T})), h AS (SELECT sum(total_videos) AS n FROM ({H}))
+            SELECT CASE WHEN v IS NULL THEN NULL WHEN coalesce(n, 0) = 0 THEN 0.0
+                        ELSE CAST(v AS DOUBLE) / CAST(n AS DOUBLE) END AS channel_views_per_video FROM t, h""",
+        "views_previous_day": _over(T, previous),
+        "views_day_over_day_growth": _over(
+            T, f"SELECT trending_date_parsed, {growth} AS views_day_over_day_growth FROM ({previous})"),
+        "regional_day_over_day_growth": _over(T, f"""
+            SELECT region, trending_date_parsed, total_trending_views, views_previous_day,
+                   {growth} AS views_day_over_day_growth FROM (
+              SELECT c.region, c.trending_date_parsed, c.total_views AS total_trending_views,
+                     p.total_views AS views_previous_day
+              FROM m c LEFT JOIN m p ON p.region = c.region
+                   AND p.trending_date_parsed = c.trending_date_parsed - INTERVAL 1 DAY)"""),
+        "region_engagement_ranking": _over(T, """
+            SELECT region, average_engagement_rate,
+                   dense_rank() OVER (ORDER BY average_engagement_rate DESC NULLS LAST) AS region_engagement_rank
+            FROM (SELECT region, avg(avg_engagement_rate) AS average_engagement_rate FROM m GROUP BY region)"""),
+        "measures_by_region": _over(T, """
+            SELECT region, CAST(sum(total_views) AS BIGINT) AS total_trending_views,
+                   CAST(sum(total_likes) AS BIGINT) AS total_likes,
+                   CAST(sum(total_comments) AS BIGINT) AS total_comments,
+                   CAST(sum(total_videos) AS BIGINT) AS total_videos_tracked,
+                   avg(avg_engagement_rate) AS average_engagement_rate, avg(avg_like_ratio) AS average_like_ratio,
+                   (avg(avg_engagement_rate) * 100.0) * (avg(avg_like_ratio) * 100.0) AS engagement_intensity_index
+            FROM m GROUP BY region"""),
+        "top_category_by_region": _over(C, """
+            SELECT region, category_name AS top_category, views AS top_category_views FROM (
+              SELECT region, category_name, CAST(sum(total_views) AS BIGINT) AS views,
+                     row_number() OVER (PARTITION BY region ORDER BY sum(total_views) DESC, category_name) AS k
+              FROM m GROUP BY region, category_name) WHERE k = 1"""),
+        "top_channel_by_region": _over(H, """
+            SELECT region, max(channel_title) AS top_channel, CAST(arg_max(total_views, channel_title) AS BIGINT)
+                   AS top_channel_views
+            FROM m WHERE rank_in_region = 1 GROUP BY region"""),
+    }
+
+
+# Reference SQL (DuckDB) of each measure, keyed by measure name.
+MEASURES_SQL = _measure_sql()

@@ -151,3 +151,93 @@ def raw_load_summary(docs: DataFrame, seed_rows: DataFrame, run_ts: str = DEFAUL
     totals = combined.agg(*[F.sum(c).cast("bigint").alias(c) for c in
                             ("statistics_rows", "category_rows", "failed_files", "loaded_files")])
     return totals.withColumn("load_failed", F.col("loaded_files") == 0)
+
+
+def _normalize_sql():
+    from trendmart.functions import sql
+    decoded = "url_decode(replace(path, '+', '%2B'))"
+    region_of = lambda p: (f"(CASE WHEN regexp_matches('/' || {p}, '/region=') "
+                           f"THEN regexp_extract('/' || {p}, '/region=([^/]*)', 1) ELSE 'unknown' END)")
+    route = lambda p: (f"(CASE WHEN starts_with({p}, 'youtube/raw_statistics/') AND ends_with({p}, '.json') "
+                       f"THEN 'statistics_json' WHEN starts_with({p}, 'youtube/raw_statistics/') "
+                       f"AND ends_with({p}, '.csv') THEN 'statistics_csv' "
+                       f"WHEN starts_with({p}, 'youtube/raw_statistics_reference_data/') AND ends_with({p}, '.json') "
+                       f"THEN 'categories_json' ELSE 'ignored' END)")
+    tokens = ", ".join(f"'{t}'" for t in _null_tokens() if t)
+    cell = lambda c: f"(CASE WHEN {c} IS NULL OR {c} = '' OR {c} IN ({tokens}) THEN NULL ELSE {c} END)"
+    run_ts = f"'{DEFAULT_RUN_TS}'"
+    bad = ("(CASE WHEN NOT coalesce(json_valid(body), false) THEN true "
+           "WHEN json_type(body) <> 'OBJECT' THEN true "
+           "WHEN coalesce(json_type(body, '$.items'), 'NULL') NOT IN ('NULL', 'ARRAY') THEN true "
+           "WHEN json_type(body, '$.items') = 'ARRAY' THEN coalesce(list_bool_or("
+           "[json_type(x) NOT IN ('OBJECT', 'NULL') FOR x IN json_extract(body, '$.items[*]')]), false) "
+           "ELSE false END)")
+    docs = f"SELECT path, {decoded} AS p, body FROM staged_docs"
+    good = lambda r: (f"SELECT * FROM (SELECT *, {bad} AS is_bad FROM ({docs}) WHERE {route('p')} = '{r}') "
+                      f"WHERE NOT is_bad")
+    meta_region = ("CASE WHEN json_type(body, '$._pipeline_metadata') = 'OBJECT' "
+                   "AND coalesce(body ->> '$._pipeline_metadata.region', '') <> '' "
+                   f"THEN body ->> '$._pipeline_metadata.region' ELSE {region_of('p')} END")
+    meta_ts = f"coalesce(body ->> '$._pipeline_metadata.ingestion_timestamp', {run_ts})"
+    item = lambda f: f"(item ->> '$.{f}')"
+    tags = ("CASE WHEN len(json_extract_string(item, '$.snippet.tags[*]')) > 0 "
+            "THEN array_to_string(json_extract_string(item, '$.snippet.tags[*]'), ',') END")
+    api = f"""
+        SELECT {item('id')} AS video_id, {item('snippet.title')} AS title,
+               {item('snippet.channelTitle')} AS channel_title, {item('snippet.categoryId')} AS category_id,
+               {item('snippet.publishedAt')} AS publish_time, ts AS trending_date_raw, {tags} AS tags,
+               {sql.coerce_count(item('statistics.viewCount'))} AS views,
+               {sql.coerce_count(item('statistics.likeCount'))} AS likes, CAST(NULL AS BIGINT) AS dislikes,
+               {sql.coerce_count(item('statistics.commentCount'))} AS comment_count,
+               {item('snippet.description')} AS description, region, 'youtube_api_v3' AS source,
+               ts AS _ingestion_timestamp, p AS _source_file
+        FROM (SELECT unnest(json_extract(body, '$.items[*]')) AS item, {meta_region} AS region, {meta_ts} AS ts, p
+              FROM ({good('statistics_json')}))"""
+    seed_file = "url_decode(replace(source_file, '+', '%2B'))"
+    seed = f"""
+        SELECT {cell('video_id')} AS video_id, {cell('title')} AS title, {cell('channel_title')} AS channel_title,
+               {cell('category_id')} AS category_id, {cell('publish_time')} AS publish_time,
+               {cell('trending_date')} AS trending_date_raw, {cell('tags')} AS tags,
+               {sql.coerce_count(cell('views'))} AS views, {sql.coerce_count(cell('likes'))} AS likes,
+               {sql.coerce_count(cell('dislikes'))} AS dislikes,
+               {sql.coerce_count(cell('comment_count'))} AS comment_count, {cell('description')} AS description,
+               {region_of(seed_file)} AS region, 'kaggle_historical' AS source, {run_ts} AS _ingestion_timestamp,
+               {seed_file} AS _source_file
+        FROM seed_rows"""
+    categories = f"""
+        SELECT item ->> '$.id' AS id, item ->> '$.snippet.title' AS title, region,
+               CASE WHEN has_meta THEN 'youtube_api_v3' ELSE 'kaggle_historical' END AS source,
+               ts AS _ingestion_timestamp, p AS _source_file
+        FROM (SELECT unnest(json_extract(body, '$.items[*]')) AS item, {meta_region} AS region, {meta_ts} AS ts, p,
+                     json_type(body, '$._pipeline_metadata') = 'OBJECT' AS has_meta
+              FROM ({good('categories_json')}))"""
+    routed = (f"SELECT *, {bad} AS is_bad FROM (SELECT *, {route('p')} AS route FROM ({docs})) "
+              f"WHERE route IN ('statistics_json', 'categories_json')")
+    return {
+        "staging_file_manifest": f"""
+            SELECT DISTINCT p AS path, {route('p')} AS route, {region_of('p')} AS region FROM (
+              SELECT {decoded} AS p FROM staged_docs UNION ALL SELECT {seed_file} FROM seed_rows)""",
+        "normalize_api_statistics": api,
+        "normalize_seed_statistics": seed,
+        "build_raw_statistics": f"{api} UNION ALL {seed}",
+        "build_raw_reference_data": categories,
+        "quarantine_bad_files": f"""
+            SELECT p AS path, CASE WHEN route = 'statistics_json' THEN 'statistics' ELSE 'categories' END AS dataset
+            FROM ({routed}) WHERE is_bad""",
+        "raw_load_summary": f"""
+            SELECT *, loaded_files = 0 AS load_failed FROM (
+            SELECT (SELECT count(*) FROM ({api} UNION ALL {seed})) AS statistics_rows,
+                   (SELECT count(*) FROM ({categories})) AS category_rows,
+                   (SELECT count(*) FROM ({routed}) WHERE is_bad) AS failed_files,
+                   (SELECT count(*) FROM ({routed}) WHERE NOT is_bad)
+                     + (SELECT count(DISTINCT source_file) FROM seed_rows) AS loaded_files)""",
+    }
+
+
+def _null_tokens():
+    from trendmart.functions.text import NULL_TOKENS
+    return NULL_TOKENS
+
+
+# Reference SQL (DuckDB) of the raw-load queries.
+NORMALIZE_SQL = _normalize_sql()

@@ -180,3 +180,70 @@ def summarize_report(report_rows: list[dict]) -> dict:
     total = len(report_rows)
     passed = sum(1 for r in report_rows if r["passed"])
     return {"passed": passed, "total": total, "failed": passed != total}
+
+
+def _quality_sql():
+    from trendmart.functions import sql
+    from trendmart.operators.curate import CURATED_REFERENCE_DATA_SQL as R
+    from trendmart.operators.marts import CATEGORY_ANALYTICS_SQL as C
+    from trendmart.operators.marts import CHANNEL_ANALYTICS_SQL as H
+    from trendmart.operators.marts import TRENDING_ANALYTICS_SQL as T
+    latest = f"max({sql.instant('_ingestion_timestamp')})"
+    as_of = "TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+    age = f"(epoch_us({as_of}) - epoch_us({latest})) / 3600000000.0"
+    pct_ok = lambda c: f"coalesce(count(*) FILTER (WHERE {c} IS NULL) * 100.0 / nullif(count(*), 0) <= 5, true)"
+    no_null = lambda c: f"count(*) FILTER (WHERE {c} IS NULL) = 0"
+    executed = f"""
+        SELECT 'raw_freshness' AS check_name, {latest} IS NOT NULL AS passed FROM raw_stats_log
+        UNION ALL SELECT 'curated_min_rows', count(*) >= 10 FROM curated_stats
+        UNION ALL SELECT 'curated_video_id', {no_null('video_id')} FROM curated_stats
+        UNION ALL SELECT 'curated_title_null_pct', {pct_ok('title')} FROM curated_stats
+        UNION ALL SELECT 'curated_channel_title_null_pct', {pct_ok('channel_title')} FROM curated_stats
+        UNION ALL SELECT 'curated_region', {no_null('region')} FROM curated_stats
+        UNION ALL SELECT 'curated_trending_date', {no_null('trending_date_parsed')} FROM curated_stats
+        UNION ALL SELECT 'curated_views_range',
+            count(*) FILTER (WHERE views < 0 OR views > 50000000000) = 0 FROM curated_stats
+        UNION ALL SELECT 'reference_id', {no_null('id')} FROM ({R})
+        UNION ALL SELECT 'reference_region', {no_null('region')} FROM ({R})
+        UNION ALL SELECT 'trending_region', {no_null('region')} FROM ({T})
+        UNION ALL SELECT 'trending_date', {no_null('trending_date_parsed')} FROM ({T})
+        UNION ALL SELECT 'channel_title', {no_null('channel_title')} FROM ({H})
+        UNION ALL SELECT 'channel_rank', {no_null('rank_in_region')} FROM ({H})
+        UNION ALL SELECT 'category_name', {no_null('category_name')} FROM ({C})"""
+    freshness = (f"CASE WHEN {latest} IS NULL OR {age} > 48 THEN 'error' WHEN {age} > 24 THEN 'warn' "
+                 f"ELSE 'pass' END")
+    declared = f"""
+        WITH e AS ({executed}
+            UNION ALL SELECT 'channel_region', {no_null('region')} FROM ({H})
+            UNION ALL SELECT 'category_region', {no_null('region')} FROM ({C})),
+        s AS (SELECT check_name, CASE WHEN passed THEN 'pass' ELSE 'error' END AS status FROM e
+              WHERE check_name <> 'raw_freshness'
+              UNION ALL SELECT 'raw_freshness', {freshness} FROM raw_stats_log)
+        SELECT check_name, status, status <> 'error' AS passed FROM s"""
+    return {
+        "check_not_null": """
+            SELECT *, null_rows = 0 AS passed FROM (
+            SELECT 'video_id' AS column_name, count(*) FILTER (WHERE video_id IS NULL) AS null_rows FROM curated_stats
+            UNION ALL SELECT 'region', count(*) FILTER (WHERE region IS NULL) FROM curated_stats
+            UNION ALL SELECT 'trending_date_parsed', count(*) FILTER (WHERE trending_date_parsed IS NULL)
+            FROM curated_stats)""",
+        "check_null_percentage": """
+            SELECT *, CASE WHEN total_rows <> 0 THEN null_rows * 100.0 / total_rows END AS null_percentage,
+                   coalesce(CASE WHEN total_rows <> 0 THEN null_rows * 100.0 / total_rows END <= 5, true) AS passed
+            FROM (SELECT 'title' AS column_name, count(*) AS total_rows,
+                         count(*) FILTER (WHERE title IS NULL) AS null_rows FROM curated_stats
+                  UNION ALL SELECT 'channel_title', count(*), count(*) FILTER (WHERE channel_title IS NULL)
+                  FROM curated_stats)""",
+        "check_row_count": "SELECT count(*) AS n, count(*) >= 10 AS passed FROM curated_stats",
+        "check_value_range": """
+            SELECT video_id, region, trending_date_parsed, views FROM curated_stats
+            WHERE views IS NOT NULL AND (views < 0 OR views > 50000000000)""",
+        "check_freshness": f"""
+            SELECT {latest} AS latest, {age} AS age_hours, {freshness} AS status FROM raw_stats_log""",
+        "run_quality_checks": executed,
+        "run_declared_quality_checks": declared,
+    }
+
+
+# Reference SQL (DuckDB) of each check and of the two suites.
+QUALITY_SQL = _quality_sql()

@@ -92,3 +92,53 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def _report_sql():
+    from trendmart.operators.marts import CATEGORY_ANALYTICS_SQL as C
+    from trendmart.operators.marts import CHANNEL_ANALYTICS_SQL as H
+    from trendmart.operators.marts import TRENDING_ANALYTICS_SQL as T
+    return {
+        "kpi_overview": f"""
+            WITH t AS (SELECT CAST(sum(total_views) AS BIGINT) AS total_trending_views,
+                              CAST(sum(total_videos) AS BIGINT) AS total_videos_tracked,
+                              avg(avg_engagement_rate) AS average_engagement_rate FROM ({T})),
+                 h AS (SELECT count(DISTINCT channel_title) AS total_active_channels FROM ({H}))
+            SELECT * FROM t, h""",
+        "region_overview": f"""
+            SELECT region, CAST(sum(total_views) AS BIGINT) AS total_trending_views,
+                   avg(avg_engagement_rate) AS average_engagement_rate FROM ({T}) GROUP BY region""",
+        "daily_views_trend": f"""
+            SELECT trending_date_parsed, CAST(sum(total_views) AS BIGINT) AS total_trending_views
+            FROM ({T}) GROUP BY trending_date_parsed""",
+        "category_share_breakdown": f"""
+            SELECT category_name, avg(view_share_pct) AS category_view_share_pct FROM ({C}) GROUP BY category_name""",
+        "category_views_by_region": f"""
+            SELECT category_name, region, CAST(sum(total_views) AS BIGINT) AS total_views
+            FROM ({C}) GROUP BY category_name, region""",
+        "category_videos_vs_share": f"""
+            SELECT category_name, CAST(sum(total_videos) AS BIGINT) AS total_videos,
+                   avg(view_share_pct) AS category_view_share_pct FROM ({C}) GROUP BY category_name""",
+        "channel_leaderboard": f"""
+            SELECT channel_title, region, rank_in_region, total_views, avg_engagement_rate,
+                   rank_in_region = 1 AS is_top FROM ({H})""",
+        "serve_top_channels": f"""
+            SELECT channel_title, region, total_views, avg_engagement_rate, rank_in_region FROM ({H})
+            WHERE rank_in_region <= 10 ORDER BY region, rank_in_region LIMIT 50""",
+        "serve_top_categories": f"""
+            SELECT category_name, region, total_views, view_share_pct FROM ({C})
+            ORDER BY total_views DESC, region, trending_date_parsed, category_id, category_name LIMIT 20""",
+        "serve_trending_summary": f"""
+            SELECT region, trending_date_parsed, total_videos, total_views, avg_engagement_rate FROM ({T})
+            ORDER BY trending_date_parsed DESC, region LIMIT 20""",
+        "table_row_counts": f"""
+            SELECT 'raw_statistics' AS table_name, count(*) AS row_count FROM raw_stats_log
+            UNION ALL SELECT 'curated_statistics', count(*) FROM curated_stats
+            UNION ALL SELECT 'trending_analytics', count(*) FROM ({T})
+            UNION ALL SELECT 'category_analytics', count(*) FROM ({C})
+            UNION ALL SELECT 'channel_analytics', count(*) FROM ({H})""",
+    }
+
+
+# Reference SQL (DuckDB) of each report dataset and dashboard query.
+REPORTS_SQL = _report_sql()

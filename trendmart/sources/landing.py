@@ -125,3 +125,18 @@ def land_category_snapshots(snapshots: DataFrame, staging_root: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("region", "date")
      .text(f"{staging_root.rstrip('/')}/youtube/raw_statistics_reference_data"))
+
+
+# Reference SQL (DuckDB) of the run summary.
+INGEST_RUN_SUMMARY_SQL = r"""
+    WITH f AS (
+      SELECT run_ts, lower(regexp_replace(region, '^\s+|\s+$', '', 'g')) AS region, dataset,
+             error IS NULL AND (CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT'
+                                     ELSE false END) AS ok
+      FROM api_fetches),
+    r AS (SELECT run_ts, region, bool_or(dataset = 'trending' AND ok) AS t, bool_or(dataset = 'categories' AND ok) AS c,
+                 count(*) FILTER (WHERE NOT ok) AS failed FROM f GROUP BY run_ts, region)
+    SELECT run_ts, count(*) AS regions_total, count(*) FILTER (WHERE t AND c) AS regions_succeeded,
+           count(*) - count(*) FILTER (WHERE t AND c) AS regions_failed, CAST(sum(failed) AS BIGINT) AS failed_requests,
+           count(*) FILTER (WHERE t AND c) = 0 AS run_failed
+    FROM r GROUP BY run_ts"""

@@ -136,7 +136,7 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str] = sch
     A batch row replaces the matching target row in every column, whatever
     their timestamps; nothing is deleted.
     """
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
+    kept = target.join(batch.select(*keys), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(batch)
 
 

@@ -164,7 +164,7 @@ def upsert_curated_statistics(spark: SparkSession, layout: Layout, raw: DataFram
     """
     exists = path_exists(spark, layout.curated_statistics)
     if exists:
-        target = spark.read.schema(schemas.CURATED_STATISTICS).parquet(layout.curated_statistics)
+        target = read_table_or_empty(spark, layout.curated_statistics, schemas.CURATED_STATISTICS)
     elif initial_curated is not None:
         target = initial_curated
     else:
@@ -303,12 +303,16 @@ def register_layer_tables(spark: SparkSession, locations: dict[tuple[str, str],
     external table leaves its files alone.  Returns what each table holds,
     read back through its registered name.
     """
+    declared = {(s, t): sc for s, t, sc in LAYER_TABLES}
     report = None
     for (schema_name, table), path in locations.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema_name} LOCATION '{schema_root.rstrip('/')}/{schema_name}.db'")
         name = f"{schema_name}.{table}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=path, source="parquet")
+        if path_exists(spark, path):
+            spark.catalog.createTable(name, path=path, source="parquet")
+        else:
+            spark.catalog.createTable(name, path=path, source="parquet", schema=declared[(schema_name, table)])
         if _is_partitioned(spark, name):
             spark.catalog.recoverPartitions(name)
         registered = spark.table(name)

@@ -19,7 +19,7 @@ from trendmart.operators import curate
 from trendmart.operators.normalize import normalize_api_statistics
 from trendmart.session import use_utc
 from trendmart.sources.staging import quarantine_bad_files, with_route
-from trendmart.sources.tables import conform, overwrite_partitions, path_exists
+from trendmart.sources.tables import conform, overwrite_partitions, path_exists, read_table_or_empty
 
 CURATED_PARTITION = "trending_date_parsed"
 
@@ -87,7 +87,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, curated_path: str) -> No
     if not days:
         return
     if path_exists(spark, curated_path):
-        stored = spark.read.schema(schemas.CURATED_STATISTICS).parquet(curated_path)
+        stored = read_table_or_empty(spark, curated_path, schemas.CURATED_STATISTICS)
         stored = stored.where(F.col(CURATED_PARTITION).isin(days))
         merged = curate.dedup_latest_statistics(stored.unionByName(latest))
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart import schemas
+from trendmart.operators.ranking import rank_within_groups
 from trendmart.sources.tables import conform
 
 UNKNOWN_CATEGORY = "Unknown"
@@ -92,9 +93,14 @@ def channel_rollup(curated: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def rank_in_region(channels: DataFrame) -> DataFrame:
-    """Rank 1..n within each region by views descending, ties by channel title ascending."""
-    window = Window.partitionBy("region").orderBy(F.desc("total_views"), F.asc("channel_title"))
-    return channels.withColumn("rank_in_region", F.row_number().over(window).cast("bigint"))
+    """Rank 1..n within each region by views descending, ties by channel title ascending.
+
+    The ranking is spread over many tasks even when one region holds most
+    channels (see :mod:`trendmart.operators.ranking`).  The offsets table
+    it broadcasts has one row per sort partition and region.
+    """
+    order = [F.col("total_views").desc_nulls_last(), F.col("channel_title").asc_nulls_first()]
+    return rank_within_groups(channels, "region", order, "rank_in_region")
 
 
 def channel_analytics(curated: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from trendmart.sources.tables import (
     path_exists,
     read_table,
     read_table_or_empty,
+    remove_own_folder,
 )
 
 CURATED_PARTITION = "trending_date_parsed"
@@ -147,11 +148,14 @@ def run_raw_load_from_staging(spark: SparkSession, layout: Layout, seed_rows: Da
 
 # Curated build.
 
-def _materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write a frame under the shared folder and read it back, cutting its lineage."""
-    path = f"{new_run_dir(spark, label)}/data"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def _materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write a frame to a fresh folder under the shared folder and read it back, cutting its lineage.
+
+    Returns the frame and the folder, which the caller removes once done.
+    """
+    folder = new_run_dir(spark, label)
+    df.write.mode("overwrite").parquet(f"{folder}/data")
+    return spark.read.schema(df.schema).parquet(f"{folder}/data"), folder
 
 
 def upsert_curated_statistics(spark: SparkSession, layout: Layout, raw: DataFrame,
@@ -172,7 +176,14 @@ def upsert_curated_statistics(spark: SparkSession, layout: Layout, raw: DataFram
     if raw.isEmpty():
         return {"written": False, "batch_rows": 0}
     watermark = curate.watermark_value(target)
-    batch = _materialize(spark, curate.curated_statistics_batch(raw, watermark), "curated-batch")
+    batch, folder = _materialize(spark, curate.curated_statistics_batch(raw, watermark), "curated-batch")
+    try:
+        return _upsert_batch(spark, layout, target, batch, exists, initial_curated, watermark)
+    finally:
+        remove_own_folder(spark, folder)
+
+
+def _upsert_batch(spark, layout, target, batch, exists, initial_curated, watermark) -> dict:
     batch_rows = batch.count()
     if batch_rows == 0:
         if not exists and initial_curated is not None:
@@ -193,8 +204,11 @@ def refresh_curated_reference_data(spark: SparkSession, layout: Layout, raw_cate
                                    normalize_regions: bool = False) -> None:
     """Overwrite curated categories with the latest title per id and region."""
     latest = curate.build_curated_reference_data(raw_categories, normalize_regions)
-    overwrite_table(_materialize(spark, latest, "curated-reference"), layout.curated_reference_data,
-                    schemas.CURATED_REFERENCE_DATA)
+    staged, folder = _materialize(spark, latest, "curated-reference")
+    try:
+        overwrite_table(staged, layout.curated_reference_data, schemas.CURATED_REFERENCE_DATA)
+    finally:
+        remove_own_folder(spark, folder)
 
 
 def read_curated(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -32,6 +32,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created for its own intermediate data.
+
+    Only call it on a fresh folder made by :func:`trendmart.session.new_run_dir`
+    in the same run, never on a path that came from an argument or a setting.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with a declared schema."""
     return spark.createDataFrame([], schema)

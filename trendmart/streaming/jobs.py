@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 from trendmart import schemas
 from trendmart.operators import curate
 from trendmart.operators.normalize import normalize_api_statistics
-from trendmart.session import use_utc
+from trendmart.session import new_run_dir, use_utc
 from trendmart.sources.staging import quarantine_bad_files, with_route
-from trendmart.sources.tables import conform, overwrite_partitions, path_exists, read_table_or_empty
+from trendmart.sources.tables import (
+    conform,
+    overwrite_partitions,
+    path_exists,
+    read_table_or_empty,
+    remove_own_folder,
+)
 
 CURATED_PARTITION = "trending_date_parsed"
 
@@ -92,10 +98,13 @@ def merge_latest(spark: SparkSession, batch: DataFrame, curated_path: str) -> No
         merged = curate.dedup_latest_statistics(stored.unionByName(latest))
     else:
         merged = latest
-    staged_path = f"{curated_path.rstrip('/')}_merge_staging"
-    merged.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(schemas.CURATED_STATISTICS).parquet(staged_path)
-    overwrite_partitions(staged, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
+    folder = new_run_dir(spark, "curated-merge")
+    try:
+        merged.write.mode("overwrite").parquet(f"{folder}/data")
+        staged = spark.read.schema(schemas.CURATED_STATISTICS).parquet(f"{folder}/data")
+        overwrite_partitions(staged, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
+    finally:
+        remove_own_folder(spark, folder)
 
 
 def stream_upsert_curated(spark: SparkSession, raw: DataFrame, curated_path: str, checkpoint: str,

@@ -1,8 +1,8 @@
 """Normalization of staged documents and seed cells into raw rows.
 
 Statistics JSON documents, seed CSV cells and category JSON documents are
-flattened to the raw log schemas.  Each document is parsed once with a
-declared schema and its ``items`` exploded, so the work is a narrow,
+flattened to the raw log schemas.  Each document is parsed once into a
+VARIANT and its ``items`` exploded, so the work is a narrow,
 per-partition projection with no shuffle.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendmart import schemas
 from trendmart.functions import coerce_count, null_tokens_to_null, region_from_path
 from trendmart.functions import decode_path
-from trendmart.sources.staging import loadable_documents
+from trendmart.sources.staging import loadable_documents, variant_field
 from trendmart.sources.tables import conform
 
 DEFAULT_RUN_TS = "2024-04-01T00:00:00.000000+00:00"
@@ -20,39 +20,51 @@ API_SOURCE = "youtube_api_v3"
 SEED_SOURCE = "kaggle_historical"
 
 
-def _envelope_fields(meta: Column, run_ts: str) -> tuple[Column, Column]:
-    """Envelope region (unless null or empty) and timestamp, with their fallbacks."""
-    region = F.when(meta.region.isNotNull() & (meta.region != ""), meta.region).otherwise(F.col("path_region"))
-    ts = F.coalesce(meta.ingestion_timestamp, F.lit(run_ts))
-    return region, ts
+def _envelope_fields(doc: Column, run_ts: str) -> tuple[Column, Column, Column]:
+    """Envelope presence, region (unless null or empty) and timestamp, with their fallbacks.
 
-
-def normalize_api_statistics(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """One raw statistics row per listed item of every loadable statistics JSON document."""
-    good = loadable_documents(docs, "statistics_json")
-    parsed = good.select(
-        F.from_json("body", schemas.STATISTICS_DOCUMENT).alias("doc"), "decoded_path", "path_region"
-    )
-    region, ts = _envelope_fields(F.col("doc._pipeline_metadata"), run_ts)
-    items = parsed.select(
-        F.explode("doc.items").alias("item"), region.alias("region"), ts.alias("ts"),
+    A ``_pipeline_metadata`` that is JSON null counts as absent.
+    """
+    meta = variant_field(doc, "$._pipeline_metadata", "variant")
+    present = meta.isNotNull() & ~F.is_variant_null(meta)
+    meta_region = variant_field(doc, "$._pipeline_metadata.region", "string")
+    region = F.when(meta_region.isNotNull() & (meta_region != ""), meta_region).otherwise(F.col("path_region"))
+    ts = F.coalesce(variant_field(doc, "$._pipeline_metadata.ingestion_timestamp", "string"), F.lit(run_ts))
+    return present, region, ts
+
+
+def _items(good: DataFrame, run_ts: str) -> DataFrame:
+    """One row per element of each document's ``items`` list, with its envelope fields."""
+    doc = F.col("doc")
+    present, region, ts = _envelope_fields(doc, run_ts)
+    return good.select(
+        F.explode(variant_field(doc, "$.items", "array<variant>")).alias("item"),
+        present.alias("has_envelope"), region.alias("region"), ts.alias("ts"),
         F.col("decoded_path").alias("_source_file"),
     )
-    item, snippet, stats = F.col("item"), F.col("item.snippet"), F.col("item.statistics")
-    tags = F.when(F.size(snippet.tags) > 0, F.array_join(snippet.tags, ","))
+
+
+def normalize_api_statistics(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """One raw statistics row per listed item of every loadable statistics JSON document.
+
+    Each document is parsed once, into a VARIANT, and fields are read from it.
+    """
+    items = _items(loadable_documents(docs, "statistics_json"), run_ts)
+    field = lambda path, kind="string": variant_field(F.col("item"), path, kind)
+    tags = field("$.snippet.tags", "array<string>")
     rows = items.select(
-        item.id.alias("video_id"),
-        snippet.title.alias("title"),
-        snippet.channelTitle.alias("channel_title"),
-        snippet.categoryId.alias("category_id"),
-        snippet.publishedAt.alias("publish_time"),
+        field("$.id").alias("video_id"),
+        field("$.snippet.title").alias("title"),
+        field("$.snippet.channelTitle").alias("channel_title"),
+        field("$.snippet.categoryId").alias("category_id"),
+        field("$.snippet.publishedAt").alias("publish_time"),
         F.col("ts").alias("trending_date_raw"),
-        tags.alias("tags"),
-        coerce_count(stats.viewCount).alias("views"),
-        coerce_count(stats.likeCount).alias("likes"),
+        F.when(F.size(tags) > 0, F.array_join(tags, ",")).alias("tags"),
+        coerce_count(field("$.statistics.viewCount")).alias("views"),
+        coerce_count(field("$.statistics.likeCount")).alias("likes"),
         F.lit(None).cast("bigint").alias("dislikes"),
-        coerce_count(stats.commentCount).alias("comment_count"),
-        snippet.description.alias("description"),
+        coerce_count(field("$.statistics.commentCount")).alias("comment_count"),
+        field("$.snippet.description").alias("description"),
         F.col("region"),
         F.lit(API_SOURCE).alias("source"),
         F.col("ts").alias("_ingestion_timestamp"),
@@ -95,20 +107,12 @@ def normalize_categories(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataF
 
     Documents with an envelope come from the API; seed files have none.
     """
-    good = loadable_documents(docs, "categories_json")
-    parsed = good.select(
-        F.from_json("body", schemas.CATEGORY_DOCUMENT).alias("doc"), "decoded_path", "path_region"
-    )
-    meta = F.col("doc._pipeline_metadata")
-    region, ts = _envelope_fields(meta, run_ts)
-    source = F.when(meta.isNotNull(), F.lit(API_SOURCE)).otherwise(F.lit(SEED_SOURCE))
-    items = parsed.select(
-        F.explode("doc.items").alias("item"), region.alias("region"), source.alias("source"),
-        ts.alias("_ingestion_timestamp"), F.col("decoded_path").alias("_source_file"),
-    )
+    items = _items(loadable_documents(docs, "categories_json"), run_ts)
+    source = F.when(F.col("has_envelope"), F.lit(API_SOURCE)).otherwise(F.lit(SEED_SOURCE))
     rows = items.select(
-        F.col("item.id").alias("id"), F.col("item.snippet.title").alias("title"),
-        "region", "source", "_ingestion_timestamp", "_source_file",
+        variant_field(F.col("item"), "$.id", "string").alias("id"),
+        variant_field(F.col("item"), "$.snippet.title", "string").alias("title"),
+        "region", source.alias("source"), F.col("ts").alias("_ingestion_timestamp"), "_source_file",
     )
     return conform(rows, schemas.RAW_REFERENCE_DATA)
 

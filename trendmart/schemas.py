@@ -5,7 +5,6 @@ writer selects the columns in the order given here.
 """
 
 from pyspark.sql.types import (
-    ArrayType,
     DateType,
     DoubleType,
     LongType,
@@ -78,36 +77,6 @@ CHANNEL_ANALYTICS = _schema(
 STATISTICS_KEY = ("video_id", "region", "trending_date_parsed")
 REFERENCE_KEY = ("id", "region")
 
-# Envelope the ingest job adds to every landed document.
-PIPELINE_METADATA = _schema(
-    ("ingestion_id", S), ("region", S), ("ingestion_timestamp", S), ("video_count", L), ("source", S)
-)
-
-# The fields of a statistics response that the raw load reads.
-STATISTICS_ITEM = StructType([
-    StructField("id", S),
-    StructField("snippet", StructType([
-        StructField("title", S), StructField("channelTitle", S), StructField("categoryId", S),
-        StructField("publishedAt", S), StructField("tags", ArrayType(S)), StructField("description", S),
-    ])),
-    StructField("statistics", StructType([
-        StructField("viewCount", S), StructField("likeCount", S), StructField("commentCount", S),
-    ])),
-])
-STATISTICS_DOCUMENT = StructType([
-    StructField("items", ArrayType(STATISTICS_ITEM)),
-    StructField("_pipeline_metadata", PIPELINE_METADATA),
-])
-
-CATEGORY_ITEM = StructType([
-    StructField("id", S),
-    StructField("snippet", StructType([StructField("title", S)])),
-])
-CATEGORY_DOCUMENT = StructType([
-    StructField("items", ArrayType(CATEGORY_ITEM)),
-    StructField("_pipeline_metadata", PIPELINE_METADATA),
-])
-
 TABLES = {
     "api_fetches": API_FETCHES,
     "staged_docs": STAGED_DOCS,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions import iso_micros_text, normalize_region, utc_format
-from trendmart.sources.staging import is_json_object
+from trendmart.sources.staging import as_object, is_json_object, parse_document, variant_field
 
 API_ENVELOPE_SOURCE = "youtube_data_api_v3"
 
@@ -29,7 +29,7 @@ def add_envelope(body: Column, envelope: Column) -> Column:
     """
     compact = F.regexp_replace(body, r"[\r\n]+", " ")
     meta = F.concat(F.lit('"_pipeline_metadata": '), F.to_json(envelope))
-    empty = F.size(F.json_object_keys(body)) == 0
+    empty = F.size(as_object(parse_document(body))) == 0
     with_keys = F.regexp_replace(compact, r"\}\s*$", "")
     return F.when(empty, F.concat(F.lit("{"), meta, F.lit("}"))).otherwise(
         F.concat(with_keys, F.lit(", "), meta, F.lit("}"))
@@ -51,7 +51,8 @@ def ingest_trending_snapshots(fetches: DataFrame) -> DataFrame:
     ok = _run_keys(fetches.where((F.col("dataset") == "trending") & succeeded(fetches)))
     latest = Window.partitionBy("region", "run_ts").orderBy(F.desc("response_id"))
     one = ok.withColumn("_n", F.row_number().over(latest)).where("_n = 1")
-    video_count = F.coalesce(F.json_array_length(F.get_json_object("body", "$.items")), F.lit(0)).cast("bigint")
+    items = variant_field(parse_document(F.col("body")), "$.items", "array<variant>")
+    video_count = F.coalesce(F.size(items), F.lit(0)).cast("bigint")
     envelope = F.struct(
         F.col("ingestion_id"), F.col("region"), F.col("ingestion_timestamp"),
         video_count.alias("video_count"), F.lit(API_ENVELOPE_SOURCE).alias("source"),

@@ -247,3 +247,62 @@ def _quality_sql():
 
 # Reference SQL (DuckDB) of each check and of the two suites.
 QUALITY_SQL = _quality_sql()
+
+
+def seed_file_quality(seed_rows: DataFrame) -> DataFrame:
+    """Per historical CSV file: rows, rows curation drops, and counters lost to coercion.
+
+    ``bad_video_id`` counts rows with no usable id and ``bad_trending_date``
+    rows whose ``yy.dd.MM`` date doesn't parse; ``null_counters`` counts
+    counter cells that hold text but coerce to null (``12.5``, ``abc``).
+    Files are grouped by their decoded path; partial aggregation keeps a
+    very large file from landing in one task whole.
+    """
+    from trendmart.functions import coerce_count, decode_path, null_tokens_to_null
+    from trendmart.functions import parse_seed_trending_date, region_from_path
+
+    video = null_tokens_to_null(F.col("video_id"))
+    counters = ("views", "likes", "dislikes", "comment_count")
+    lost = sum(
+        (F.when(null_tokens_to_null(F.col(c)).isNotNull() & coerce_count(null_tokens_to_null(F.col(c))).isNull(), 1)
+         .otherwise(0) for c in counters),
+        F.lit(0),
+    )
+    rows = seed_rows.select(
+        decode_path(F.col("source_file")).alias("source_file"),
+        (video.isNull()).alias("_bad_id"),
+        parse_seed_trending_date(null_tokens_to_null(F.col("trending_date"))).isNull().alias("_bad_date"),
+        lost.alias("_lost"),
+    )
+    per_file = rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if("_bad_id").cast("bigint").alias("bad_video_id"),
+        F.count_if("_bad_date").cast("bigint").alias("bad_trending_date"),
+        F.sum("_lost").cast("bigint").alias("null_counters"),
+    )
+    return per_file.select("source_file", region_from_path(F.col("source_file")).alias("region"),
+                           "rows", "bad_video_id", "bad_trending_date", "null_counters")
+
+
+def _seed_file_quality_sql():
+    from trendmart.functions import sql
+    from trendmart.functions.text import NULL_TOKENS
+    tokens = ", ".join(f"'{t}'" for t in NULL_TOKENS if t)
+    cell = lambda c: f"(CASE WHEN {c} IS NULL OR {c} = '' OR {c} IN ({tokens}) THEN NULL ELSE {c} END)"
+    lost = " + ".join(
+        f"(CASE WHEN {cell(c)} IS NOT NULL AND {sql.coerce_count(cell(c))} IS NULL THEN 1 ELSE 0 END)"
+        for c in ("views", "likes", "dislikes", "comment_count"))
+    path = "url_decode(replace(source_file, '+', '%2B'))"
+    return f"""
+        SELECT source_file,
+               CASE WHEN regexp_matches('/' || source_file, '/region=')
+                    THEN regexp_extract('/' || source_file, '/region=([^/]*)', 1) ELSE 'unknown' END AS region,
+               count(*) AS rows, count(*) FILTER (WHERE bad_id) AS bad_video_id,
+               count(*) FILTER (WHERE bad_date) AS bad_trending_date, CAST(sum(lost) AS BIGINT) AS null_counters
+        FROM (SELECT {path} AS source_file, {cell('video_id')} IS NULL AS bad_id,
+                     {sql.seed_date(cell('trending_date'))} IS NULL AS bad_date, {lost} AS lost FROM seed_rows)
+        GROUP BY source_file"""
+
+
+# Reference SQL (DuckDB) of the seed file report.
+SEED_FILE_QUALITY_SQL = _seed_file_quality_sql()

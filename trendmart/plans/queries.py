@@ -242,3 +242,19 @@ def run_quality_checks(spark, folder):
 
 def run_declared_quality_checks(spark, folder):
     return quality.run_declared_quality_checks(*_suite_inputs(Inputs(spark, folder)))
+
+
+# Trend views and the seed file report.
+
+def channel_view_increments(spark, folder):
+    from trendmart.operators import trends
+    return trends.channel_view_increments(Inputs(spark, folder).table("curated_stats"))
+
+
+def video_trending_streaks(spark, folder):
+    from trendmart.operators import trends
+    return trends.video_trending_streaks(Inputs(spark, folder).table("curated_stats"))
+
+
+def seed_file_quality(spark, folder):
+    return quality.seed_file_quality(Inputs(spark, folder).table("seed_rows"))

@@ -89,6 +89,8 @@ def test_raw_load_appends_and_skips_empty_batches(spark, sf0001, scratch_dir):
     first = jobs.run_raw_load(spark, docs, seeds, layout)
     n = spark.read.parquet(layout.raw_statistics).count()
     assert n == first["summary"]["statistics_rows"] and not first["failed"]
+    from trendmart.plans import queries
+    assert first["summary"] == queries.raw_load_summary(spark, sf0001).first().asDict()
     jobs.run_raw_load(spark, docs, seeds, layout)
     assert spark.read.parquet(layout.raw_statistics).count() == 2 * n
     empty = jobs.run_raw_load(spark, docs.limit(0), seeds.limit(0), jobs.Layout(os.path.join(scratch_dir, "e")))

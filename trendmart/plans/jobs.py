@@ -10,7 +10,7 @@ executor costs a recomputation of one stage, never the whole lineage.
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart import schemas
@@ -20,6 +20,7 @@ from trendmart.session import new_run_dir, use_utc
 from trendmart.sources import landing, staging
 from trendmart.sources.tables import (
     append_table,
+    conform,
     overwrite_partitions,
     overwrite_table,
     path_exists,
@@ -120,23 +121,49 @@ def _schema_of_summary(spark, fetches):
 
 # Raw load.
 
+def _observed_append(df: DataFrame, path: str, schema, observation: Observation) -> bool:
+    """Append rows while counting them; an empty batch appends nothing."""
+    rows = conform(df, schema)
+    if rows.isEmpty():
+        return False
+    rows.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return True
+
+
 def run_raw_load(spark: SparkSession, docs: DataFrame, seed_rows: DataFrame, layout: Layout,
                  run_ts: str = DEFAULT_RUN_TS) -> dict:
     """Normalize staged files and seed rows, append both raw tables and report bad files.
 
-    The load fails only when no file of either kind was readable.  An empty
-    batch appends nothing.
+    Row and file counts are observed while the tables are written, so the
+    summary costs no extra pass over the staged documents.  The load fails
+    only when no file of either kind was readable; an empty batch appends
+    nothing.
     """
     use_utc(spark)
-    stats = normalize.build_raw_statistics(docs, seed_rows, run_ts)
-    categories = normalize.build_raw_reference_data(docs, run_ts)
-    wrote_stats = append_table(stats, layout.raw_statistics, schemas.RAW_STATISTICS)
-    wrote_categories = append_table(categories, layout.raw_reference_data, schemas.RAW_REFERENCE_DATA)
-    bad = staging.quarantine_bad_files(docs).withColumn("run_ts", F.lit(run_ts))
-    append_table(bad, layout.bad_files, bad.schema)
-    summary = normalize.raw_load_summary(docs, seed_rows, run_ts).first()
+    stats_seen, categories_seen, files_seen = Observation("statistics"), Observation("categories"), Observation("files")
+    wrote_stats = _observed_append(normalize.build_raw_statistics(docs, seed_rows, run_ts),
+                                   layout.raw_statistics, schemas.RAW_STATISTICS, stats_seen)
+    wrote_categories = _observed_append(normalize.build_raw_reference_data(docs, run_ts),
+                                        layout.raw_reference_data, schemas.RAW_REFERENCE_DATA, categories_seen)
+    routed = staging.routed_json_documents(docs).observe(
+        files_seen, F.count_if(F.col("problem").isNull()).alias("loaded"),
+        F.count_if(F.col("problem").isNotNull()).alias("failed"))
+    dataset = F.when(F.col("route") == "statistics_json", F.lit("statistics")).otherwise(F.lit("categories"))
+    bad = routed.where(F.col("problem").isNotNull()).select(
+        F.col("decoded_path").alias("path"), dataset.alias("dataset"), F.col("problem").alias("error"),
+        F.lit(run_ts).alias("run_ts"))
+    bad.write.mode("append").parquet(layout.bad_files)
+    seed_files = seed_rows.select("source_file").distinct().count()
+    observed = lambda obs, key: int((obs.get or {}).get(key, 0) or 0) if obs is not None else 0
+    summary = {
+        "statistics_rows": observed(stats_seen, "rows") if wrote_stats else 0,
+        "category_rows": observed(categories_seen, "rows") if wrote_categories else 0,
+        "failed_files": observed(files_seen, "failed"),
+        "loaded_files": observed(files_seen, "loaded") + seed_files,
+    }
+    summary["load_failed"] = summary["loaded_files"] == 0
     return {"statistics_written": wrote_stats, "categories_written": wrote_categories,
-            "summary": summary.asDict(), "failed": bool(summary["load_failed"])}
+            "summary": summary, "failed": summary["load_failed"]}
 
 
 def run_raw_load_from_staging(spark: SparkSession, layout: Layout, seed_rows: DataFrame,

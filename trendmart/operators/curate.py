@@ -233,3 +233,29 @@ BUILD_CURATED_STATISTICS_SQL = _build_curated_sql()
 HIGH_WATERMARK_SQL = _high_watermark_sql()
 CURATED_REFERENCE_DATA_SQL = _reference_sql(normalize=False)
 CURATED_REFERENCE_DATA_NORMALIZED_SQL = _reference_sql(normalize=True)
+
+
+def category_name_history(raw_categories: DataFrame) -> DataFrame:
+    """Per category id, region and title: the first and last ingestion that carried the title, and how often.
+
+    Shows renamed and localized categories over time.  Ids and regions are
+    taken as written; rows with a null id are left out.  Re-appended copies
+    collapse in the partial aggregate before the shuffle.
+    """
+    rows = raw_categories.where(F.col("id").isNotNull()).withColumn("_at", ingestion_instant())
+    return rows.groupBy("id", "region", "title").agg(
+        F.min("_at").alias("first_seen"), F.max("_at").alias("last_seen"),
+        F.count(F.lit(1)).cast("bigint").alias("loads"),
+    )
+
+
+def _category_name_history_sql() -> str:
+    from trendmart.functions import sql
+    at = sql.instant("_ingestion_timestamp")
+    return f"""
+    SELECT id, region, title, min({at}) AS first_seen, max({at}) AS last_seen, count(*) AS loads
+    FROM raw_category_log WHERE id IS NOT NULL GROUP BY id, region, title"""
+
+
+# Reference SQL (DuckDB) of the category name history.
+CATEGORY_NAME_HISTORY_SQL = _category_name_history_sql()

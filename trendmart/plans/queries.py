@@ -258,3 +258,7 @@ def video_trending_streaks(spark, folder):
 
 def seed_file_quality(spark, folder):
     return quality.seed_file_quality(Inputs(spark, folder).table("seed_rows"))
+
+
+def category_name_history(spark, folder):
+    return curate.category_name_history(Inputs(spark, folder).table("raw_category_log"))

@@ -38,3 +38,22 @@ def test_category_lookup_is_broadcast(spark, sf0001):
 def test_marts_read_only_the_columns_they_use(spark, sf0001):
     text = plan_text(q.build_category_analytics(spark, sf0001))
     assert "description" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_upsert_reads_only_the_touched_days(spark, sf0001, scratch_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from trendmart import schemas
+    from trendmart.plans import jobs
+    from trendmart.sources.tables import read_table_or_empty
+
+    layout = jobs.Layout(scratch_dir)
+    jobs.upsert_curated_statistics(spark, layout, read_table(spark, sf0001, "raw_stats_log"),
+                                   read_table(spark, sf0001, "curated_stats"))
+    target = read_table_or_empty(spark, layout.curated_statistics, schemas.CURATED_STATISTICS)
+    touched = target.where(F.col("trending_date_parsed").isin([dt.date(2024, 2, 1)]))
+    text = plan_text(touched)
+    assert "PartitionFilters: [isnotnull(trending_date_parsed" in text
+    assert "2024-02-01" in text.split("PartitionFilters:")[1].split("]")[0] or "19754" in text

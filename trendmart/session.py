@@ -29,3 +29,26 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/trendmart-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Session settings the jobs are designed for on a large cluster.
+
+    AQE re-plans joins from runtime sizes, coalesces small shuffle
+    partitions and splits skewed ones; the advisory size keeps partitions
+    large enough for 100 TB inputs without spilling.  Apply them when the
+    session is built; the library never changes them itself.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.session.timeZone": "UTC",
+    }
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return settings

@@ -37,7 +37,6 @@ def test_first_build_equals_the_pure_upsert(spark, sf0001, scratch_dir):
 
 
 def test_two_batches_in_order_equal_one(spark, sf0001, scratch_dir):
-    raw = curate.clean_raw_statistics(read_table(spark, sf0001, "raw_stats_log"))
     raw = read_table(spark, sf0001, "raw_stats_log")
     instant = curate.ingestion_instant()
     cut = F.to_timestamp(F.lit("2024-02-15T00:00:00Z"))

@@ -64,7 +64,7 @@ def category_view_share_pct(categories: DataFrame) -> DataFrame:
     return categories.agg(F.avg("view_share_pct").alias("category_view_share_pct"))
 
 
-def _top_name(summed: DataFrame, name: str, views: str):
+def _top_name(name: str, views: str):
     """The name with the greatest summed views, ties to the first name in code-point order."""
     return F.min_by(F.col(name), F.struct((-F.col(views)).alias("v"), F.col(name).alias("n")))
 
@@ -72,7 +72,7 @@ def _top_name(summed: DataFrame, name: str, views: str):
 def top_performing_category(categories: DataFrame) -> DataFrame:
     """The category name with the most summed views, over all category rows."""
     summed = categories.groupBy("category_name").agg(F.sum("total_views").alias("views"))
-    return summed.agg(_top_name(summed, "category_name", "views").alias("top_performing_category"))
+    return summed.agg(_top_name("category_name", "views").alias("top_performing_category"))
 
 
 def top_channel_in_region(channels: DataFrame) -> DataFrame:

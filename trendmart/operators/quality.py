@@ -24,11 +24,6 @@ def _instant(value: _dt.datetime) -> Column:
     return F.to_timestamp(F.lit(value.astimezone(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")))
 
 
-def _rows(pairs: Sequence[tuple[str, Column]], *fields: str) -> Column:
-    """An array of structs for ``inline``: one struct per (name, values...) pair."""
-    return F.array(*[F.struct(F.lit(name).alias("check_name"), value) for name, value in pairs])
-
-
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows where it is null, and whether there are none."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

@@ -7,7 +7,6 @@ folder (``spark.checkpoint.dir``) before they are used twice, so a lost
 executor costs a recomputation of one stage, never the whole lineage.
 """
 
-import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -109,16 +108,13 @@ def run_hourly_ingest(spark: SparkSession, fetches: DataFrame, layout: Layout) -
     categories = landing.ingest_category_snapshots(fetches)
     landing.land_trending_snapshots(trending, layout.staging)
     landing.land_category_snapshots(categories, layout.staging)
-    append_table(landing.ingest_run_summary(fetches), layout.ingest_runs, _schema_of_summary(spark, fetches))
-    summary = read_table_or_empty(spark, layout.ingest_runs, _schema_of_summary(spark, fetches))
+    summary_schema = landing.ingest_run_summary(fetches.limit(0)).schema
+    append_table(landing.ingest_run_summary(fetches), layout.ingest_runs, summary_schema)
+    summary = read_table_or_empty(spark, layout.ingest_runs, summary_schema)
     failed = summary.where("run_failed").limit(1).count() > 0
     return {"summary": summary, "failed": failed}
 
 
-def _schema_of_summary(spark, fetches):
-    return landing.ingest_run_summary(fetches.limit(0)).schema
-
-
 # Raw load.
 
 def _observed_append(df: DataFrame, path: str, schema, observation: Observation) -> bool:

@@ -48,6 +48,7 @@ def test_two_batches_in_order_equal_one(spark, sf0001, scratch_dir):
     jobs.upsert_curated_statistics(spark, two, early, empty)
     jobs.upsert_curated_statistics(spark, two, late)
     assert curated_rows(spark, one) == curated_rows(spark, two)
+    assert jobs.stored_watermark(spark, two) == curate.watermark_value(jobs.read_curated(spark, two))
 
 
 def test_landing_round_trip(spark, sf001, scratch_dir):

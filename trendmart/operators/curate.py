@@ -130,14 +130,27 @@ def dedup_latest_statistics(cleaned: DataFrame) -> DataFrame:
     return latest_per_key(cleaned, schemas.STATISTICS_KEY, statistics_order())
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str] = schemas.STATISTICS_KEY) -> DataFrame:
+def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str] = schemas.STATISTICS_KEY,
+                  day: str | None = "trending_date_parsed") -> DataFrame:
     """Target rows whose key is not in the batch, plus every batch row.
 
     A batch row replaces the matching target row in every column, whatever
     their timestamps; nothing is deleted.
+
+    With ``day`` (a key column holding a date), target rows of days the
+    batch doesn't touch pass straight through: the batch's distinct days are
+    broadcast (at most one row per calendar day) and only the touched days
+    are shuffled for the key anti-join, not the whole target.
     """
-    kept = target.join(batch.select(*keys), list(keys), "left_anti").select(*target.columns)
-    return kept.unionByName(batch)
+    columns = target.columns
+    if day is None:
+        return target.join(batch.select(*keys), list(keys), "left_anti").select(*columns).unionByName(batch)
+    batch_keys = batch.select(*keys)
+    days = F.broadcast(batch_keys.select(day).distinct())
+    untouched = target.join(days, day, "left_anti").select(*columns)
+    touched = target.join(days, day, "left_semi")
+    kept = touched.join(batch_keys, list(keys), "left_anti").select(*columns)
+    return untouched.unionByName(kept).unionByName(batch)
 
 
 def curated_statistics_batch(raw: DataFrame, watermark: _dt.datetime = EPOCH) -> DataFrame:

@@ -7,6 +7,7 @@ folder (``spark.checkpoint.dir``) before they are used twice, so a lost
 executor costs a recomputation of one stage, never the whole lineage.
 """
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,6 +72,10 @@ class Layout:
     def bad_files(self) -> str:
         return self.path("ops", "bad_files")
 
+    @property
+    def watermark(self) -> str:
+        return self.path("ops", "curated_watermark")
+
 
 LAYER_TABLES = (
     ("raw", "raw_statistics", schemas.RAW_STATISTICS),
@@ -198,7 +203,8 @@ def upsert_curated_statistics(spark: SparkSession, layout: Layout, raw: DataFram
         target = spark.createDataFrame([], schemas.CURATED_STATISTICS)
     if raw.isEmpty():
         return {"written": False, "batch_rows": 0}
-    watermark = curate.watermark_value(target)
+    watermark = stored_watermark(spark, layout) if exists else None
+    watermark = watermark or curate.watermark_value(target)
     batch, folder = _materialize(spark, curate.curated_statistics_batch(raw, watermark), "curated-batch")
     try:
         return _upsert_batch(spark, layout, target, batch, exists, initial_curated, watermark)
@@ -206,6 +212,23 @@ def upsert_curated_statistics(spark: SparkSession, layout: Layout, raw: DataFram
         remove_own_folder(spark, folder)
 
 
+def stored_watermark(spark: SparkSession, layout: Layout):
+    """The high-water mark recorded by the last build, or None when there is none."""
+    if not path_exists(spark, layout.watermark):
+        return None
+    row = spark.read.parquet(layout.watermark).first()
+    if row is None or row["watermark"] is None:
+        return None
+    return _dt.datetime.fromisoformat(row["watermark"])
+
+
+def record_watermark(spark: SparkSession, layout: Layout, previous, batch: DataFrame) -> None:
+    """Record max(previous mark, latest batch ingestion) so the next build needn't rescan curated."""
+    latest = curate.watermark_value(batch)
+    mark = max(previous, latest)
+    spark.createDataFrame([(mark.isoformat(),)], "watermark string").write.mode("overwrite").parquet(layout.watermark)
+
+
 def _upsert_batch(spark, layout, target, batch, exists, initial_curated, watermark) -> dict:
     batch_rows = batch.count()
     if batch_rows == 0:
@@ -220,6 +243,7 @@ def _upsert_batch(spark, layout, target, batch, exists, initial_curated, waterma
     else:
         merged = curate.upsert_by_key(target, batch)
         overwrite_partitions(merged, layout.curated_statistics, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
+    record_watermark(spark, layout, watermark, batch)
     return {"written": True, "batch_rows": batch_rows, "watermark": watermark.isoformat()}
 
 

@@ -59,7 +59,8 @@ def test_landing_round_trip(spark, sf001, scratch_dir):
     landed = staging.scan_staging_files(spark, layout.staging, whole_file=False)
     paths = [r["path"] for r in landed.collect()]
     assert any(p.startswith("youtube/raw_statistics/region=mx/date=2024-03-22/hour=05/") for p in paths)
-    assert any(p.startswith("youtube/raw_statistics_reference_data/region=mx/date=2024-03-22/") for p in paths)
+    assert "youtube/raw_statistics_reference_data/region=mx/date=2024-03-22/mx_category_id.json" in paths
+    assert all(p.endswith(".json") for p in paths)
     expected = {r["region"]: r for r in landing.ingest_trending_snapshots(fetches).collect()}
     for doc in landed.collect():
         body = json.loads(doc["body"])
@@ -114,3 +115,18 @@ def test_register_serves_new_data_after_a_rewrite(spark, sf0001, scratch_dir):
     assert spark.sql("SELECT count(*) FROM curated.curated_statistics").first()[0] == before + 3
     counts = [report[k]["column_count"] for k in [(s, t) for s, t, _ in jobs.LAYER_TABLES]]
     assert counts == [16, 6, 18, 5, 8, 7, 7]
+
+
+def test_raw_load_reads_landed_files(spark, sf001, scratch_dir):
+    from tests.test_seed_csv import FIRST, write
+
+    fetches = read_table(spark, sf001, "api_fetches")
+    layout = jobs.Layout(scratch_dir)
+    jobs.run_hourly_ingest(spark, fetches, layout)
+    write(layout.staging, "youtube/raw_statistics/region=US/historical/USvideos.csv", FIRST)
+    result = jobs.run_raw_load_from_files(spark, layout.staging, layout, whole_file=False)
+    items = sum(r["video_count"] for r in landing.ingest_trending_snapshots(fetches).collect())
+    assert result["summary"]["statistics_rows"] == items + 2
+    assert result["summary"]["category_rows"] > 0 and not result["failed"]
+    seeded = spark.read.parquet(layout.raw_statistics).where("source = 'kaggle_historical'")
+    assert sorted(r["video_id"] for r in seeded.collect()) == ["a1", "a2"]

@@ -18,6 +18,7 @@ from trendmart.operators import curate, marts, normalize, quality
 from trendmart.operators.normalize import DEFAULT_RUN_TS
 from trendmart.session import new_run_dir, use_utc
 from trendmart.sources import landing, staging
+from trendmart.sources.seed_csv import scan_seed_csv
 from trendmart.sources.tables import (
     append_table,
     conform,
@@ -167,11 +168,21 @@ def run_raw_load(spark: SparkSession, docs: DataFrame, seed_rows: DataFrame, lay
             "summary": summary, "failed": summary["load_failed"]}
 
 
-def run_raw_load_from_staging(spark: SparkSession, layout: Layout, seed_rows: DataFrame,
-                              run_ts: str = DEFAULT_RUN_TS) -> dict:
-    """The raw load over the files of the layout's staging folder (JSON Lines, as landed)."""
-    docs = staging.scan_staging_files(spark, layout.staging, whole_file=False)
-    return run_raw_load(spark, docs, seed_rows, layout, run_ts)
+def run_raw_load_from_files(spark: SparkSession, staging_root: str, layout: Layout,
+                            run_ts: str = DEFAULT_RUN_TS, whole_file: bool = True) -> dict:
+    """The raw load over the files of a staging folder: JSON documents and seed CSV files.
+
+    ``whole_file`` reads each JSON file as one document (pretty-printed
+    responses); without it each line is a document (JSON Lines, as the
+    ingest job lands them).
+    """
+    docs = staging.scan_staging_files(spark, staging_root, whole_file=whole_file, json_only=True)
+    statistics_root = f"{staging_root.rstrip('/')}/youtube/raw_statistics"
+    if path_exists(spark, statistics_root):
+        seeds = scan_seed_csv(spark, statistics_root, root=staging_root)
+    else:
+        seeds = spark.createDataFrame([], schemas.SEED_ROWS)
+    return run_raw_load(spark, docs, seeds, layout, run_ts)
 
 
 # Curated build.

@@ -113,19 +113,44 @@ def ingest_run_summary(fetches: DataFrame) -> DataFrame:
     )
 
 
+def _publish_as_json(spark, folder: str, name: str | None = None) -> None:
+    """Give the part files Spark just wrote into ``folder`` a ``.json`` name.
+
+    The text writer names its files ``part-*.txt``; the raw load reads
+    ``.json`` files only.  Files of earlier runs already carry their
+    ``.json`` name, so only this run's output is renamed.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder + "/part-*.txt")) or []
+    for index, status in enumerate(parts):
+        source = status.getPath()
+        target = name if (name and index == 0) else source.getName()[: -len(".txt")] + ".json"
+        fs.rename(source, jvm.org.apache.hadoop.fs.Path(base, target))
+
+
 def land_trending_snapshots(snapshots: DataFrame, staging_root: str) -> None:
-    """Append statistics documents under ``youtube/raw_statistics/region=/date=/hour=``."""
+    """Append statistics documents under ``youtube/raw_statistics/region=/date=/hour=`` as ``.json`` files."""
+    root = f"{staging_root.rstrip('/')}/youtube/raw_statistics"
     (snapshots.select("document", "region", "date", "hour")
-     .write.mode("append").partitionBy("region", "date", "hour")
-     .text(f"{staging_root.rstrip('/')}/youtube/raw_statistics"))
+     .write.mode("append").partitionBy("region", "date", "hour").text(root))
+    for r in snapshots.select("region", "date", "hour").distinct().collect():
+        _publish_as_json(snapshots.sparkSession, f"{root}/region={r['region']}/date={r['date']}/hour={r['hour']}")
 
 
 def land_category_snapshots(snapshots: DataFrame, staging_root: str) -> None:
-    """Write category documents under ``region=/date=``, replacing that day's document."""
+    """Write category documents under ``region=/date=``, replacing that day's document.
+
+    Each day's document is named ``<region>_category_id.json``.
+    """
+    root = f"{staging_root.rstrip('/')}/youtube/raw_statistics_reference_data"
     (snapshots.select("document", "region", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("region", "date")
-     .text(f"{staging_root.rstrip('/')}/youtube/raw_statistics_reference_data"))
+     .partitionBy("region", "date").text(root))
+    for r in snapshots.select("region", "date").distinct().collect():
+        _publish_as_json(snapshots.sparkSession, f"{root}/region={r['region']}/date={r['date']}",
+                         name=f"{r['region']}_category_id.json")
 
 
 # Reference SQL (DuckDB) of the run summary.

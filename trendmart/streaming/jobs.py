@@ -18,7 +18,7 @@ from trendmart import schemas
 from trendmart.operators import curate
 from trendmart.operators.normalize import normalize_api_statistics
 from trendmart.session import new_run_dir, use_utc
-from trendmart.sources.staging import quarantine_bad_files, with_route
+from trendmart.sources.staging import quarantine_bad_files, relative_to, with_route
 from trendmart.sources.tables import (
     conform,
     overwrite_partitions,
@@ -32,16 +32,13 @@ CURATED_PARTITION = "trending_date_parsed"
 
 def read_staging_stream(spark: SparkSession, root: str, max_files_per_batch: int = 1000) -> DataFrame:
     """New files of a staging folder as a stream of ``(path, landed_ts, body)``, oldest first."""
-    rooted = root.rstrip("/") + "/"
     stream = (
         spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_batch).load(root)
         .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("file_path"),
                 F.col("_metadata.file_modification_time").alias("landed_ts"))
     )
-    tail = rooted.split("://", 1)[-1].lstrip("/")
-    relative = F.substring_index(F.col("file_path"), tail, -1)
-    return stream.select(relative.alias("path"), "landed_ts", "body")
+    return stream.select(relative_to(F.col("file_path"), root).alias("path"), "landed_ts", "body")
 
 
 def _processing_time() -> str:

@@ -130,3 +130,18 @@ def test_raw_load_reads_landed_files(spark, sf001, scratch_dir):
     assert result["summary"]["category_rows"] > 0 and not result["failed"]
     seeded = spark.read.parquet(layout.raw_statistics).where("source = 'kaggle_historical'")
     assert sorted(r["video_id"] for r in seeded.collect()) == ["a1", "a2"]
+
+
+def test_manifest_of_a_folder_lists_every_file(spark, sf001, scratch_dir):
+    from tests.test_seed_csv import FIRST, write
+
+    layout = jobs.Layout(scratch_dir)
+    jobs.run_hourly_ingest(spark, read_table(spark, sf001, "api_fetches"), layout)
+    write(layout.staging, "youtube/raw_statistics/region=US/historical/US+videos.csv", FIRST)
+    write(layout.staging, "youtube/raw_statistics/region=US/notes.txt", "not data")
+    routes = {r["path"]: (r["route"], r["region"]) for r in staging.manifest_of_folder(spark, layout.staging).collect()}
+    assert routes["youtube/raw_statistics/region=US/historical/US+videos.csv"] == ("statistics_csv", "US")
+    assert routes["youtube/raw_statistics/region=US/notes.txt"] == ("ignored", "US")
+    assert routes["youtube/raw_statistics_reference_data/region=mx/date=2024-03-22/mx_category_id.json"] == (
+        "categories_json", "mx")
+    assert sum(1 for route, _ in routes.values() if route == "statistics_json") == 2

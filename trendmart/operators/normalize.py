@@ -44,12 +44,13 @@ def _items(good: DataFrame, run_ts: str) -> DataFrame:
     )
 
 
-def normalize_api_statistics(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def normalize_api_statistics(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS,
+                             routed: DataFrame | None = None) -> DataFrame:
     """One raw statistics row per listed item of every loadable statistics JSON document.
 
     Each document is parsed once, into a VARIANT, and fields are read from it.
     """
-    items = _items(loadable_documents(docs, "statistics_json"), run_ts)
+    items = _items(loadable_documents(docs, "statistics_json", routed), run_ts)
     field = lambda path, kind="string": variant_field(F.col("item"), path, kind)
     tags = field("$.snippet.tags", "array<string>")
     rows = items.select(
@@ -102,12 +103,13 @@ def normalize_seed_statistics(seed_rows: DataFrame, run_ts: str = DEFAULT_RUN_TS
     return conform(rows, schemas.RAW_STATISTICS)
 
 
-def normalize_categories(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def normalize_categories(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS,
+                         routed: DataFrame | None = None) -> DataFrame:
     """One raw category row per listed item of every loadable category JSON document.
 
     Documents with an envelope come from the API; seed files have none.
     """
-    items = _items(loadable_documents(docs, "categories_json"), run_ts)
+    items = _items(loadable_documents(docs, "categories_json", routed), run_ts)
     source = F.when(F.col("has_envelope"), F.lit(API_SOURCE)).otherwise(F.lit(SEED_SOURCE))
     rows = items.select(
         variant_field(F.col("item"), "$.id", "string").alias("id"),
@@ -117,14 +119,17 @@ def normalize_categories(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataF
     return conform(rows, schemas.RAW_REFERENCE_DATA)
 
 
-def build_raw_statistics(docs: DataFrame, seed_rows: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def build_raw_statistics(docs: DataFrame, seed_rows: DataFrame, run_ts: str = DEFAULT_RUN_TS,
+                         routed: DataFrame | None = None) -> DataFrame:
     """The raw statistics rows of one load: every statistics document and seed row, as a bag."""
-    return normalize_api_statistics(docs, run_ts).unionByName(normalize_seed_statistics(seed_rows, run_ts))
+    api = normalize_api_statistics(docs, run_ts, routed)
+    return api.unionByName(normalize_seed_statistics(seed_rows, run_ts))
 
 
-def build_raw_reference_data(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def build_raw_reference_data(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS,
+                             routed: DataFrame | None = None) -> DataFrame:
     """The raw category rows of one load, live and seed files alike, as a bag."""
-    return normalize_categories(docs, run_ts)
+    return normalize_categories(docs, run_ts, routed)
 
 
 def raw_load_summary(docs: DataFrame, seed_rows: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:

@@ -136,18 +136,29 @@ def run_raw_load(spark: SparkSession, docs: DataFrame, seed_rows: DataFrame, lay
                  run_ts: str = DEFAULT_RUN_TS) -> dict:
     """Normalize staged files and seed rows, append both raw tables and report bad files.
 
-    Row and file counts are observed while the tables are written, so the
-    summary costs no extra pass over the staged documents.  The load fails
+    The staged JSON documents are routed and parsed once, into VARIANT
+    values written under the shared folder; the statistics, categories and
+    bad-file steps all read that copy.  Row and file counts are observed
+    while the tables are written, so the summary costs no extra pass.  The load fails
     only when no file of either kind was readable; an empty batch appends
     nothing.
     """
     use_utc(spark)
+    parsed, folder = _materialize(spark, staging.routed_json_documents(docs).drop("body"), "raw-load-documents")
+    try:
+        return _load_parsed(spark, docs, parsed, seed_rows, layout, run_ts)
+    finally:
+        remove_own_folder(spark, folder)
+
+
+def _load_parsed(spark, docs, parsed, seed_rows, layout, run_ts) -> dict:
+    """The raw load over documents already routed and parsed (written once, read three times)."""
     stats_seen, categories_seen, files_seen = Observation("statistics"), Observation("categories"), Observation("files")
-    wrote_stats = _observed_append(normalize.build_raw_statistics(docs, seed_rows, run_ts),
+    wrote_stats = _observed_append(normalize.build_raw_statistics(docs, seed_rows, run_ts, parsed),
                                    layout.raw_statistics, schemas.RAW_STATISTICS, stats_seen)
-    wrote_categories = _observed_append(normalize.build_raw_reference_data(docs, run_ts),
+    wrote_categories = _observed_append(normalize.build_raw_reference_data(docs, run_ts, parsed),
                                         layout.raw_reference_data, schemas.RAW_REFERENCE_DATA, categories_seen)
-    routed = staging.routed_json_documents(docs).observe(
+    routed = parsed.observe(
         files_seen, F.count_if(F.col("problem").isNull()).alias("loaded"),
         F.count_if(F.col("problem").isNotNull()).alias("failed"))
     dataset = F.when(F.col("route") == "statistics_json", F.lit("statistics")).otherwise(F.lit("categories"))

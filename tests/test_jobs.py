@@ -115,6 +115,10 @@ def test_register_serves_new_data_after_a_rewrite(spark, sf0001, scratch_dir):
     assert spark.sql("SELECT count(*) FROM curated.curated_statistics").first()[0] == before + 3
     counts = [report[k]["column_count"] for k in [(s, t) for s, t, _ in jobs.LAYER_TABLES]]
     assert counts == [16, 6, 18, 5, 8, 7, 7]
+    from trendmart.operators.measure_surface import evaluate
+    loaded = jobs.scan_marts(spark)
+    assert evaluate(loaded, "total_trending_views").first()[0] == spark.read.parquet(
+        layout.mart("trending_analytics")).agg(F.sum("total_views")).first()[0]
 
 
 def test_raw_load_reads_landed_files(spark, sf001, scratch_dir):

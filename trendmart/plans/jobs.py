@@ -407,6 +407,15 @@ def register_layer_tables(spark: SparkSession, locations: dict[tuple[str, str],
     return report
 
 
+def scan_marts(spark: SparkSession) -> dict[str, DataFrame]:
+    """The three registered marts, loaded whole for reporting, keyed as the measure surface expects."""
+    return {
+        "trending": spark.table("enriched.trending_analytics"),
+        "categories": spark.table("enriched.category_analytics"),
+        "channels": spark.table("enriched.channel_analytics"),
+    }
+
+
 def _is_partitioned(spark: SparkSession, name: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(name))
 

@@ -85,3 +85,30 @@ def test_upsert_is_idempotent(spark, sf0001):
     once = curate.upsert_by_key(target, batch)
     twice = curate.upsert_by_key(once, batch)
     assert bag(tuple(r) for r in once.collect()) == bag(tuple(r) for r in twice.collect())
+
+
+def model_decode(path):
+    import re
+
+    def run(match):
+        raw = bytes.fromhex(match.group(0).replace("%", ""))
+        try:
+            return raw.decode("utf-8")
+        except UnicodeDecodeError:
+            return match.group(0)
+
+    return re.sub(r"(?:%[0-9A-Fa-f]{2})+", run, path)
+
+
+path_parts = st.lists(st.sampled_from(["a", "/", "+", " ", "%20", "%2B", "%C3%A9", "%FF", "%", "%zz", "%e2%82%ac",
+                                       "region=", "é"]), max_size=10).map("".join)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(path_parts, min_size=1, max_size=50))
+def test_decode_path_matches_a_per_run_model(spark, values):
+    from trendmart.functions import decode_path
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(decode_path(F.col("v"))).collect()]
+    assert got == [model_decode(v) for v in values]

@@ -58,10 +58,14 @@ def stream_staging_to_raw(spark: SparkSession, docs: DataFrame, raw_path: str, b
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         statistics = with_route(batch).where(F.col("route") == "statistics_json").select("path", "landed_ts", "body")
-        rows = normalize_api_statistics(statistics, _processing_time())
-        rows.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/batch={batch_id}")
-        bad = quarantine_bad_files(statistics)
-        bad.write.mode("overwrite").parquet(f"{bad_path.rstrip('/')}/batch={batch_id}")
+        statistics.persist()
+        try:
+            rows = normalize_api_statistics(statistics, _processing_time())
+            rows.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/batch={batch_id}")
+            bad = quarantine_bad_files(statistics)
+            bad.write.mode("overwrite").parquet(f"{bad_path.rstrip('/')}/batch={batch_id}")
+        finally:
+            statistics.unpersist()
 
     writer = docs.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

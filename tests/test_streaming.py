@@ -48,3 +48,18 @@ def test_curated_fold_ignores_batch_order_and_replays(spark, sf0001, scratch_dir
     read = lambda p: bag(tuple(r) for r in read_table_or_empty(spark, p, schemas.CURATED_STATISTICS).collect())
     expected = bag(tuple(r) for r in curate.dedup_latest_statistics(cleaned).collect())
     assert read(forward) == read(backward) == expected
+
+
+def test_raw_stream_feeds_the_curated_fold(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "staging")
+    land(root, "a.json", "v1", 10, 1)
+    land(root, "b.json", "v1", 30, 2)
+    out, bad = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "bad")
+    streams.stream_staging_to_raw(spark, streams.read_staging_stream(spark, root), out, bad,
+                                  os.path.join(scratch_dir, "cp1")).awaitTermination()
+    curated_path = os.path.join(scratch_dir, "curated")
+    streams.stream_upsert_curated(spark, streams.read_raw_stream(spark, out), curated_path,
+                                  os.path.join(scratch_dir, "cp2")).awaitTermination()
+    rows = read_table_or_empty(spark, curated_path, schemas.CURATED_STATISTICS).collect()
+    assert sorted((r["video_id"], str(r["trending_date_parsed"]), r["views"]) for r in rows) == [
+        ("v1", "2024-01-01", 10), ("v1", "2024-01-02", 30)]

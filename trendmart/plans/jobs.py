@@ -307,14 +307,19 @@ def build_enriched(spark: SparkSession, layout: Layout, curated: DataFrame | Non
 
 
 def run_curated_build(spark: SparkSession, layout: Layout, initial_curated: DataFrame | None = None,
-                      raw: DataFrame | None = None, raw_categories: DataFrame | None = None) -> dict:
-    """Upsert curated statistics, refresh curated categories, then rebuild the three marts."""
+                      raw: DataFrame | None = None, raw_categories: DataFrame | None = None,
+                      normalize_category_regions: bool = False) -> dict:
+    """Upsert curated statistics, refresh curated categories, then rebuild the three marts.
+
+    With ``normalize_category_regions`` category regions are normalized as
+    statistics regions are, so upper-case seed categories find their videos.
+    """
     use_utc(spark)
     raw = raw if raw is not None else read_table_or_empty(spark, layout.raw_statistics, schemas.RAW_STATISTICS)
     raw_categories = raw_categories if raw_categories is not None else read_table_or_empty(
         spark, layout.raw_reference_data, schemas.RAW_REFERENCE_DATA)
     upsert = upsert_curated_statistics(spark, layout, raw, initial_curated)
-    refresh_curated_reference_data(spark, layout, raw_categories)
+    refresh_curated_reference_data(spark, layout, raw_categories, normalize_category_regions)
     enriched = build_enriched(spark, layout)
     return {"upsert": upsert, **enriched}
 

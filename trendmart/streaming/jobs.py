@@ -77,6 +77,18 @@ def read_stream_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     return conform(spark.read.parquet(raw_path), schemas.RAW_STATISTICS)
 
 
+def read_raw_stream(spark: SparkSession, raw_path: str, max_files_per_batch: int = 1000) -> DataFrame:
+    """New files of a raw statistics folder as a stream of raw rows, oldest first.
+
+    The folder may be partitioned, as the output of
+    :func:`stream_staging_to_raw` is (``batch=<id>``); only the declared
+    columns are kept.
+    """
+    stream = (spark.readStream.schema(schemas.RAW_STATISTICS).option("maxFilesPerTrigger", max_files_per_batch)
+              .option("basePath", raw_path).parquet(raw_path))
+    return conform(stream, schemas.RAW_STATISTICS)
+
+
 def initialize_curated(curated: DataFrame, curated_path: str) -> None:
     """Write the starting state of curated statistics, partitioned by trending day."""
     overwrite_partitions(curated, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION])

@@ -57,3 +57,13 @@ def test_upsert_reads_only_the_touched_days(spark, sf0001, scratch_dir):
     text = plan_text(touched)
     assert "PartitionFilters: [isnotnull(trending_date_parsed" in text
     assert "2024-02-01" in text.split("PartitionFilters:")[1].split("]")[0] or "19754" in text
+
+
+def test_top_channels_limit_each_region_before_the_shuffle(spark, sf0001):
+    text = plan_text(q.serve_top_channels(spark, sf0001))
+    assert "WindowGroupLimit" in text and "Partial" in text and "rangepartitioning" not in text
+
+
+def test_rank_free_measures_skip_the_ranking(spark, sf0001):
+    for name in ("total_active_channels", "kpi_overview", "channel_views_per_video"):
+        assert "rangepartitioning" not in plan_text(getattr(q, name)(spark, sf0001)), name

@@ -103,6 +103,19 @@ def rank_in_region(channels: DataFrame) -> DataFrame:
     return rank_within_groups(channels, "region", order, "rank_in_region")
 
 
+def top_channels_per_region(channels: DataFrame, k: int) -> DataFrame:
+    """The channel rollup's first ``k`` channels of each region, with ``rank_in_region``.
+
+    The same ranks as the full mart for ranks up to ``k``, computed as
+    ``row_number() <= k``, which Spark limits per task before the shuffle,
+    so each region sends at most ``k`` rows per map task.
+    """
+    window = Window.partitionBy("region").orderBy(F.col("total_views").desc_nulls_last(),
+                                                  F.col("channel_title").asc_nulls_first())
+    ranked = channels.withColumn("rank_in_region", F.row_number().over(window).cast("bigint"))
+    return ranked.where(F.col("rank_in_region") <= k)
+
+
 def channel_analytics(curated: DataFrame, lookup: DataFrame) -> DataFrame:
     """The channel mart: channel rollup plus each channel's view rank in its region."""
     return conform(rank_in_region(channel_rollup(curated, lookup)), schemas.CHANNEL_ANALYTICS)

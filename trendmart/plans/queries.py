@@ -40,6 +40,14 @@ class Inputs:
     def channels(self) -> DataFrame:
         return marts.channel_analytics(self.table("curated_stats"), self.lookup())
 
+    def channel_rollup(self) -> DataFrame:
+        """The channel mart without its rank, for measures that don't use the rank."""
+        return marts.channel_rollup(self.table("curated_stats"), self.lookup())
+
+    def top_channels(self, k: int) -> DataFrame:
+        """The channel mart's rows ranked ``k`` or better, without ranking every channel."""
+        return marts.top_channels_per_region(self.channel_rollup(), k)
+
 
 # Curation.
 
@@ -180,21 +188,33 @@ category_views_by_region = _on_categories(reports.category_views_by_region)
 category_videos_vs_share = _on_categories(reports.category_videos_vs_share)
 serve_top_categories = _on_categories(reports.serve_top_categories)
 
-total_active_channels = _on_channels(measures.total_active_channels)
-top_channel_in_region = _on_channels(measures.top_channel_in_region)
-top_channel_by_region = _on_channels(measures.top_channel_by_region)
 channel_leaderboard = _on_channels(reports.channel_leaderboard)
-serve_top_channels = _on_channels(reports.serve_top_channels)
+
+
+def total_active_channels(spark, folder):
+    return measures.total_active_channels(Inputs(spark, folder).channel_rollup())
+
+
+def top_channel_in_region(spark, folder):
+    return measures.top_channel_in_region(Inputs(spark, folder).top_channels(1))
+
+
+def top_channel_by_region(spark, folder):
+    return measures.top_channel_by_region(Inputs(spark, folder).top_channels(1))
+
+
+def serve_top_channels(spark, folder):
+    return reports.serve_top_channels(Inputs(spark, folder).top_channels(10))
 
 
 def channel_views_per_video(spark, folder):
     t = Inputs(spark, folder)
-    return measures.channel_views_per_video(t.trending(), t.channels())
+    return measures.channel_views_per_video(t.trending(), t.channel_rollup())
 
 
 def kpi_overview(spark, folder):
     t = Inputs(spark, folder)
-    return reports.kpi_overview(t.trending(), t.channels())
+    return reports.kpi_overview(t.trending(), t.channel_rollup())
 
 
 def table_row_counts(spark, folder):

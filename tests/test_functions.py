@@ -1,4 +1,7 @@
-"""Column functions on small rows built here, odd values included."""
+"""Column functions on small rows built here, odd values included.
+
+The paths, dates and counters below are made up for the test, the malformed ones on purpose.
+"""
 
 import datetime as dt
 

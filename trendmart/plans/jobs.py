@@ -260,7 +260,7 @@ def _upsert_batch(spark, layout, target, batch, exists, initial_curated, waterma
     if exists:
         days = [r[0] for r in batch.select(CURATED_PARTITION).distinct().collect()]
         touched = target.where(F.col(CURATED_PARTITION).isin(days))
-        overwrite_partitions(curate.upsert_by_key(touched, batch), layout.curated_statistics,
+        overwrite_partitions(curate.upsert_by_key(touched, batch, day=None), layout.curated_statistics,
                              schemas.CURATED_STATISTICS, [CURATED_PARTITION])
     else:
         merged = curate.upsert_by_key(target, batch)

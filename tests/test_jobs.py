@@ -149,3 +149,15 @@ def test_manifest_of_a_folder_lists_every_file(spark, sf001, scratch_dir):
     assert routes["youtube/raw_statistics_reference_data/region=mx/date=2024-03-22/mx_category_id.json"] == (
         "categories_json", "mx")
     assert sum(1 for route, _ in routes.values() if route == "statistics_json") == 2
+
+
+def test_full_refresh_stops_at_the_first_failed_stage(spark, sf0001, scratch_dir):
+    docs, seeds = read_table(spark, sf0001, "staged_docs"), read_table(spark, sf0001, "seed_rows")
+    stopped = jobs.run_full_refresh(spark, docs.limit(0), seeds.limit(0), jobs.Layout(os.path.join(scratch_dir, "a")))
+    assert [s["stage"] for s in stopped] == ["raw_load"] and stopped[0]["failed"]
+    full = jobs.run_full_refresh(spark, docs, seeds, jobs.Layout(os.path.join(scratch_dir, "b")),
+                                 initial_curated=read_table(spark, sf0001, "curated_stats"),
+                                 prior_raw=read_table(spark, sf0001, "raw_stats_log"),
+                                 prior_categories=read_table(spark, sf0001, "raw_category_log"))
+    assert [s["stage"] for s in full] == ["raw_load", "curated_build", "quality"]
+    assert full[-1]["total"] == 15

@@ -55,6 +55,27 @@ def video_trending_streaks(curated: DataFrame) -> DataFrame:
     )
 
 
+def channel_region_overlap(curated: DataFrame) -> DataFrame:
+    """Per channel: the regions it trends in, and the days it trends in two or more regions at once.
+
+    ``regions`` lists the channel's regions sorted by code point; titles
+    compare exactly.  The first aggregate is keyed by channel and day, so a
+    channel with a large share of all rows is still combined per task
+    before the shuffle.
+    """
+    per_day = (
+        curated.where(F.col("channel_title").isNotNull())
+        .groupBy("channel_title", "trending_date_parsed")
+        .agg(F.collect_set("region").alias("_regions"))
+    )
+    return per_day.groupBy("channel_title").agg(
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_regions")))), ",").alias("regions"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_regions")))).cast("bigint").alias("region_count"),
+        F.count(F.lit(1)).cast("bigint").alias("trending_days"),
+        F.count_if(F.size("_regions") >= 2).cast("bigint").alias("multi_region_days"),
+    )
+
+
 # Reference SQL (DuckDB, over views named like the input tables).
 CHANNEL_VIEW_INCREMENTS_SQL = """
     SELECT channel_title, region, trending_date_parsed, videos, total_views,
@@ -75,3 +96,13 @@ VIDEO_TRENDING_STREAKS_SQL = """
     SELECT video_id, region, min(s) AS first_trending_date, max(e) AS last_trending_date,
            CAST(sum(run) AS BIGINT) AS trending_days, CAST(max(run) AS BIGINT) AS longest_streak
     FROM r GROUP BY video_id, region"""
+
+CHANNEL_REGION_OVERLAP_SQL = """
+    WITH d AS (SELECT channel_title, trending_date_parsed, count(DISTINCT region) AS n
+               FROM curated_stats WHERE channel_title IS NOT NULL GROUP BY ALL),
+    r AS (SELECT channel_title, array_to_string(list_sort(list_distinct(list(region))), ',') AS regions,
+                 count(DISTINCT region) AS region_count
+          FROM curated_stats WHERE channel_title IS NOT NULL GROUP BY channel_title)
+    SELECT r.channel_title, regions, region_count, count(*) AS trending_days,
+           count(*) FILTER (WHERE n >= 2) AS multi_region_days
+    FROM r JOIN d USING (channel_title) GROUP BY r.channel_title, regions, region_count"""

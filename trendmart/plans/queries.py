@@ -282,3 +282,8 @@ def seed_file_quality(spark, folder):
 
 def category_name_history(spark, folder):
     return curate.category_name_history(Inputs(spark, folder).table("raw_category_log"))
+
+
+def channel_region_overlap(spark, folder):
+    from trendmart.operators import trends
+    return trends.channel_region_overlap(Inputs(spark, folder).table("curated_stats"))

@@ -42,7 +42,8 @@ def decode_path(c: Column) -> Column:
         usable = decoded.isNotNull() & (F.instr(decoded, _REPLACEMENT_CHAR) == 0)
         return F.when(escaped & usable, decoded).otherwise(t)
 
-    return F.when(c.isNotNull(), F.array_join(F.transform(tokens, decode_token), ""))
+    decoded = F.array_join(F.transform(tokens, decode_token), "")
+    return F.when(c.contains("%"), decoded).otherwise(c)
 
 
 def region_from_path(c: Column) -> Column:

@@ -21,6 +21,7 @@ class Inputs:
         use_utc(spark)
         self.spark = spark
         self.folder = folder
+        self._lookup = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -29,7 +30,10 @@ class Inputs:
         return curate.build_curated_reference_data(self.table("raw_category_log"))
 
     def lookup(self) -> DataFrame:
-        return marts.category_lookup(self.reference())
+        """The category lookup, built (and its size checked) once per query."""
+        if self._lookup is None:
+            self._lookup = marts.category_lookup(self.reference())
+        return self._lookup
 
     def trending(self) -> DataFrame:
         return marts.trending_analytics(self.table("curated_stats"))

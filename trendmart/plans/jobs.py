@@ -273,11 +273,7 @@ def refresh_curated_reference_data(spark: SparkSession, layout: Layout, raw_cate
                                    normalize_regions: bool = False) -> None:
     """Overwrite curated categories with the latest title per id and region."""
     latest = curate.build_curated_reference_data(raw_categories, normalize_regions)
-    staged, folder = _materialize(spark, latest, "curated-reference")
-    try:
-        overwrite_table(staged, layout.curated_reference_data, schemas.CURATED_REFERENCE_DATA)
-    finally:
-        remove_own_folder(spark, folder)
+    overwrite_table(latest, layout.curated_reference_data, schemas.CURATED_REFERENCE_DATA)
 
 
 def read_curated(spark: SparkSession, layout: Layout) -> DataFrame:

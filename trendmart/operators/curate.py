@@ -235,7 +235,8 @@ def _build_curated_sql() -> str:
 
 def _high_watermark_sql() -> str:
     from trendmart.functions import sql
-    return f"SELECT coalesce(max({sql.instant('_ingestion_timestamp')}), {sql.EPOCH}) AS watermark FROM curated_stats"
+    mark = f"coalesce(max({sql.instant('_ingestion_timestamp')}), {sql.EPOCH})"
+    return f"SELECT timezone('UTC', {mark}) AS watermark FROM curated_stats"
 
 
 # Reference SQL (DuckDB, over views named like the input tables).

@@ -234,7 +234,8 @@ def _quality_sql():
             SELECT video_id, region, trending_date_parsed, views FROM curated_stats
             WHERE views IS NOT NULL AND (views < 0 OR views > 50000000000)""",
         "check_freshness": f"""
-            SELECT {latest} AS latest, {age} AS age_hours, {freshness} AS status FROM raw_stats_log""",
+            SELECT timezone('UTC', {latest}) AS latest, {age} AS age_hours, {freshness} AS status
+            FROM raw_stats_log""",
         "run_quality_checks": executed,
         "run_declared_quality_checks": declared,
     }

@@ -162,7 +162,7 @@ INGEST_RUN_SUMMARY_SQL = r"""
       FROM api_fetches),
     r AS (SELECT run_ts, region, bool_or(dataset = 'trending' AND ok) AS t, bool_or(dataset = 'categories' AND ok) AS c,
                  count(*) FILTER (WHERE NOT ok) AS failed FROM f GROUP BY run_ts, region)
-    SELECT run_ts, count(*) AS regions_total, count(*) FILTER (WHERE t AND c) AS regions_succeeded,
+    SELECT timezone('UTC', run_ts) AS run_ts, count(*) AS regions_total, count(*) FILTER (WHERE t AND c) AS regions_succeeded,
            count(*) - count(*) FILTER (WHERE t AND c) AS regions_failed, CAST(sum(failed) AS BIGINT) AS failed_requests,
            count(*) FILTER (WHERE t AND c) = 0 AS run_failed
     FROM r GROUP BY run_ts"""

@@ -267,7 +267,8 @@ def _category_name_history_sql() -> str:
     from trendmart.functions import sql
     at = sql.instant("_ingestion_timestamp")
     return f"""
-    SELECT id, region, title, min({at}) AS first_seen, max({at}) AS last_seen, count(*) AS loads
+    SELECT id, region, title, timezone('UTC', min({at})) AS first_seen, timezone('UTC', max({at})) AS last_seen,
+           count(*) AS loads
     FROM raw_category_log WHERE id IS NOT NULL GROUP BY id, region, title"""
 
 

@@ -168,3 +168,38 @@ CHANNEL_ANALYTICS_SQL = f"""
       GROUP BY channel_title, region)
     SELECT *, row_number() OVER (PARTITION BY region ORDER BY total_views DESC, channel_title ASC) AS rank_in_region
     FROM g"""
+
+
+def category_region_gaps(curated: DataFrame, curated_reference: DataFrame) -> DataFrame:
+    """Category ids that curated rows use in a region whose category list lacks them.
+
+    These are the rows the marts name 'Unknown'.  Per gap: the videos and
+    views affected, and the regions where that id does have a name (sorted,
+    comma-joined; null when none), to tell a missing list from an unknown id.
+    Ids and regions compare exactly, as the lookup does.
+    """
+    used = curated.where(F.col("category_id").isNotNull()).groupBy("category_id", "region").agg(
+        F.count_distinct("video_id").alias("videos"), F.sum("views").cast("bigint").alias("views")
+    )
+    known = curated_reference.select(F.col("id").alias("_id"), F.col("region").alias("_region")).distinct()
+    gaps = used.join(known, (used.category_id == known._id) & (used.region == known._region), "left_anti")
+    named_in = known.groupBy("_id").agg(F.array_join(F.array_sort(F.collect_set("_region")), ",").alias("named_in"))
+    return gaps.join(named_in, gaps.category_id == named_in._id, "left").select(
+        "category_id", "region", "videos", "views", "named_in"
+    )
+
+
+def _category_region_gaps_sql() -> str:
+    from trendmart.operators.curate import CURATED_REFERENCE_DATA_SQL
+    return f"""
+    WITH k AS (SELECT DISTINCT id, region FROM ({CURATED_REFERENCE_DATA_SQL})),
+    u AS (SELECT category_id, region, count(DISTINCT video_id) AS videos, CAST(sum(views) AS BIGINT) AS views
+          FROM curated_stats WHERE category_id IS NOT NULL GROUP BY category_id, region),
+    n AS (SELECT id, array_to_string(list_sort(list_distinct(list(region))), ',') AS named_in FROM k GROUP BY id)
+    SELECT u.category_id, u.region, u.videos, u.views, n.named_in
+    FROM u LEFT JOIN n ON n.id = u.category_id
+    WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.id = u.category_id AND k.region = u.region)"""
+
+
+# Reference SQL (DuckDB) of the category gaps.
+CATEGORY_REGION_GAPS_SQL = _category_region_gaps_sql()

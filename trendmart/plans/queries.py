@@ -291,3 +291,8 @@ def category_name_history(spark, folder):
 def channel_region_overlap(spark, folder):
     from trendmart.operators import trends
     return trends.channel_region_overlap(Inputs(spark, folder).table("curated_stats"))
+
+
+def category_region_gaps(spark, folder):
+    t = Inputs(spark, folder)
+    return marts.category_region_gaps(t.table("curated_stats"), t.reference())

@@ -11,18 +11,9 @@ from pyspark.sql import functions as F
 
 from trendmart import schemas
 from trendmart.operators.ranking import rank_within_groups
-from trendmart.sources.tables import conform
+from trendmart.sources.tables import broadcast_if_bounded, conform
 
 UNKNOWN_CATEGORY = "Unknown"
-# Broadcast the category lookup only up to this many rows.
-LOOKUP_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when the frame has at most ``max_rows`` rows, else leave the join to AQE."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def trending_analytics(curated: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], name:
         F.col("_part").alias("_o_part"), F.col(group).alias("_o_group"), "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    # One row per sort partition and group: each partition holds a contiguous range of the order, so
+    # there are at most (partitions + groups) rows, bounded by the shuffle width and the group count.
     joined = positioned.join(
         F.broadcast(offsets),
         (positioned["_part"] == offsets["_o_part"]) & positioned[group].eqNullSafe(offsets["_o_group"]),

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from trendmart import schemas
 from trendmart.sources.staging import relative_to
+from trendmart.sources.tables import broadcast_if_bounded
 
 # Widest CSV file the reader accepts; the seed files have 16 columns.
 MAX_COLUMNS = 64
@@ -40,7 +41,7 @@ def scan_seed_csv(spark: SparkSession, path: str, root: str | None = None) -> Da
     values = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
     headers = records.groupBy("_file").agg(F.min_by(values, F.col("_pos")).alias("_header"),
                                            F.min("_pos").alias("_first"))
-    data = records.join(F.broadcast(headers), "_file").where(F.col("_pos") > F.col("_first"))
+    data = records.join(broadcast_if_bounded(headers), "_file").where(F.col("_pos") > F.col("_first"))
     cells = F.map_from_arrays(
         F.filter(F.col("_header"), lambda h: h.isNotNull()),
         F.slice(values, 1, F.size(F.filter(F.col("_header"), lambda h: h.isNotNull()))),

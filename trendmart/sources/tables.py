@@ -14,6 +14,21 @@ from pyspark.sql.types import StructType
 from trendmart import schemas
 
 
+# Broadcast a join side only up to this many rows; beyond it the join is left to AQE.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when the frame has at most ``max_rows`` rows, else leave the join to AQE.
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    large frame.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of a named table file or folder inside a folder of tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"

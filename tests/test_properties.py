@@ -112,3 +112,35 @@ def test_decode_path_matches_a_per_run_model(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(decode_path(F.col("v"))).collect()]
     assert got == [model_decode(v) for v in values]
+
+
+def model_seed_date(text):
+    import datetime as dt
+    import re
+
+    match = re.fullmatch(r"(\d{2})\.(\d{1,2})\.(\d{1,2})", text)
+    if not match:
+        return None
+    yy, day, month = (int(g) for g in match.groups())
+    try:
+        return dt.date(1900 + yy if yy >= 69 else 2000 + yy, month, day)
+    except ValueError:
+        return None
+
+
+seed_dates = st.one_of(
+    st.tuples(st.integers(0, 99), st.integers(0, 35), st.integers(0, 14)).map(
+        lambda t: f"{t[0]:02d}.{t[1]:02d}.{t[2]:02d}"),
+    st.tuples(st.integers(0, 99), st.integers(1, 31), st.integers(1, 12)).map(lambda t: f"{t[0]:02d}.{t[1]}.{t[2]}"),
+    st.sampled_from(["", "2018-01-05", "18.5", "1.2.3", "18.05.03 ", "x8.05.03", "180.5.3"]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(seed_dates, min_size=1, max_size=60))
+def test_seed_dates_match_a_calendar_model(spark, values):
+    from trendmart.functions import parse_seed_trending_date
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(parse_seed_trending_date(F.col("v"))).collect()]
+    assert got == [model_seed_date(v) for v in values]

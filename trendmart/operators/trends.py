@@ -106,3 +106,45 @@ CHANNEL_REGION_OVERLAP_SQL = """
     SELECT r.channel_title, regions, region_count, count(*) AS trending_days,
            count(*) FILTER (WHERE n >= 2) AS multi_region_days
     FROM r JOIN d USING (channel_title) GROUP BY r.channel_title, regions, region_count"""
+
+
+def region_category_drift(categories: DataFrame) -> DataFrame:
+    """Per region, ISO week and category name: the week's views, its view share and the change since the week before.
+
+    Weeks start on Monday.  ``share_change`` compares with the same
+    category in the calendar week before (null when it had no rows then), in
+    percentage points.  Shares are null for a region-week with no views.
+    """
+    weekly = categories.withColumn("week_start", F.date_trunc("week", "trending_date_parsed").cast("date")) \
+        .groupBy("region", "week_start", "category_name").agg(F.sum("total_views").cast("bigint").alias("views"))
+    region_views = F.sum("views").over(Window.partitionBy("region", "week_start"))
+    shared = weekly.withColumn(
+        "view_share_pct", F.when(region_views != 0, F.col("views").cast("double") * 100.0 / region_views.cast("double")))
+    previous = shared.select(
+        "region", F.date_add("week_start", 7).alias("week_start"), "category_name",
+        F.col("view_share_pct").alias("_previous_share"),
+    )
+    joined = shared.join(previous, ["region", "week_start", "category_name"], "left")
+    return joined.select(
+        "region", "week_start", "category_name", "views", "view_share_pct",
+        (F.col("view_share_pct") - F.col("_previous_share")).alias("share_change"),
+    )
+
+
+def _region_category_drift_sql() -> str:
+    from trendmart.operators.marts import CATEGORY_ANALYTICS_SQL
+    return f"""
+    WITH w AS (SELECT region, CAST(date_trunc('week', trending_date_parsed) AS DATE) AS week_start, category_name,
+                      CAST(sum(total_views) AS BIGINT) AS views
+               FROM ({CATEGORY_ANALYTICS_SQL}) GROUP BY ALL),
+    s AS (SELECT *, CASE WHEN sum(views) OVER r <> 0
+                         THEN CAST(views AS DOUBLE) * 100.0 / CAST(sum(views) OVER r AS DOUBLE) END AS view_share_pct
+          FROM w WINDOW r AS (PARTITION BY region, week_start))
+    SELECT c.region, c.week_start, c.category_name, c.views, c.view_share_pct,
+           c.view_share_pct - p.view_share_pct AS share_change
+    FROM s c LEFT JOIN s p ON p.region = c.region AND p.category_name = c.category_name
+         AND p.week_start = c.week_start - INTERVAL 7 DAY"""
+
+
+# Reference SQL (DuckDB) of the weekly category drift.
+REGION_CATEGORY_DRIFT_SQL = _region_category_drift_sql()

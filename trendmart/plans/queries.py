@@ -296,3 +296,8 @@ def channel_region_overlap(spark, folder):
 def category_region_gaps(spark, folder):
     t = Inputs(spark, folder)
     return marts.category_region_gaps(t.table("curated_stats"), t.reference())
+
+
+def region_category_drift(spark, folder):
+    from trendmart.operators import trends
+    return trends.region_category_drift(Inputs(spark, folder).categories())

@@ -2,8 +2,9 @@
 
 Each function takes a ``SparkSession`` and the folder holding the tables
 (``raw_stats_log.parquet``, ``curated_stats.parquet`` and so on) and returns
-a lazy DataFrame.  Only the high-water mark is evaluated eagerly, as one
-small aggregate, so that its bound can be pushed down to the raw scan.
+a lazy DataFrame.  Two small actions run eagerly: the high-water mark, so
+that its bound can be pushed down to the raw scan, and the category
+lookup's bounded row count, which decides whether it is broadcast.
 """
 
 from pyspark.sql import DataFrame, SparkSession

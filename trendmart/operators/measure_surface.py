@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 T, C, H = "trending", "categories", "channels"
 
-# Measure name -> (marts read, aggregate over the first mart).
+# Measure name -> (the mart it reads, its aggregate).
 _SIMPLE = {
     "total_trending_views": (T, lambda: F.sum("total_views").cast("bigint")),
     "total_likes": (T, lambda: F.sum("total_likes").cast("bigint")),

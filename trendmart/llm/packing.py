@@ -9,6 +9,7 @@ there, and the residual pieces are packed best fit, longest first.  The plan
 then gives the k-th piece of each length its sequence and place.
 """
 
+import math
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -26,7 +27,9 @@ from trendmart.llm.word_tokens import WordTokens
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-FIT_STEPS = 60
+FIT_STEPS = 25
+# Patterns whose pieces are looked up at once.
+PATTERNS_PER_STEP = 2048
 # Pieces that one task numbers within a length.
 ROWS_PER_PART = 50_000
 
@@ -80,15 +83,17 @@ def fitted_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = FIT_ST
     wanted = counts.astype(float)
     wanted[0] = 0
 
-    def used(x: np.ndarray) -> np.ndarray:
-        total = sum(np.bincount(patterns[:, i], x, size) for i in range(3))
-        total[0] = 0
-        return total
+    places = [np.ascontiguousarray(column) for column in patterns.T]
 
-    pull = wanted[patterns].sum(1)
+    def summed(by_length: np.ndarray) -> np.ndarray:
+        return sum(by_length[column] for column in places)
+
+    pull = summed(wanted)
     x = np.full(len(patterns), wanted.sum() / max(3 * len(patterns), 1))
     for _ in range(steps):
-        x *= pull / np.maximum(used(x)[patterns].sum(1), 1e-12)
+        used = sum(np.bincount(column, x, size) for column in places)
+        used[0] = 0
+        x *= pull / np.maximum(summed(used), 1e-12)
     return x
 
 
@@ -99,19 +104,23 @@ def packing_plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     repeats, rounded up as far as pieces are left.
     """
     full = len(counts) - 1
-    left = [int(n) for n in counts]
-    plan = [((full,), left[full])] if left[full] else []
+    left = counts.astype(np.int64)
+    plan = [((full,), int(left[full]))] if left[full] else []
     left[0] = left[full] = 0
-    patterns = exact_patterns(np.array(left))
-    repeats = fitted_repeats(patterns, np.array(left))
-    for at in np.argsort(-repeats, kind="stable"):
-        lengths = tuple(int(n) for n in patterns[at] if n)
-        times = min(int(np.ceil(repeats[at])), *(left[n] // lengths.count(n) for n in lengths))
-        if times > 0:
-            plan.append((lengths, times))
-            for n in lengths:
-                left[n] -= times
-    return plan + best_fit_plan(left, full)
+    patterns = exact_patterns(left)
+    repeats = fitted_repeats(patterns, left)
+    order = np.argsort(-repeats, kind="stable")
+    for step in range(0, len(order), PATTERNS_PER_STEP):
+        these = order[step : step + PATTERNS_PER_STEP]
+        there = ((left[patterns[these]] > 0) | (patterns[these] == 0)).all(1)
+        for at in these[there]:
+            lengths = tuple(int(n) for n in patterns[at] if n)
+            times = min(math.ceil(repeats[at]), *(int(left[n]) // lengths.count(n) for n in lengths))
+            if times > 0:
+                plan.append((lengths, times))
+                for n in lengths:
+                    left[n] -= times
+    return plan + best_fit_plan(left.tolist(), full)
 
 
 def best_fit_plan(left: list[int], full: int) -> list[tuple[tuple[int, ...], int]]:

@@ -23,7 +23,7 @@ MAX_PASSES = 2
 GOLDEN = (math.sqrt(5) - 1) / 2
 
 # Blocks in all: their size follows the corpus, so the schedule stays this long at any size.
-BLOCKS = 1 << 22
+BLOCKS = 1 << 20
 MIN_BLOCK_WORDS = 16
 
 # Documents or slots that one task puts in order.

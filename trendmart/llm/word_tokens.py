@@ -9,12 +9,33 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 MAX_CACHED_WORDS = 1_000_000
-# A full stop or comma after a letter is a token of its own: split there, so that the word is found in the cache.
-STOP = re.compile(rb"(?<=[a-z])(?=[.,])")
-PLAIN = re.compile(rb"[a-z]+")
+# Punctuation after an ASCII letter starts a token of its own: split there, so that the word alone is looked up.
+# An apostrophe may belong to the letters after it.
+PUNCTUATION = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z].)")
+# ASCII and Latin-1 letters in lower case, which normalisation leaves as they are.
+LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+
+
+class _Words(dict):
+    """Ids by word, as bytes; an unknown word is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.to_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if LETTERS.fullmatch(word):  # one pre-token, so the merges alone are needed
+            symbols = text if text.isascii() else self.to_symbols.pre_tokenize_str(text)[0][0]
+            ids = [token.id for token in self.tokenizer.model.tokenize(symbols)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self[word] = found = np.array(ids, "<u4").tobytes()
+        return found
 
 
 class WordTokens:
@@ -23,8 +44,7 @@ class WordTokens:
     _shared: "dict[str, WordTokens]" = {}
 
     def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
+        self.known = _Words(Tokenizer.from_file(tokenizer_file))
 
     @classmethod
     def shared(cls, tokenizer_file: str) -> "WordTokens":
@@ -36,23 +56,8 @@ class WordTokens:
     def encoded(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         for text in texts:
             raw = (text or "").encode()
-            # A special token in a text counts as such only as it is written, so its letters stay.
-            words = STOP.sub(b" ", raw if b"<|" in raw else raw.lower()).split()
+            # A special token in a text counts only as it is written, so such a text is neither lower-cased nor split.
+            words = (raw if b"<|" in raw else PUNCTUATION.sub(rb" \g<0>", raw.lower())).split()
             if len(self.known) > MAX_CACHED_WORDS:
                 self.known.clear()
-            try:
-                yield b"".join([self.known[word] for word in words])
-            except KeyError:
-                self._learn(set(words).difference(self.known))
-                yield b"".join([self.known[word] for word in words])
-
-    def _learn(self, words: set[bytes]) -> None:
-        rest = []
-        for word in words:
-            if PLAIN.fullmatch(word):  # one pre-token, which normalisation leaves as it is
-                ids = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
-                self.known[word] = np.array(ids, "<u4").tobytes()
-            else:
-                rest.append(word)
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            yield b"".join(map(self.known.__getitem__, words))

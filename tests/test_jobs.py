@@ -56,7 +56,7 @@ def test_landing_round_trip(spark, sf001, scratch_dir):
     layout = jobs.Layout(scratch_dir)
     result = jobs.run_hourly_ingest(spark, fetches, layout)
     assert not result["failed"]
-    landed = staging.scan_staging_files(spark, layout.staging, whole_file=False)
+    landed = staging.scan_staging_files(spark, layout.staging)
     paths = [r["path"] for r in landed.collect()]
     assert any(p.startswith("youtube/raw_statistics/region=mx/date=2024-03-22/hour=05/") for p in paths)
     assert "youtube/raw_statistics_reference_data/region=mx/date=2024-03-22/mx_category_id.json" in paths
@@ -77,7 +77,7 @@ def test_category_landing_replaces_the_day(spark, sf001, scratch_dir):
     layout = jobs.Layout(scratch_dir)
     jobs.run_hourly_ingest(spark, fetches, layout)
     jobs.run_hourly_ingest(spark, fetches, layout)
-    landed = staging.scan_staging_files(spark, layout.staging, whole_file=False)
+    landed = staging.scan_staging_files(spark, layout.staging)
     category_docs = landed.where(F.col("path").contains("raw_statistics_reference_data"))
     assert category_docs.count() == 2
     statistics_docs = landed.where(~F.col("path").contains("raw_statistics_reference_data"))
@@ -128,7 +128,7 @@ def test_raw_load_reads_landed_files(spark, sf001, scratch_dir):
     layout = jobs.Layout(scratch_dir)
     jobs.run_hourly_ingest(spark, fetches, layout)
     write(layout.staging, "youtube/raw_statistics/region=US/historical/USvideos.csv", FIRST)
-    result = jobs.run_raw_load_from_files(spark, layout.staging, layout, whole_file=False)
+    result = jobs.run_raw_load_from_files(spark, layout.staging, layout)
     items = sum(r["video_count"] for r in landing.ingest_trending_snapshots(fetches).collect())
     assert result["summary"]["statistics_rows"] == items + 2
     assert result["summary"]["category_rows"] > 0 and not result["failed"]

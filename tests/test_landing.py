@@ -6,8 +6,13 @@ The responses below are made up for the test, including the failed and malformed
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from trendmart import schemas
+from trendmart.plans import jobs
+from trendmart.session import use_utc
 from trendmart.sources import landing
+from trendmart.sources.staging import is_json_object, quarantine_bad_files, scan_staging_files
 
 UTC = dt.timezone.utc
 RUN = dt.datetime(2024, 3, 5, 7, 0, 2, 123456, tzinfo=UTC)
@@ -63,3 +68,37 @@ def test_run_summary_counts_regions_needing_both_requests(spark):
     assert not first["run_failed"]
     later = by_run[LATER.replace(tzinfo=None)]
     assert (later["regions_total"], later["regions_succeeded"], later["run_failed"]) == (1, 0, True)
+
+
+def test_only_one_whole_json_object_is_accepted(spark):
+    use_utc(spark)
+    bodies = {
+        '{"items": []}': True, ' {"a": 1, "a": 2}\n': True, '{"items": []} garbage': False, "{} {}": False, "{}, {}": False,
+        '{"items": [': False, '{"a": "': False, "[]": False, "": False, "1], [2": False, None: False,
+    }
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = rows.select("body", F.coalesce(is_json_object(F.col("body")), F.lit(False)).alias("ok")).collect()
+    assert {r.body: r.ok for r in got} == bodies
+    docs = rows.where("body is not null").select(
+        F.concat(F.lit("youtube/raw_statistics/region=us/"), F.xxhash64("body"), F.lit(".json")).alias("path"),
+        F.current_timestamp().alias("landed_ts"), "body")
+    assert quarantine_bad_files(docs).count() == sum(not ok for b, ok in bodies.items() if b is not None)
+
+
+def test_two_runs_in_an_hour_are_landed_whole(spark, scratch_dir):
+    runs = fetches(spark).where("response_id = 1")
+    both = runs.unionByName(runs.withColumn("run_ts", F.col("run_ts") + F.expr("interval 5 minutes")))
+    layout = jobs.Layout(scratch_dir)
+    jobs.run_hourly_ingest(spark, both.coalesce(1), layout)
+    landed = scan_staging_files(spark, layout.staging)
+    assert landed.count() == 2 and quarantine_bad_files(landed).count() == 0
+    jobs.run_raw_load_from_files(spark, layout.staging, layout)
+    assert spark.read.parquet(layout.raw_statistics).count() == 2
+
+
+def test_a_failed_run_does_not_mark_later_ones(spark, scratch_dir):
+    layout = jobs.Layout(scratch_dir)
+    rows = fetches(spark)
+    assert jobs.run_hourly_ingest(spark, rows.where("response_id = 6"), layout)["failed"]
+    good = jobs.run_hourly_ingest(spark, rows.where("response_id in (1, 2)"), layout)
+    assert not good["failed"] and good["summary"].count() == 2

@@ -32,7 +32,7 @@ def test_by_region_matches_the_per_region_query(marts):
 
 def test_top_category_ignores_a_category_filter(marts):
     unfiltered = evaluate(marts, "top_performing_category", by=["region"])
-    filtered = evaluate(marts, "top_performing_category", by=["region"], where="category_name = 'Music'")
+    filtered = evaluate(marts, "top_performing_category", by=["region"], where={"category_name": "category_name = 'Music'"})
     assert rounded(unfiltered) == rounded(filtered)
     assert rounded(unfiltered) == rounded(measures.top_category_by_region(marts["categories"])
                                           .select("region", F.col("top_category").alias("top_performing_category")))
@@ -40,7 +40,7 @@ def test_top_category_ignores_a_category_filter(marts):
 
 def test_previous_day_shifts_before_the_date_filter(marts):
     day = marts["trending"].agg(F.max("trending_date_parsed")).first()[0]
-    one_day = evaluate(marts, "views_previous_day", where=f"trending_date_parsed = DATE '{day}'").collect()
+    one_day = evaluate(marts, "views_previous_day", where={"trending_date_parsed": f"trending_date_parsed = DATE '{day}'"}).collect()
     full = {r[0]: r[2] for r in measures.views_previous_day(marts["trending"]).collect()}
     assert [(r[0], r[1]) for r in one_day] == [(day, full[day])]
 
@@ -48,7 +48,7 @@ def test_previous_day_shifts_before_the_date_filter(marts):
 def test_ranking_ranks_all_regions_before_the_region_filter(marts):
     full = {r["region"]: r["region_engagement_rank"] for r in measures.region_engagement_ranking(marts["trending"]).collect()}
     region = sorted(full)[0]
-    got = evaluate(marts, "region_engagement_ranking", where=f"region = '{region}'").collect()
+    got = evaluate(marts, "region_engagement_ranking", where={"region": f"region = '{region}'"}).collect()
     assert [(r[0], r[1]) for r in got] == [(region, full[region])]
 
 
@@ -56,10 +56,24 @@ def test_columns_missing_from_a_mart_are_refused(marts):
     with pytest.raises(ValueError):
         evaluate(marts, "channel_views_per_video", by=["trending_date_parsed"])
     with pytest.raises(ValueError):
-        evaluate(marts, "total_likes", where="category_name = 'Music'")
+        evaluate(marts, "total_likes", where={"category_name": "category_name = 'Music'"})
 
 
 def test_two_mart_measure_matches_the_whole_mart_query(marts):
     got = evaluate(marts, "channel_views_per_video").first()[0]
     want = measures.channel_views_per_video(marts["trending"], marts["channels"]).first()[0]
     assert round(got, 6) == round(want, 6)
+
+
+def test_top_category_keeps_the_other_filters(marts):
+    region = marts["categories"].agg(F.min("region")).first()[0]
+    where = {"region": F.col("region") == region, "category_name": F.col("category_name") == "none of them"}
+    want = measures.top_category_by_region(marts["categories"]).where(F.col("region") == region).select("top_category")
+    assert rounded(evaluate(marts, "top_performing_category", where=where)) == rounded(want)
+
+
+def test_ranking_under_a_date_filter(marts):
+    day = marts["trending"].agg(F.max("trending_date_parsed")).first()[0]
+    one_day = marts["trending"].where(F.col("trending_date_parsed") == day)
+    got = evaluate(marts, "region_engagement_ranking", where={"trending_date_parsed": F.col("trending_date_parsed") == day})
+    assert rounded(got) == rounded(measures.region_engagement_ranking(one_day).select("region", "region_engagement_rank"))

@@ -3,7 +3,8 @@
 import os
 
 from trendmart.operators.normalize import normalize_seed_statistics
-from trendmart.sources.seed_csv import scan_seed_csv
+from trendmart.plans import jobs
+from trendmart.sources.seed_csv import parse_seed_files, scan_seed_csv
 
 FIRST = ('video_id,trending_date,title,channel_title,category_id,publish_time,tags,views,likes,dislikes,'
          'comment_count,thumbnail_link,comments_disabled,ratings_disabled,video_error_or_removed,description\n'
@@ -41,3 +42,38 @@ def test_cells_bind_by_name(spark, scratch_dir):
     assert raw["a1"]["views"] == 12 and raw["a2"]["views"] is None and raw["a2"]["likes"] == 1000
     assert raw["a2"]["category_id"] is None and raw["b1"]["region"] == "GB"
     assert raw["b1"]["_source_file"] == "youtube/raw_statistics/region=GB/historical/GB videos.csv"
+
+
+def parsed(spark, *contents):
+    files = spark.createDataFrame([(f"f{i}", bytearray(c)) for i, c in enumerate(contents)], "path string, content binary")
+    return parse_seed_files(files).orderBy("source_file", "row_no").collect()
+
+
+def test_headers_bytes_and_line_ends(spark):
+    wide = ",".join(f"x{i}" for i in range(90)).encode()
+    rows = parsed(
+        spark,
+        b"\xef\xbb\xbf,video_id,title,title,views\r\n0,a,caf\xe9,second,7\r\n\r\n1,b\r\n",  # blank first header, a stray byte, a short line
+        wide + b",views,video_id\n" + b"," * 90 + b"5,v\n",
+        b'video_id,title\na,"one\rtwo\r\nthree ""four"""\nb,five\rsix',
+    )
+    assert [(r.source_file, r.row_no, r.video_id, r.title, r.views) for r in rows] == [
+        ("f0", 1, "a", "caf\ufffd", "7"), ("f0", 2, "b", None, None), ("f1", 1, "v", None, "5"),
+        ("f2", 1, "a", 'one\rtwo\r\nthree "four"', None), ("f2", 2, "b", "five\rsix", None),
+    ]
+
+
+def test_bad_files_are_reported_and_give_no_rows(spark):
+    rows = parsed(spark, b"", b"video_id,title\na,b\nc,\"open\n", b"video_id\na\nb,c\n", b'video_id\n"x', b"video_id\n")
+    assert [(r.source_file, r.problem is not None, r.row_no) for r in rows] == [(f"f{i}", True, None) for i in range(4)]
+
+
+def test_load_appends_good_files_and_reports_bad_ones(spark, scratch_dir):
+    folder = "youtube/raw_statistics/region=US/"
+    files = spark.createDataFrame(
+        [(folder + "a%20b.csv", bytearray(b"video_id,views\nx,12.0\n")), (folder + "bad.csv", bytearray(b"")),
+         (folder + "a.csv.bak", bytearray(b"video_id\ny\n"))], "path string, content binary")
+    layout = jobs.Layout(scratch_dir)
+    assert jobs.load_seed_csv_files(spark, files, layout) == {"statistics_written": True, "failed_files": 1}
+    assert [(r.video_id, r.views, r.region) for r in spark.read.parquet(layout.raw_statistics).collect()] == [("x", 12, "US")]
+    assert [r.path for r in spark.read.parquet(layout.bad_files).collect()] == [folder + "bad.csv"]

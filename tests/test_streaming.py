@@ -5,6 +5,7 @@ import os
 from tests.oracle import bag
 from trendmart import schemas
 from trendmart.operators import curate
+from trendmart.sources import tables
 from trendmart.sources.tables import read_table, read_table_or_empty
 from trendmart.streaming import jobs as streams
 
@@ -63,3 +64,31 @@ def test_raw_stream_feeds_the_curated_fold(spark, scratch_dir):
     rows = read_table_or_empty(spark, curated_path, schemas.CURATED_STATISTICS).collect()
     assert sorted((r["video_id"], str(r["trending_date_parsed"]), r["views"]) for r in rows) == [
         ("v1", "2024-01-01", 10), ("v1", "2024-01-02", 30)]
+
+
+def test_other_files_are_never_read_as_documents(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "staging")
+    land(root, "a.json", "v1", 10, 1)
+    land(root, "seed.csv", "v2", 10, 1)
+    docs = streams.read_staging_stream(spark, root)
+    seen = docs.writeStream.format("memory").queryName("seen_documents").trigger(availableNow=True).start()
+    seen.awaitTermination()
+    assert [r.path.rsplit("/", 1)[-1] for r in spark.table("seen_documents").collect()] == ["a.json"]
+
+
+def test_an_interrupted_overwrite_is_finished(spark, scratch_dir, monkeypatch):
+    path, schema = os.path.join(scratch_dir, "days"), schemas._schema(("id", schemas.L), ("day", schemas.S))
+    tables.overwrite_partitions(spark.createDataFrame([(1, "mon"), (2, "tue")], schema), path, schema, ["day"])
+
+    def stop(*_):
+        raise RuntimeError("the write was cut short")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "overwrite_partitions", stop)
+        try:
+            tables.replace_partitions(spark.createDataFrame([(3, "tue")], schema), path, schema, ["day"])
+        except RuntimeError:
+            pass
+    assert tables.finish_replacements(spark, path, schema, ["day"]) == 1
+    assert tables.finish_replacements(spark, path, schema, ["day"]) == 0
+    assert sorted(tuple(r) for r in read_table_or_empty(spark, path, schema).collect()) == [(1, "mon"), (3, "tue")]

@@ -24,6 +24,7 @@ from trendmart.functions import (
     utc_format,
     zero_fill,
 )
+from trendmart.session import new_run_dir
 from trendmart.sources.tables import conform
 
 
@@ -164,8 +165,12 @@ def build_curated_statistics(curated: DataFrame, raw: DataFrame) -> DataFrame:
     The watermark is the curated high-water mark; only raw rows after it
     form the batch, which is then upserted by key.
     """
-    watermark = watermark_value(curated)
-    return upsert_by_key(conform(curated, schemas.CURATED_STATISTICS), curated_statistics_batch(raw, watermark))
+    batch = curated_statistics_batch(raw, watermark_value(curated))
+    # The upsert uses the batch three times, so it is computed once and written.
+    folder = new_run_dir(raw.sparkSession, "curated-batch")
+    batch.write.parquet(folder)
+    batch = raw.sparkSession.read.schema(batch.schema).parquet(folder)
+    return upsert_by_key(conform(curated, schemas.CURATED_STATISTICS), batch)
 
 
 def build_curated_reference_data(raw_categories: DataFrame, normalize_regions: bool = False) -> DataFrame:

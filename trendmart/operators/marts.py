@@ -2,8 +2,7 @@
 
 All three are rebuilt from curated statistics.  The category lookup is the
 curated reference table, one row per category id and region; its size is
-bounded by ids times regions, and it is broadcast only after that bound is
-checked (AQE's runtime statistics decide otherwise).
+small, and AQE broadcasts it by its measured size.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendmart import schemas
 from trendmart.operators.ranking import rank_within_groups
-from trendmart.sources.tables import broadcast_if_bounded, conform
+from trendmart.sources.tables import conform
 
 UNKNOWN_CATEGORY = "Unknown"
 
@@ -34,13 +33,12 @@ def trending_analytics(curated: DataFrame) -> DataFrame:
     return conform(mart, schemas.TRENDING_ANALYTICS)
 
 
-def category_lookup(curated_reference: DataFrame, check_size: bool = True) -> DataFrame:
+def category_lookup(curated_reference: DataFrame) -> DataFrame:
     """``(id, region, category_name)`` of the curated reference table, ready to join."""
-    lookup = curated_reference.select(
+    return curated_reference.select(
         F.col("id").alias("_lookup_id"), F.col("region").alias("_lookup_region"),
         F.col("category_name").alias("_lookup_name"),
     )
-    return broadcast_if_bounded(lookup) if check_size else lookup
 
 
 def with_category_name(stats: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ columns that every mart the measure reads has; anything else is refused
 rather than silently ignored.  Measures that change the filter context
 follow their definitions: the top category ignores a category filter, the
 previous-day measures shift the day before filtering, and the engagement
-ranking ranks all regions before the region filter applies.
+ranking ranks all regions, under the other filters, before the region filter
+applies.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,55 +37,43 @@ MEASURES = tuple(_SIMPLE) + ("top_performing_category", "channel_views_per_video
                              "views_day_over_day_growth", "region_engagement_ranking")
 
 
-def _columns_of(where: str) -> set[str]:
-    """Identifiers of a SQL condition, string literals left out."""
-    return set(re.findall(r"[A-Za-z_][A-Za-z0-9_]*", re.sub(r"'[^']*'", "", where)))
+# A report's filters: a condition per column, as SQL text or a Column.
+Filters = Mapping[str, "str | Column"]
 
 
-def _check(marts: dict[str, DataFrame], read: Sequence[str], by: Sequence[str], where) -> None:
+def _check(marts: dict[str, DataFrame], read: Sequence[str], by: Sequence[str], where: Filters) -> None:
     for key in read:
-        columns = set(marts[key].columns)
-        missing = [c for c in by if c not in columns]
+        missing = [c for c in [*by, *where] if c not in marts[key].columns]
         if missing:
-            raise ValueError(f"{key} mart has no column {missing[0]!r} to group by")
-        if where is not None and isinstance(where, str):
-            unknown = [t for t in _columns_of(where) if t not in columns and t.upper() not in _SQL_WORDS]
-            if unknown:
-                raise ValueError(f"{key} mart has no column {unknown[0]!r} used in the filter")
+            raise ValueError(f"{key} mart has no column {missing[0]!r} to group or filter by")
 
 
-_SQL_WORDS = {"AND", "OR", "NOT", "IN", "IS", "NULL", "LIKE", "BETWEEN", "DATE", "TRUE", "FALSE", "CAST", "AS"}
-
-
-def _filtered(df: DataFrame, where) -> DataFrame:
-    if where is None:
-        return df
-    return df.where(F.expr(where) if isinstance(where, str) else where)
+def _filtered(df: DataFrame, where: Filters) -> DataFrame:
+    for condition in where.values():
+        df = df.where(condition)
+    return df
 
 
 def _grouped(df: DataFrame, by: Sequence[str], *aggs: Column) -> DataFrame:
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
-def evaluate(marts: dict[str, DataFrame], name: str, by: Sequence[str] = (), where: str | Column | None = None,
-             ) -> DataFrame:
+def evaluate(marts: dict[str, DataFrame], name: str, by: Sequence[str] = (), where: Filters | None = None) -> DataFrame:
     """One measure over the marts ``{"trending", "categories", "channels"}``, per ``by`` cell, under ``where``.
 
-    ``where`` is a SQL condition (or a ``Column``) over columns shared by
-    every mart the measure reads.
+    ``where`` maps a column to the condition on it, such as
+    ``{"region": "region in ('us', 'gb')"}``.  Every mart that the measure
+    reads must have the column.
     """
-    by = list(by)
+    by, where = list(by), dict(where or {})
     if name in _SIMPLE:
         key, aggregate = _SIMPLE[name]
         _check(marts, [key], by, where)
         return _grouped(_filtered(marts[key], where), by, aggregate().alias(name))
     if name == "top_performing_category":
         _check(marts, [C], by, where)
-        categories = marts[C]
-        if isinstance(where, str):
-            kept = [p for p in where.split(" AND ") if "category_name" not in p]
-            where = " AND ".join(kept) or None
-        summed = _grouped(_filtered(categories, where), by + ["category_name"], F.sum("total_views").alias("_v"))
+        where.pop("category_name", None)
+        summed = _grouped(_filtered(marts[C], where), by + ["category_name"], F.sum("total_views").alias("_v"))
         best = F.min_by(F.col("category_name"), F.struct((-F.col("_v")).alias("v"), F.col("category_name").alias("n")))
         return _grouped(summed, by, best.alias(name))
     if name == "channel_views_per_video":
@@ -114,9 +102,10 @@ def evaluate(marts: dict[str, DataFrame], name: str, by: Sequence[str] = (), whe
             value = F.when(F.col("_p") != 0, (F.col("total_views") - F.col("_p")).cast("double") / F.col("_p"))
         return shifted.select(*keys, "trending_date_parsed", value.alias(name))
     if name == "region_engagement_ranking":
-        _check(marts, [T], [], None)
-        per_region = marts[T].groupBy("region").agg(F.avg("avg_engagement_rate").alias("_e"))
+        _check(marts, [T], [], where)
+        of_region = {c: where.pop(c) for c in list(where) if c == "region"}
+        per_region = _filtered(marts[T], where).groupBy("region").agg(F.avg("avg_engagement_rate").alias("_e"))
         ranked = per_region.select("region", F.dense_rank().over(Window.orderBy(F.desc_nulls_last("_e")))
                                    .cast("bigint").alias(name))
-        return _filtered(ranked, where)
+        return _filtered(ranked, of_region)
     raise ValueError(f"unknown measure {name!r}; known: {', '.join(MEASURES)}")

@@ -135,30 +135,26 @@ def build_raw_reference_data(docs: DataFrame, run_ts: str = DEFAULT_RUN_TS,
 def raw_load_summary(docs: DataFrame, seed_rows: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """One row for a raw load: rows per dataset, files loaded and failed, and the verdict.
 
-    The load fails only when no file of either kind was readable.  The four
-    counts meet through a union of one-row aggregates, not a join.
+    The load fails only when no file of either kind was readable.  Each
+    document is parsed once: it gives as many rows as it lists items.
     """
     from trendmart.sources.staging import routed_json_documents
 
-    def count_as(df: DataFrame, name: str) -> DataFrame:
-        names = ("statistics_rows", "category_rows", "failed_files", "loaded_files")
-        value = F.count(F.lit(1)).cast("bigint")
-        return df.agg(*[(value if n == name else F.lit(0).cast("bigint")).alias(n) for n in names])
-
-    routed = routed_json_documents(docs)
-    seed_files = seed_rows.select("source_file").distinct()
-    parts = [
-        count_as(build_raw_statistics(docs, seed_rows, run_ts), "statistics_rows"),
-        count_as(build_raw_reference_data(docs, run_ts), "category_rows"),
-        count_as(routed.where(F.col("problem").isNotNull()), "failed_files"),
-        count_as(routed.where(F.col("problem").isNull()), "loaded_files"),
-        count_as(seed_files, "loaded_files"),
-    ]
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part)
-    totals = combined.agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                            ("statistics_rows", "category_rows", "failed_files", "loaded_files")])
+    good = F.col("problem").isNull()
+    items = F.coalesce(F.size(variant_field(F.col("doc"), "$.items", "array<variant>")), F.lit(0))
+    documents = routed_json_documents(docs).agg(
+        F.sum(F.when(good & (F.col("route") == "statistics_json"), items)).alias("statistics_rows"),
+        F.sum(F.when(good & (F.col("route") == "categories_json"), items)).alias("category_rows"),
+        F.count_if(~good).alias("failed_files"),
+        F.count_if(good).alias("loaded_files"),
+    )
+    seeds = seed_rows.agg(
+        F.count("*").alias("statistics_rows"), F.lit(0).alias("category_rows"),
+        F.lit(0).alias("failed_files"), F.count_distinct("source_file").alias("loaded_files"),
+    )
+    totals = documents.unionByName(seeds).agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in documents.columns
+    ])
     return totals.withColumn("load_failed", F.col("loaded_files") == 0)
 
 

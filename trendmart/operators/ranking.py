@@ -3,11 +3,10 @@
 ``row_number()`` over ``partitionBy(group)`` sorts every row of a group in a
 single task, so one large group becomes one straggler.  Here the rows are
 sorted globally instead: a range-partitioned sort spreads even a single
-group over many partitions.  Each row's position inside its partition
-comes from ``monotonically_increasing_id`` (consecutive within a
-partition).  The rows of a group in earlier partitions are counted in a
-small aggregate with one row per partition and group.  The rank is that
-count plus the position in the partition.
+group over many partitions.  The sorted rows are written once, each with its
+partition and its position there.  The rows of a group in earlier partitions
+are counted in a small aggregate with one row per partition and group.  The
+rank is that count plus the position in the partition.
 """
 
 from collections.abc import Sequence
@@ -15,16 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmart.session import new_run_dir
+
 
 def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: 1..n within each ``group`` under ``order``, which must be a total order.
 
     Ties must be broken by ``order`` itself, so the ranks are the same on
-    every run.
+    every run.  Rows and counts both come from the written copy: planned
+    twice, the sort could cut its partitions at different rows.
     """
-    ordered = df.orderBy(F.col(group).asc_nulls_first(), *order)
-    positioned = ordered.select("*", F.spark_partition_id().alias("_part"),
-                                F.monotonically_increasing_id().alias("_pos"))
+    folder = new_run_dir(df.sparkSession, "ranks")
+    ordered = df.orderBy(F.col(group).asc_nulls_first(), *order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
+    ordered.write.parquet(folder)
+    positioned = df.sparkSession.read.schema(ordered.schema).parquet(folder)
     per_part = positioned.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(

@@ -14,20 +14,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart import schemas
+from trendmart.functions import decode_path
 from trendmart.operators import curate, marts, normalize, quality
 from trendmart.operators.normalize import DEFAULT_RUN_TS
 from trendmart.session import new_run_dir, use_utc
 from trendmart.sources import landing, staging
-from trendmart.sources.seed_csv import scan_seed_csv
+from trendmart.sources.seed_csv import parse_seed_files, scan_seed_csv, staged_csv_files
 from trendmart.sources.tables import (
     append_table,
     conform,
+    finish_replacements,
     overwrite_partitions,
     overwrite_table,
     path_exists,
     read_table,
     read_table_or_empty,
     remove_own_folder,
+    replace_partitions,
 )
 
 CURATED_PARTITION = "trending_date_parsed"
@@ -107,17 +110,19 @@ def layer_locations(layout: Layout) -> dict[tuple[str, str], str]:
 def run_hourly_ingest(spark: SparkSession, fetches: DataFrame, layout: Layout) -> dict:
     """Stamp and land every successful response, record the run summary, and report the verdict.
 
-    The job fails only when no region of a run succeeded.
+    The job fails only when no region of one of its own runs succeeded;
+    ``summary`` also holds the runs recorded earlier.
     """
     use_utc(spark)
     trending = landing.ingest_trending_snapshots(fetches)
     categories = landing.ingest_category_snapshots(fetches)
     landing.land_trending_snapshots(trending, layout.staging)
     landing.land_category_snapshots(categories, layout.staging)
-    summary_schema = landing.ingest_run_summary(fetches.limit(0)).schema
-    append_table(landing.ingest_run_summary(fetches), layout.ingest_runs, summary_schema)
-    summary = read_table_or_empty(spark, layout.ingest_runs, summary_schema)
-    failed = summary.where("run_failed").limit(1).count() > 0
+    own, folder = _materialize(spark, landing.ingest_run_summary(fetches), "ingest-runs")
+    append_table(own, layout.ingest_runs, own.schema)
+    failed = not own.where("run_failed").isEmpty()
+    summary = read_table_or_empty(spark, layout.ingest_runs, own.schema)
+    remove_own_folder(spark, folder)
     return {"summary": summary, "failed": failed}
 
 
@@ -196,6 +201,25 @@ def run_raw_load_from_files(spark: SparkSession, staging_root: str, layout: Layo
     return run_raw_load(spark, docs, seeds, layout, run_ts)
 
 
+def load_seed_csv_files(spark: SparkSession, files: DataFrame, layout: Layout, run_ts: str = DEFAULT_RUN_TS) -> dict:
+    """Append the rows of historical CSV files, given as ``path`` and ``content``, to the raw statistics log.
+
+    Bad files are reported and give no rows; files of other kinds are passed over.
+    """
+    use_utc(spark)
+    parsed, folder = _materialize(spark, parse_seed_files(staged_csv_files(files)), "seed-files")
+    try:
+        good = parsed.where("problem is null").drop("problem")
+        written = append_table(normalize.normalize_seed_statistics(good, run_ts), layout.raw_statistics, schemas.RAW_STATISTICS)
+        bad = parsed.where("problem is not null").select(
+            decode_path(F.col("source_file")).alias("path"), F.lit("statistics").alias("dataset"),
+            F.col("problem").alias("error"), F.lit(run_ts).alias("run_ts"))
+        bad.write.mode("append").parquet(layout.bad_files)
+        return {"statistics_written": written, "failed_files": bad.count()}
+    finally:
+        remove_own_folder(spark, folder)
+
+
 # Curated build.
 
 def _materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, str]:
@@ -216,6 +240,7 @@ def upsert_curated_statistics(spark: SparkSession, layout: Layout, raw: DataFram
     table is created on the first run, and nothing is written when raw or
     the batch is empty, so a rerun with no new raw rows changes nothing.
     """
+    finish_replacements(spark, layout.curated_statistics, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
     exists = path_exists(spark, layout.curated_statistics)
     if exists:
         target = read_table_or_empty(spark, layout.curated_statistics, schemas.CURATED_STATISTICS)
@@ -260,8 +285,8 @@ def _upsert_batch(spark, layout, target, batch, exists, initial_curated, waterma
     if exists:
         days = [r[0] for r in batch.select(CURATED_PARTITION).distinct().collect()]
         touched = target.where(F.col(CURATED_PARTITION).isin(days))
-        overwrite_partitions(curate.upsert_by_key(touched, batch, day=None), layout.curated_statistics,
-                             schemas.CURATED_STATISTICS, [CURATED_PARTITION])
+        replace_partitions(curate.upsert_by_key(touched, batch, day=None), layout.curated_statistics,
+                           schemas.CURATED_STATISTICS, [CURATED_PARTITION])
     else:
         merged = curate.upsert_by_key(target, batch)
         overwrite_partitions(merged, layout.curated_statistics, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
@@ -345,7 +370,7 @@ def run_quality_report(spark: SparkSession, layout: Layout, raw: DataFrame | Non
         try:
             rows += [{"check_name": r["check_name"], "passed": r["status"] == "pass"} for r in group.collect()]
         except Exception as error:
-            rows += [{"check_name": n, "passed": False, "error": str(error)[:200]} for n in group_names]
+            rows += [{"check_name": n, "passed": False, "error": str(error)} for n in group_names]
     return {"checks": rows, **quality.summarize_report(rows)}
 
 
@@ -451,6 +476,13 @@ def run_raw_load_query(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def load_seed_csv_files_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the historical CSV files into a fresh raw statistics log and return its rows."""
+    layout = _layout(spark, "seed-files")
+    load_seed_csv_files(spark, read_table(spark, folder, "seed_files"), layout)
+    return read_table_or_empty(spark, layout.raw_statistics, schemas.RAW_STATISTICS)
+
+
 def _mart_counts(spark: SparkSession, layout: Layout, with_curated: bool) -> DataFrame:
     tables = {}
     if with_curated:

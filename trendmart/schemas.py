@@ -5,6 +5,7 @@ writer selects the columns in the order given here.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     DateType,
     DoubleType,
     LongType,
@@ -81,6 +82,7 @@ TABLES = {
     "api_fetches": API_FETCHES,
     "staged_docs": STAGED_DOCS,
     "seed_rows": SEED_ROWS,
+    "seed_files": _schema(("path", S), ("content", BinaryType())),
     "raw_stats_log": RAW_STATISTICS,
     "raw_category_log": RAW_REFERENCE_DATA,
     "curated_stats": CURATED_STATISTICS,

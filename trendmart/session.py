@@ -6,8 +6,12 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Evaluate timestamps in UTC, as the pipeline's dates and keys are UTC."""
+    """Evaluate timestamps in UTC, as the pipeline's dates and keys are UTC.
+
+    JSON objects with a repeated key are valid, so parsing accepts them too.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -113,30 +113,27 @@ def ingest_run_summary(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _publish_as_json(spark, folder: str, name: str | None = None) -> None:
-    """Give the part files Spark just wrote into ``folder`` a ``.json`` name.
+def _publish_as_json(spark, pattern: str, name=None) -> None:
+    """Give the part files that match ``pattern`` a ``.json`` name, found by one listing.
 
     The text writer names its files ``part-*.txt``; the raw load reads
-    ``.json`` files only.  Files of earlier runs already carry their
-    ``.json`` name, so only this run's output is renamed.
+    ``.json`` files only.  ``name`` makes a file's new name from its folder.
     """
     jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder + "/part-*.txt")) or []
-    for index, status in enumerate(parts):
+    parts = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = parts.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.globStatus(parts) or []:
         source = status.getPath()
-        target = name if (name and index == 0) else source.getName()[: -len(".txt")] + ".json"
-        fs.rename(source, jvm.org.apache.hadoop.fs.Path(base, target))
+        target = name(source.getParent()) if name else source.getName()[: -len(".txt")] + ".json"
+        fs.rename(source, jvm.org.apache.hadoop.fs.Path(source.getParent(), target))
 
 
 def land_trending_snapshots(snapshots: DataFrame, staging_root: str) -> None:
-    """Append statistics documents under ``youtube/raw_statistics/region=/date=/hour=`` as ``.json`` files."""
+    """Append statistics documents under ``youtube/raw_statistics/region=/date=/hour=``, each as a ``.json`` file."""
     root = f"{staging_root.rstrip('/')}/youtube/raw_statistics"
-    (snapshots.select("document", "region", "date", "hour")
-     .write.mode("append").partitionBy("region", "date", "hour").text(root))
-    for r in snapshots.select("region", "date", "hour").distinct().collect():
-        _publish_as_json(snapshots.sparkSession, f"{root}/region={r['region']}/date={r['date']}/hour={r['hour']}")
+    (snapshots.select("document", "region", "date", "hour").write.mode("append").option("maxRecordsPerFile", 1)
+     .partitionBy("region", "date", "hour").text(root))
+    _publish_as_json(snapshots.sparkSession, f"{root}/region=*/date=*/hour=*/part-*.txt")
 
 
 def land_category_snapshots(snapshots: DataFrame, staging_root: str) -> None:
@@ -148,9 +145,8 @@ def land_category_snapshots(snapshots: DataFrame, staging_root: str) -> None:
     (snapshots.select("document", "region", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("region", "date").text(root))
-    for r in snapshots.select("region", "date").distinct().collect():
-        _publish_as_json(snapshots.sparkSession, f"{root}/region={r['region']}/date={r['date']}",
-                         name=f"{r['region']}_category_id.json")
+    region = lambda day: day.getParent().getName().removeprefix("region=")
+    _publish_as_json(snapshots.sparkSession, f"{root}/region=*/date=*/part-*.txt", lambda day: f"{region(day)}_category_id.json")
 
 
 # Reference SQL (DuckDB) of the run summary.

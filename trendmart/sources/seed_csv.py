@@ -1,61 +1,106 @@
 """Reading the historical CSV seed files into seed cells, bound by column name.
 
-Files may order their columns differently, lack some or carry extras, so
-binding by position (what a multi-file CSV read does) would mix columns
-up.  Each file is read without a header into generic string columns; its
-first record is its header, and every later record is bound to the header
-names.  With multi-line parsing a file is read whole, in order, by one
-task, so ``monotonically_increasing_id`` orders the records of a file and
-the header is the file's first record.  Blank cells are ``''``; a column a
-file lacks is null.
+Files may order their columns differently, lack some, carry any number of
+extras or hold stray bytes, so each file is parsed by its own header.  A
+quoted cell may span lines, so a file is read in order by one task; files are
+read in parallel.  The rows leave the task in batches of bounded size.
 """
 
+import csv
+import io
+import itertools
+import re
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from trendmart import schemas
+from trendmart.functions import decode_path, route_of_path
 from trendmart.sources.staging import relative_to
-from trendmart.sources.tables import broadcast_if_bounded
 
-# Widest CSV file the reader accepts; the seed files have 16 columns.
-MAX_COLUMNS = 64
-# A marker no seed cell holds, so that no text is read as null.
-_NO_NULL = "\u0000<no-null>\u0000"
+ROWS_PER_BATCH = 10_000
+# Private-use characters that stand for a carriage return within a line, and for the end of a file.
+_RETURN = "\ue000\ue001\ue000"
+_END = "\ue001 end of file \ue001"
+
+
+def _records(content: bytes) -> Iterator[list[str]]:
+    """The records of one file without empty lines; an unclosed quote at its end raises ``ValueError``."""
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace", newline="\n")
+
+    def lines() -> Iterator[str]:
+        for line in text:
+            yield re.sub(r"\r(?!\n)", _RETURN, line)
+        yield _END  # a record of its own, unless a quoted cell is still open
+
+    csv.field_size_limit(sys.maxsize)
+    for record in csv.reader(lines()):
+        if record and record != [_END]:
+            if _END in record[-1]:
+                raise ValueError("the file ends inside a quoted cell")
+            yield [cell.replace(_RETURN, "\r") for cell in record]
+
+
+def file_problem(content: bytes | None) -> str | None:
+    """Why a CSV file can't be loaded, or None."""
+    width = None
+    try:
+        for record in _records(content or b""):
+            width = width or len(record)
+            if len(record) > width:
+                return "a line has more cells than the header"
+    except (ValueError, csv.Error) as error:
+        return str(error)
+    return None if width else "empty file"
+
+
+def _named_rows(path: str, content: bytes) -> Iterator[tuple]:
+    """One row per data line: path, line number, and the cells of the known names."""
+    records = _records(content)
+    header = next(records)
+    places = [header.index(name) if name in header else sys.maxsize for name in schemas.SEED_CELLS]
+    for row_no, record in enumerate(records, 1):
+        yield (path, row_no, *[record[at] if at < len(record) else None for at in places])
+
+
+def parse_seed_files(files: DataFrame) -> DataFrame:
+    """Seed cells of CSV files given as ``path`` and ``content``, with ``problem`` for the files that can't be loaded.
+
+    A bad file gives one row without cells, and no others.  The first of equal
+    column names counts; blank and unknown names are ignored.  Cells that a
+    file or a short line lacks are null, blank cells are ``''``.
+    """
+    names = ["source_file", "row_no", *schemas.SEED_CELLS, "problem"]
+    no_cells = [None] * (len(names) - 2)
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                problem = file_problem(content)
+                rows = iter([(path, *no_cells, problem)]) if problem else ((*row, None) for row in _named_rows(path, content))
+                while part := list(itertools.islice(rows, ROWS_PER_BATCH)):
+                    yield pd.DataFrame(part, columns=names, dtype=object)
+
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SEED_ROWS.fields), "problem string"])
+    return files.select("path", "content").mapInPandas(parse, schema)
+
+
+def staged_csv_files(files: DataFrame) -> DataFrame:
+    """Those of the listed files that are historical statistics in CSV."""
+    return files.where(route_of_path(decode_path(F.col("path"))) == "statistics_csv")
 
 
 def scan_seed_csv(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Seed cells of every ``.csv`` file under ``path``: ``source_file``, ``row_no`` and the named cells.
 
     ``source_file`` is the file's path relative to ``root`` (default: the
-    parent of ``path``), percent-encoded as listed.
+    parent of ``path``), percent-encoded as listed.  Bad files give no rows.
     """
-    generic = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_COLUMNS)])
-    records = (
-        spark.read.schema(generic)
-        .options(header=False, multiLine=True, escape='"', nullValue=_NO_NULL, emptyValue="",
-                 recursiveFileLookup=True, pathGlobFilter="*.csv", mode="PERMISSIVE")
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"))
-    )
-    values = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
-    headers = records.groupBy("_file").agg(F.min_by(values, F.col("_pos")).alias("_header"),
-                                           F.min("_pos").alias("_first"))
-    data = records.join(broadcast_if_bounded(headers), "_file").where(F.col("_pos") > F.col("_first"))
-    cells = F.map_from_arrays(
-        F.filter(F.col("_header"), lambda h: h.isNotNull()),
-        F.slice(values, 1, F.size(F.filter(F.col("_header"), lambda h: h.isNotNull()))),
-    )
-    relative = relative_to(F.col("_file"), root or path.rstrip("/").rsplit("/", 1)[0])
-    rows = data.select(
-        relative.alias("source_file"),
-        (F.col("_pos") - F.col("_first")).cast("bigint").alias("row_no"),
-        cells.alias("_cells"), "_header",
-    )
-
-    def cell(name: str):
-        # The CSV reader returns an empty cell as null; a column the header names is never missing.
-        named = F.array_contains(F.col("_header"), name)
-        return F.when(named, F.coalesce(F.col("_cells")[name], F.lit(""))).alias(name)
-
-    return rows.select("source_file", "row_no", *[cell(c) for c in schemas.SEED_CELLS])
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").load(path))
+    relative = relative_to(F.col("_metadata.file_path"), root or path.rstrip("/").rsplit("/", 1)[0])
+    parsed = parse_seed_files(files.select(relative.alias("path"), "content"))
+    return parsed.where("problem is null").drop("problem")

@@ -5,6 +5,7 @@ curated statistics are partitioned by trending day so that an upsert
 rewrites only the days it touches, and marts are overwritten whole.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +15,6 @@ from pyspark.sql.types import StructType
 from trendmart import schemas
 
 
-# Broadcast a join side only up to this many rows; beyond it the join is left to AQE.
-BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when the frame has at most ``max_rows`` rows, else leave the join to AQE.
-
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large frame.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def table_path(folder: str, name: str) -> str:
     """Location of a named table file or folder inside a folder of tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -89,6 +75,43 @@ def overwrite_table(df: DataFrame, path: str, schema: StructType) -> None:
     conform(df, schema).write.mode("overwrite").parquet(path)
 
 
+def _staging_of(path: str) -> str:
+    """Where the replacements of a table's partitions wait, beside the table."""
+    return f"{path.rstrip('/')}_replacements"
+
+
+def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
+    """:func:`overwrite_partitions` that a crash can't leave half done.
+
+    An overwrite deletes a partition before the new one is in place.  So the
+    rows are first written beside the table, and that copy goes only when the
+    overwrite has succeeded.  :func:`finish_replacements` completes what a
+    crash interrupted; call it before the table is read again.
+    """
+    spark = df.sparkSession
+    folder = f"{_staging_of(path)}/{uuid.uuid4().hex}"
+    conform(df, schema).write.parquet(f"{folder}/rows")
+    overwrite_partitions(spark.read.schema(schema).parquet(f"{folder}/rows"), path, schema, partition_by)
+    remove_own_folder(spark, folder)
+
+
+def finish_replacements(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> int:
+    """Apply the complete copies that an earlier run left, and mark them as done; returns how many."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(_staging_of(path))
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    complete = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "*/rows/_SUCCESS")) or []
+    applied = 0
+    for status in complete:
+        rows = status.getPath().getParent()
+        done = jvm.org.apache.hadoop.fs.Path(rows.getParent(), "applied")
+        if not fs.exists(done):
+            overwrite_partitions(spark.read.schema(schema).parquet(rows.toString()), path, schema, partition_by)
+            fs.create(done).close()
+            applied += 1
+    return applied
+
+
 def overwrite_partitions(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are."""
     writer = conform(df, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

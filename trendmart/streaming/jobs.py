@@ -17,24 +17,25 @@ from pyspark.sql import functions as F
 from trendmart import schemas
 from trendmart.operators import curate
 from trendmart.operators.normalize import normalize_api_statistics
-from trendmart.session import new_run_dir, use_utc
+from trendmart.session import use_utc
 from trendmart.sources.staging import quarantine_bad_files, relative_to, with_route
 from trendmart.sources.tables import (
     conform,
+    finish_replacements,
     overwrite_partitions,
     path_exists,
     read_table_or_empty,
-    remove_own_folder,
+    replace_partitions,
 )
 
 CURATED_PARTITION = "trending_date_parsed"
 
 
 def read_staging_stream(spark: SparkSession, root: str, max_files_per_batch: int = 1000) -> DataFrame:
-    """New files of a staging folder as a stream of ``(path, landed_ts, body)``, oldest first."""
+    """New ``.json`` files of a staging folder as a stream of ``(path, landed_ts, body)``, oldest first."""
     stream = (
         spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_batch).load(root)
+        .option("pathGlobFilter", "*.json").option("maxFilesPerTrigger", max_files_per_batch).load(root)
         .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("file_path"),
                 F.col("_metadata.file_modification_time").alias("landed_ts"))
     )
@@ -105,19 +106,14 @@ def merge_latest(spark: SparkSession, batch: DataFrame, curated_path: str) -> No
     days = [r[0] for r in latest.select(CURATED_PARTITION).distinct().collect()]
     if not days:
         return
+    finish_replacements(spark, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
     if path_exists(spark, curated_path):
         stored = read_table_or_empty(spark, curated_path, schemas.CURATED_STATISTICS)
         stored = stored.where(F.col(CURATED_PARTITION).isin(days))
         merged = curate.dedup_latest_statistics(stored.unionByName(latest))
     else:
         merged = latest
-    folder = new_run_dir(spark, "curated-merge")
-    try:
-        merged.write.mode("overwrite").parquet(f"{folder}/data")
-        staged = spark.read.schema(schemas.CURATED_STATISTICS).parquet(f"{folder}/data")
-        overwrite_partitions(staged, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
-    finally:
-        remove_own_folder(spark, folder)
+    replace_partitions(merged, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
 
 
 def stream_upsert_curated(spark: SparkSession, raw: DataFrame, curated_path: str, checkpoint: str,

@@ -168,6 +168,11 @@ def count_tokens(documents: DataFrame, rank_file: str) -> DataFrame:
     return documents.mapInPandas(counted, schema)
 
 
+def _whole(number: float | None) -> int:
+    """A position or length; null counts as 0, which pandas may show as NaN."""
+    return 0 if number is None or number != number else int(number)
+
+
 def apply_edits(counted: DataFrame, rank_file: str) -> DataFrame:
     """Token counts after each document's edits, from its counted leaves.
 
@@ -187,7 +192,7 @@ def apply_edits(counted: DataFrame, rank_file: str) -> DataFrame:
                 before = tree.n_tokens
                 for edit in edits if edits is not None else ():
                     if edit is not None:
-                        tree.edit(edit["at"] or 0, edit["removed"] or 0, edit["inserted"] or "")
+                        tree.edit(_whole(edit["at"]), _whole(edit["removed"]), edit["inserted"] or "")
                 new = [{"text": t, "tokens": tree.tokens[tree.size + i]} for i, t in enumerate(tree.texts) if t]
                 rows.append((doc_id, before, tree.n_tokens, tree.encoded_chars, new))
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})

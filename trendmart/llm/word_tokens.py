@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 200_000
 # Punctuation after an ASCII letter starts a token of its own: split there, so that the word alone is looked up.
 # An apostrophe may belong to the letters after it.
 PUNCTUATION = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z].)")

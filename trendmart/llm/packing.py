@@ -31,7 +31,7 @@ FIT_STEPS = 25
 # Patterns whose pieces are looked up at once.
 PATTERNS_PER_STEP = 2048
 # Pieces that one task numbers within a length.
-ROWS_PER_PART = 50_000
+ROWS_PER_PART = 10_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 

@@ -27,7 +27,7 @@ BLOCKS = 1 << 20
 MIN_BLOCK_WORDS = 16
 
 # Documents or slots that one task puts in order.
-ROWS_PER_PART = 50_000
+ROWS_PER_PART = 10_000
 # The unit interval is cut into so many pieces to look up a point's source.
 CELLS = 4096
 

@@ -136,7 +136,8 @@ def mix_sources(documents: DataFrame, seed: int = 17) -> DataFrame:
         F.col("_start"), F.col("block") * block_words
     )
     times = slot_schedule(targets, block_words).groupBy("source_index", "block").agg(F.count("*").alias("_times"))
-    taken = pieces.join(times, ["source_index", "block"]).groupBy("source_index", "_start").agg(
+    # The schedule compresses well, so its size on disk would pass for small enough to broadcast.
+    taken = pieces.join(times.hint("merge"), ["source_index", "block"]).groupBy("source_index", "_start").agg(
         F.sum(inside * F.col("_times")).cast("long").alias("taken")
     )
     result = placed.where("size > 0").join(taken, ["source_index", "_start"], "left").unionByName(

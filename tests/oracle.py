@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("api_fetches", "staged_docs", "seed_rows", "raw_stats_log", "raw_category_log", "curated_stats")
+TABLES = ("api_fetches", "staged_docs", "seed_rows", "raw_stats_log", "raw_category_log", "curated_stats", "fetch_log")
 
 
 def duck(folder: str):

@@ -161,3 +161,26 @@ def test_full_refresh_stops_at_the_first_failed_stage(spark, sf0001, scratch_dir
                                  prior_categories=read_table(spark, sf0001, "raw_category_log"))
     assert [s["stage"] for s in full] == ["raw_load", "curated_build", "quality"]
     assert full[-1]["total"] == 15
+
+
+def test_compaction_leaves_curation_as_it_is(spark, odd, scratch_dir):
+    layout = jobs.Layout(scratch_dir)
+    raw = read_table(spark, odd, "raw_stats_log")
+    raw.union(raw).write.parquet(layout.raw_statistics)
+    read = lambda: jobs.read_table_or_empty(spark, layout.raw_statistics, schemas.RAW_STATISTICS)
+    latest = lambda: bag(map(tuple, curate.dedup_latest_statistics(curate.clean_raw_statistics(read())).collect()))
+    before = latest()
+    jobs.compact_raw_log(spark, layout)
+    once = bag(map(tuple, read().collect()))
+    assert latest() == before and 0 < sum(once.values()) <= raw.distinct().count()
+    jobs.compact_raw_log(spark, layout)
+    assert bag(map(tuple, read().collect())) == once
+
+
+def test_tag_mart_is_overwritten(spark, odd, scratch_dir):
+    layout = jobs.Layout(scratch_dir)
+    curated = read_table(spark, odd, "curated_stats")
+    for rows in (curated, curated.limit(0)):
+        jobs.build_tag_mart(spark, layout, rows)
+        written = spark.read.parquet(layout.mart("tag_analytics")).count()
+        assert (written > 0) == (rows is curated)

@@ -13,6 +13,7 @@ from trendmart.functions.numeric import (
 from trendmart.functions.text import (
     NULL_TOKENS,
     decode_path,
+    lower_stripped,
     normalize_region,
     null_tokens_to_null,
     region_from_path,
@@ -30,7 +31,7 @@ from trendmart.functions.time import (
 
 __all__ = [
     "EPOCH", "NULL_TOKENS", "coerce_count", "decode_path", "engagement_rate", "iso_micros_text",
-    "like_ratio", "normalize_region", "null_tokens_to_null", "parse_instant",
+    "like_ratio", "lower_stripped", "normalize_region", "null_tokens_to_null", "parse_instant",
     "parse_seed_trending_date", "parse_trending_date", "region_from_path", "route_of_path",
     "utc_date", "utc_format", "zero_fill",
 ]

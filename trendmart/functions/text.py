@@ -18,11 +18,16 @@ _PATH_TOKEN = r"((?:%[0-9A-Fa-f]{2})+|[^%]+|%)"
 _REPLACEMENT_CHAR = "�"
 
 
-def normalize_region(c: Column) -> Column:
-    """Lower-case a region and strip Unicode white space (tabs too) at both ends."""
+def lower_stripped(c: Column) -> Column:
+    """Text in lower case without Unicode white space (tabs too) at both ends."""
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
+def normalize_region(c: Column) -> Column:
+    """A region as it is compared: in lower case and stripped."""
+    return lower_stripped(c)
+
+
 def null_tokens_to_null(c: Column) -> Column:
     """Null for a missing cell or one of the CSV null tokens; other text as written."""
     return F.when(c.isNull() | c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)

@@ -157,6 +157,18 @@ def region_engagement_ranking(trending: DataFrame) -> DataFrame:
     return per_region.select("region", "average_engagement_rate", rank.cast("bigint").alias("region_engagement_rank"))
 
 
+def region_engagement_ranking_by_day(trending: DataFrame) -> DataFrame:
+    """Per trending day and region: the mean engagement rate and its dense rank among that day's regions.
+
+    The mart holds one row per region and day, so a window is as small as the list of regions.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("trending_date_parsed").orderBy(F.desc_nulls_last("avg_engagement_rate")))
+    return trending.select(
+        "region", "trending_date_parsed", F.col("avg_engagement_rate").alias("average_engagement_rate"),
+        rank.cast("bigint").alias("region_engagement_rank"),
+    )
+
+
 def measures_by_region(trending: DataFrame) -> DataFrame:
     """The trending-mart measures evaluated per region."""
     per_region = trending.groupBy("region").agg(
@@ -248,6 +260,11 @@ def _measure_sql():
             SELECT region, average_engagement_rate,
                    dense_rank() OVER (ORDER BY average_engagement_rate DESC NULLS LAST) AS region_engagement_rank
             FROM (SELECT region, avg(avg_engagement_rate) AS average_engagement_rate FROM m GROUP BY region)"""),
+        "region_engagement_ranking_by_day": _over(T, """
+            SELECT region, trending_date_parsed, avg_engagement_rate AS average_engagement_rate,
+                   dense_rank() OVER (PARTITION BY trending_date_parsed ORDER BY avg_engagement_rate DESC NULLS LAST)
+                   AS region_engagement_rank
+            FROM m"""),
         "measures_by_region": _over(T, """
             SELECT region, CAST(sum(total_views) AS BIGINT) AS total_trending_views,
                    CAST(sum(total_likes) AS BIGINT) AS total_likes,

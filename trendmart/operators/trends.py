@@ -11,6 +11,9 @@ per day, however many rows a channel has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmart.functions import sql
+from trendmart.operators.curate import ingestion_instant
+
 
 def channel_view_increments(curated: DataFrame) -> DataFrame:
     """Per channel, region and trending day: views, the channel's previous trending day and the change.
@@ -148,3 +151,53 @@ def _region_category_drift_sql() -> str:
 
 # Reference SQL (DuckDB) of the weekly category drift.
 REGION_CATEGORY_DRIFT_SQL = _region_category_drift_sql()
+
+
+def video_region_spread(curated: DataFrame) -> DataFrame:
+    """Per video that trends in several regions, and each of them: its first trending day and the days since its very first.
+
+    The window holds one row per region of a video.
+    """
+    first = curated.groupBy("video_id", "region").agg(F.min("trending_date_parsed").alias("first_trending_date"))
+    video = Window.partitionBy("video_id")
+    days = F.date_diff("first_trending_date", F.min("first_trending_date").over(video)).cast("bigint")
+    spread = first.select("*", days.alias("days_after_first"), F.count("*").over(video).alias("_regions"))
+    return spread.where("_regions >= 2").drop("_regions")
+
+
+def video_view_velocity(raw: DataFrame) -> DataFrame:
+    """Per snapshot of a video, except its first: views gained since the snapshot before, and per hour.
+
+    A video's counter is the same in all regions, so these are pooled.  Where
+    rows of one instant differ, the greatest counter counts.  Copies collapse
+    before the shuffle, and the window holds one row per instant of a video.
+    """
+    usable = raw.where(
+        (F.col("source") == "youtube_api_v3") & F.col("views").isNotNull() & (F.col("video_id") != "")
+    ).select("video_id", "views", ingestion_instant().alias("captured_at"))
+    snapshots = usable.where(F.col("captured_at").isNotNull()).groupBy("video_id", "captured_at").agg(F.max("views").alias("views"))
+    by_time = Window.partitionBy("video_id").orderBy("captured_at")
+    hours = (F.unix_micros("captured_at") - F.unix_micros(F.lag("captured_at").over(by_time))) / 3_600_000_000
+    gains = snapshots.select(
+        "*", hours.alias("hours_elapsed"), (F.col("views") - F.lag("views").over(by_time)).alias("views_gained")
+    )
+    return gains.where(F.col("hours_elapsed").isNotNull()).withColumn(
+        "views_per_hour", F.col("views_gained") / F.col("hours_elapsed")
+    )
+
+
+# Reference SQL (DuckDB) of the spread over regions and of the view velocity.
+VIDEO_REGION_SPREAD_SQL = """
+    WITH r AS (SELECT video_id, region, min(trending_date_parsed) AS d FROM curated_stats GROUP BY ALL),
+    v AS (SELECT video_id, min(d) AS first FROM r GROUP BY video_id HAVING count(*) >= 2)
+    SELECT video_id, region, d AS first_trending_date, date_diff('day', first, d) AS days_after_first
+    FROM r JOIN v USING (video_id)"""
+
+VIDEO_VIEW_VELOCITY_SQL = f"""
+    WITH s AS (SELECT video_id, {sql.instant('_ingestion_timestamp')} AS seen, max(views) AS views FROM raw_stats_log
+               WHERE source = 'youtube_api_v3' AND views IS NOT NULL AND video_id <> '' GROUP BY ALL HAVING seen IS NOT NULL),
+    g AS (SELECT s.*, epoch_us(seen) - epoch_us(lag(seen) OVER w) AS micros, views - lag(views) OVER w AS gained
+          FROM s WINDOW w AS (PARTITION BY video_id ORDER BY seen))
+    SELECT video_id, timezone('UTC', seen) AS captured_at, views, micros / 3.6e9 AS hours_elapsed, gained AS views_gained,
+           gained / (micros / 3.6e9) AS views_per_hour
+    FROM g WHERE micros IS NOT NULL"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trendmart import schemas
 from trendmart.functions import decode_path
-from trendmart.operators import curate, marts, normalize, quality
+from trendmart.operators import curate, marts, normalize, quality, tags, upkeep
 from trendmart.operators.normalize import DEFAULT_RUN_TS
 from trendmart.session import new_run_dir, use_utc
 from trendmart.sources import landing, staging
@@ -129,10 +129,14 @@ def run_hourly_ingest(spark: SparkSession, fetches: DataFrame, layout: Layout) -
 # Raw load.
 
 def _observed_append(df: DataFrame, path: str, schema, observation: Observation) -> bool:
-    """Append rows while counting them; an empty batch appends nothing."""
+    """Append rows while counting them; an empty batch appends nothing.
+
+    A replacement of the table that was cut short is finished first, so that it can't undo this append later.
+    """
     rows = conform(df, schema)
     if rows.isEmpty():
         return False
+    finish_replacements(rows.sparkSession, path, schema, [])
     rows.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return True
 
@@ -222,6 +226,18 @@ def load_seed_csv_files(spark: SparkSession, files: DataFrame, layout: Layout, r
 
 # Curated build.
 
+def compact_raw_log(spark: SparkSession, layout: Layout, raw: DataFrame | None = None) -> None:
+    """Replace the raw statistics log by its compacted rows; no load may append meanwhile.
+
+    ``raw`` is a log kept elsewhere, to be used instead of the layout's own.
+    """
+    use_utc(spark)
+    path, schema = layout.raw_statistics, schemas.RAW_STATISTICS
+    finish_replacements(spark, path, schema, [])
+    raw = raw if raw is not None else read_table_or_empty(spark, path, schema)
+    replace_partitions(upkeep.compact_raw_statistics(raw), path, schema, [])
+
+
 def _materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """Write a frame to a fresh folder under the shared folder and read it back, cutting its lineage.
 
@@ -327,6 +343,13 @@ def build_enriched(spark: SparkSession, layout: Layout, curated: DataFrame | Non
     return {"marts": list(targets)}
 
 
+def build_tag_mart(spark: SparkSession, layout: Layout, curated: DataFrame | None = None) -> None:
+    """Rebuild and overwrite the tag mart, by default from the layout's curated statistics."""
+    use_utc(spark)
+    curated = curated if curated is not None else read_curated(spark, layout)
+    overwrite_table(tags.tag_analytics(curated), layout.mart("tag_analytics"), schemas.TAG_ANALYTICS)
+
+
 def run_curated_build(spark: SparkSession, layout: Layout, initial_curated: DataFrame | None = None,
                       raw: DataFrame | None = None, raw_categories: DataFrame | None = None,
                       normalize_category_regions: bool = False) -> dict:
@@ -483,6 +506,20 @@ def load_seed_csv_files_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_or_empty(spark, layout.raw_statistics, schemas.RAW_STATISTICS)
 
 
+def compact_raw_log_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the compacted raw log to a fresh table and return its rows."""
+    layout = _layout(spark, "compact")
+    compact_raw_log(spark, layout, read_table(spark, folder, "raw_stats_log"))
+    return read_table_or_empty(spark, layout.raw_statistics, schemas.RAW_STATISTICS)
+
+
+def build_tag_mart_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tag mart of the curated table and return its rows."""
+    layout = _layout(spark, "tags")
+    build_tag_mart(spark, layout, read_table(spark, folder, "curated_stats"))
+    return read_table_or_empty(spark, layout.mart("tag_analytics"), schemas.TAG_ANALYTICS)
+
+
 def _mart_counts(spark: SparkSession, layout: Layout, with_curated: bool) -> DataFrame:
     tables = {}
     if with_curated:

@@ -10,7 +10,7 @@ which are written under the cluster's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.operators import curate, marts, measures, normalize, quality, reports
+from trendmart.operators import curate, marts, measures, normalize, outages, quality, reports, tags, trends, upkeep
 from trendmart.session import use_utc
 from trendmart.sources import landing, staging
 from trendmart.sources.tables import read_table
@@ -179,6 +179,7 @@ engagement_intensity_index = _on_trending(measures.engagement_intensity_index)
 views_previous_day = _on_trending(measures.views_previous_day)
 views_day_over_day_growth = _on_trending(measures.views_day_over_day_growth)
 region_engagement_ranking = _on_trending(measures.region_engagement_ranking)
+region_engagement_ranking_by_day = _on_trending(measures.region_engagement_ranking_by_day)
 measures_by_region = _on_trending(measures.measures_by_region)
 regional_day_over_day_growth = _on_trending(measures.regional_day_over_day_growth)
 region_overview = _on_trending(reports.region_overview)
@@ -274,12 +275,10 @@ def run_declared_quality_checks(spark, folder):
 # Trend views and the seed file report.
 
 def channel_view_increments(spark, folder):
-    from trendmart.operators import trends
     return trends.channel_view_increments(Inputs(spark, folder).table("curated_stats"))
 
 
 def video_trending_streaks(spark, folder):
-    from trendmart.operators import trends
     return trends.video_trending_streaks(Inputs(spark, folder).table("curated_stats"))
 
 
@@ -292,7 +291,6 @@ def category_name_history(spark, folder):
 
 
 def channel_region_overlap(spark, folder):
-    from trendmart.operators import trends
     return trends.channel_region_overlap(Inputs(spark, folder).table("curated_stats"))
 
 
@@ -302,5 +300,29 @@ def category_region_gaps(spark, folder):
 
 
 def region_category_drift(spark, folder):
-    from trendmart.operators import trends
     return trends.region_category_drift(Inputs(spark, folder).categories())
+
+
+def video_region_spread(spark, folder):
+    return trends.video_region_spread(Inputs(spark, folder).table("curated_stats"))
+
+
+def video_view_velocity(spark, folder):
+    return trends.video_view_velocity(Inputs(spark, folder).table("raw_stats_log"))
+
+
+def tag_analytics(spark, folder):
+    return tags.tag_analytics(Inputs(spark, folder).table("curated_stats"))
+
+
+def region_fetch_outages(spark, folder):
+    return outages.region_fetch_outages(Inputs(spark, folder).table("fetch_log"))
+
+
+def compact_raw_statistics(spark, folder):
+    return upkeep.compact_raw_statistics(Inputs(spark, folder).table("raw_stats_log"))
+
+
+def reconcile_curated_with_raw(spark, folder):
+    t = Inputs(spark, folder)
+    return upkeep.reconcile_curated_with_raw(t.table("curated_stats"), t.table("raw_stats_log"))

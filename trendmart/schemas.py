@@ -75,11 +75,16 @@ CHANNEL_ANALYTICS = _schema(
     ("avg_engagement_rate", D), ("categories", S), ("rank_in_region", L),
 )
 
+TAG_ANALYTICS = _schema(
+    ("region", S), ("tag", S), ("total_videos", L), ("total_views", L), ("avg_engagement_rate", D)
+)
+
 STATISTICS_KEY = ("video_id", "region", "trending_date_parsed")
 REFERENCE_KEY = ("id", "region")
 
 TABLES = {
     "api_fetches": API_FETCHES,
+    "fetch_log": API_FETCHES,
     "staged_docs": STAGED_DOCS,
     "seed_rows": SEED_ROWS,
     "seed_files": _schema(("path", S), ("content", BinaryType())),

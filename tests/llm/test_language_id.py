@@ -27,5 +27,6 @@ def test_odd_rows_and_empty_tables(spark):
     rows = identify_languages(frame, model).collect()
     assert len(rows) == frame.count()
     assert {r.lang_pred for r in rows if not any(c.isalpha() for c in r.text or "")} == {"und"}
+    assert model.predict("² ½ 12")[0] == "und"
     nothing = fit_languages(frame.limit(0))
     assert {r.lang_pred for r in identify_languages(frame, nothing).collect()} == {"und"}

@@ -67,6 +67,17 @@ def test_surrogates_stay_distinct_when_candidates_collide(spark, monkeypatch):
     assert len(set(final)) == len(texts)
 
 
+def test_full_formats_get_longer_surrogates(spark):
+    # More one-letter users of a host than there are letters, and addresses of one digit each.
+    users = [f"{chr(c)}@mail.example" for c in range(0x430, 0x450)]
+    addresses = [f"{a}.{b}.1.1" for a in range(1, 10) for b in range(1, 10)]
+    texts = [f"from {value} today" for value in users + addresses]
+    rows = [r.text for r in replace_entities(documents(spark, texts), KEY).collect()]
+    assert len(set(rows)) == len(texts) and not set(rows) & set(texts)
+    names = {surrogate(KEY, "given-f", "Anna", attempt) for attempt in range(40)}
+    assert max(map(len, names)) > 20
+
+
 def test_odd_rows_and_empty_tables(spark):
     frame = odd_documents(spark)
     replaced = replace_entities(frame, KEY)

@@ -39,3 +39,11 @@ def test_odd_rows_and_empty_tables(spark):
     frame = spark.createDataFrame(rows, SCHEMA).withColumn("score", F.lit("own"))
     assert [tuple(r) for r in top_k(frame, F.col("vec_id") % 50 == 0).collect()] == [(0, 1, 1, 65536)]
     assert top_k(frame.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_large_and_small_vectors_multiply_exactly(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 1)
+    rows = [(0, [float(2**30 + 128), 1.0]), (1, [3.0, 0.00390625]), (2, [3.0, 0.0]), (0, [float(2**30 + 128), 1.0])]
+    got = [tuple(r) for r in top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()]
+    big = 256 * (2**30 + 128) * 768
+    assert sorted(got) == [(0, 1, 1, big + 256), (0, 2, 2, big)]

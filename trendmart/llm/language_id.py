@@ -8,11 +8,11 @@ largest cosine.  A text whose cosine is lower than that of nearly all sampled
 texts of the language is marked as rejected.
 """
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ SAMPLE_PER_LANGUAGE = 400
 REJECTED_SHARE = 0.01
 CHARS_PER_STEP = 1 << 20
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 CENTROID = "lang string, centroid array<float>, reach float"
 
 

@@ -34,6 +34,8 @@ SYLLABLES = {
     "latin": "ba be bi bo da de di do fa fe fi ga go ka ke ki ko la le li lo ma me mi mo na ne ni no ra re ri ro sa se si so ta te ti to va ve vi vo".split(),
     "cyrillic": "ба бе би бо ва ве ви во га го да де ди до ка ко ла ле ли ло ма ме ми мо на не ни но ра ре ри ро са се си со та те ти то".split(),
 }
+# Some formats have few values, and a large corpus may hold them all; after each so many candidates the next are longer.
+LONGER_EVERY = 4
 ENDINGS = {("latin", "f"): "na", ("latin", "m"): "n", ("cyrillic", "f"): "на", ("cyrillic", "m"): "н"}
 
 GENDERS = {name: "f" for name in (FEMALE + " " + FEMALE_TITLES).split()} | {name: "m" for name in (MALE + " " + MALE_TITLES).split()}
@@ -119,18 +121,19 @@ def _luhn(digits: str) -> int:
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The value's candidate number ``attempt``."""
     numbers = _stream(key, kind, value, attempt)
+    longer = attempt // LONGER_EVERY
     if kind == "email":
         user, host = value.rsplit("@", 1)
         name, top = host.rsplit(".", 1)
         # Users of one host stay together.
-        return f"{_like(user, numbers)}@{_like(name, _stream(key, 'host', host, 0))}.{top}"
+        return f"{_like(user + 'a' * longer, numbers)}@{_like(name, _stream(key, 'host', host, 0))}.{top}"
     if kind == "ip":
         ranges = {1: (1, 9), 2: (10, 99), 3: (100, 254)}
-        limits = (ranges[len(octet)] for octet in value.split("."))
+        limits = (ranges[min(len(octet) + longer, 3)] for octet in value.split("."))
         return ".".join(str(low + next(numbers) % (high - low + 1)) for low, high in limits)
-    if kind == "phone" and value[0] == "+":
-        code = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-        return code + _like(value[len(code) :], numbers)
+    if kind == "phone":
+        code = re.match(r"\+\d{1,3}(?=\D)|\+\d|", value)[0]
+        return code + _like(value[len(code) :] + "0" * longer, numbers)
     if kind == "card":
         digits = re.sub(r"\D", "", value)
         new = _like(digits, numbers)
@@ -150,7 +153,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind.startswith(("given", "family")):
         script = "cyrillic" if re.search("[А-Яа-яЁё]", value) else "latin"
         syllables = SYLLABLES[script]
-        stem = "".join(syllables[next(numbers) % len(syllables)] for _ in range(3 + kind.startswith("family")))
+        stem = "".join(syllables[next(numbers) % len(syllables)] for _ in range(3 + kind.startswith("family") + longer))
         return (stem + ENDINGS[script, kind[-1]]).capitalize()
     return _like(value, numbers)
 

@@ -35,10 +35,15 @@ def _integers(vectors: pd.Series) -> np.ndarray:
     """floor(SCALE * x) of each component: floats where all products are exact, else Python integers."""
     scaled = np.floor(np.array([np.asarray(v, np.float64) for v in vectors]) * SCALE)
     if scaled.size and np.abs(scaled).max() ** 2 * scaled.shape[1] >= 2**50:
-        return np.array([[int(x) for x in row] for row in scaled], object)
+        return _whole(scaled)
     return scaled
 
 
+def _whole(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers as Python integers."""
+    return np.array([[int(x) for x in row] for row in values], object)
+
+
 class KdTree:
     """Boxes in the order of their making: bounds, children, and the rows of the leaves."""
 
@@ -64,6 +69,10 @@ class KdTree:
             self.children[node] = (self._split(rows[order[:middle]]), self._split(rows[order[middle:]]))
         return node
 
+    def exact(self) -> "KdTree":
+        self.points, self.low, self.high = _whole(self.points), _whole(self.low), _whole(self.high)
+        return self
+
     def search(self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> list[tuple[int, int, int]]:
         """Query, row id and score of each query's k best rows that reach its floor; ties go to smaller ids."""
         positive = np.maximum(queries, 0)
@@ -98,7 +107,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     vec_id.  A query never finds its own id.  Rows without an id, and vectors
     that are null, empty or hold null or non-finite components, take no part;
     vectors are compared only with those of their length.  Scores outside the
-    range of a long stop at its ends.
+    range of a long stop at its ends.  A query id that repeats is asked once,
+    with the greatest of its vectors; repeated candidates all count.
     """
     usable = (
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
@@ -107,6 +117,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     rows = vectors.where(usable).select("vec_id", "embedding", F.size("embedding").alias("width"))
     n = rows.count()
     shards = math.ceil(max(n, 1) / SHARD_ROWS)
+    asked = rows.where(is_query).groupBy("vec_id").agg(F.max("embedding").alias("embedding")).withColumn("width", F.size("embedding"))
     blocks = math.ceil(max(rows.where(is_query).count(), 1) / BLOCK_QUERIES)
 
     def grow(rows: pd.DataFrame) -> pd.DataFrame:
@@ -122,8 +133,11 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
         for tree, queries, block, floors in zip(pair["tree"], pair["queries"], pair["block"], pair["floors"]):
             ids, points = pickle.loads(queries)
             known = {f["query_id"]: f["floor"] for f in floors} if floors is not None else {}
+            tree = pickle.loads(tree)
+            if object in (tree.points.dtype, points.dtype):  # a product of both is exact in Python integers alone
+                tree, points = tree.exact(), _whole(points)
             start = np.array([known.get(i, -math.inf) for i in ids], object)
-            found += [(block, *hit) for hit in pickle.loads(tree).search(ids, points, start, k)]
+            found += [(block, *hit) for hit in tree.search(ids, points, start, k)]
         hits = pd.DataFrame(found, columns=["block", "query_id", "vec_id", "score"])
         hits["score"] = [min(max(s, LONG.min), LONG.max) for s in hits["score"]]
         return hits.astype("int64")
@@ -136,7 +150,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
         "trees",
     )
     queries = stored(
-        rows.where(is_query).withColumn("block", dealt(blocks)).groupBy("width", "block")
+        asked.withColumn("block", dealt(blocks)).groupBy("width", "block")
         .applyInPandas(gather, "width int, block long, queries binary"),
         "query-blocks",
     )

@@ -34,6 +34,13 @@ def test_each_kind_is_found_whole_and_replaced_in_its_format(text):
     assert surrogate(KEY, kind, value) == new != surrogate(b"another", kind, value)
 
 
+def test_numbers_side_by_side_are_told_apart():
+    card, amex, phone, abroad, ip = "4417744280351547", "3782 822463 10005", "+1 (826) 555-4081", "+49 30 5550 199", "190.137.223.204"
+    for values in [(phone, ip), (abroad, ip, phone), (card, "123", amex, "42"), (phone, card), (card, ip, card)]:
+        text = " ".join(values)
+        assert [text[a:b] for a, b, _ in find_entities(text)] == [v for v in values if len(v) > 3]
+
+
 def test_valid_card_and_account_numbers_stay_valid():
     assert _luhn("".join(filter(str.isdigit, surrogate(KEY, "card", "4111 1111 1111 1111")))) == 0
     new = surrogate(KEY, "account", "DE89 3704 0044 0532 0130 00").replace(" ", "")

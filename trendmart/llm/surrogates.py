@@ -49,9 +49,10 @@ DIGITAL = re.compile(
     r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
     r"|(?P<account>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<secret>(?<!\w)(?:[0-9a-fA-F]{32,}|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:gh[pousr]_|sk-)[A-Za-z0-9]{20,})(?!\w))"
-    r"|(?P<card>(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w))"
+    r"|(?P<card>(?<![\w+])(?:\d{13,19}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{6}(?P=gap)\d{4,5}))(?!\w))"
     r"|(?P<identity>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<phone>(?<!\w)(?:\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w))"
+    r"|(?P<phone>(?<!\w)(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+    r"|\+\d{1,3}(?:(?:[.-]?| (?!\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)))(?:\(\d{1,4}\)|\d{2,4})){2,5}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w))"
 )
 ASSIGNED = re.compile(r"(?i:(?<!\w)(?:token|password|passwd|secret|api_?key)\W{0,12}?[=:]\W{0,8}?)(?P<secret>[\w+/=-]{8,})")
 PEOPLE = re.compile(rf"(?<!\w)(?:(?P<title>{TITLE})\.? +(?:(?P<first>{NAME}) +)?|(?P<given>{GIVEN}) +)(?P<last>{NAME})(?!\w)")

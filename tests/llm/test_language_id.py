@@ -1,7 +1,7 @@
 """Held-out accuracy on made-up languages, and texts without a language."""
 
 from tests.llm.rows import documents, odd_documents, prose
-from trendmart.llm.language_id import fit_languages, identify_languages
+from trendmart.llm.language_id import fit_languages, identify_languages, labelled_sample
 
 WORDS = {
     "en": "the and thing with other nothing there when",
@@ -21,6 +21,11 @@ def test_held_out_accuracy(spark):
     assert identify_languages(strange, model).first().rejected
 
 
+def test_sample_stays_bounded_when_an_id_repeats(spark):
+    frame = documents(spark, [prose(i, 5) for i in range(60)], langs=["en"] * 60).selectExpr("doc_id % 2 as doc_id", "text", "lang")
+    assert labelled_sample(frame, size=7).count() == 7
+
+
 def test_odd_rows_and_empty_tables(spark):
     frame = odd_documents(spark).drop("score")
     model = fit_languages(frame)

@@ -80,7 +80,10 @@ def labelled_sample(documents: DataFrame, size: int = SAMPLE_PER_LANGUAGE) -> Da
         usable.select("lang", "doc_id").withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size)
         .select("doc_id").distinct(), "language-sample-ids",
     )
-    return stored(usable.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi"), "language-sample")
+    # An id may repeat in any number of rows, so the rows are counted again.
+    texts = usable.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    return stored(texts.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place"), "language-sample")
 
 
 class LanguageModel:

@@ -24,6 +24,7 @@ BUCKETS = 1 << 12
 CENTROIDS = 4
 ROUNDS = 10
 SAMPLE_PER_LANGUAGE = 400
+SLICES = 64
 # The share of a language's own sampled texts that may be rejected.
 REJECTED_SHARE = 0.01
 CHARS_PER_STEP = 1 << 20
@@ -72,18 +73,26 @@ def cluster(vectors: np.ndarray, k: int = CENTROIDS) -> np.ndarray:
     return centroids
 
 
+def _first_of_each(rows: DataFrame, size: int, *ties) -> DataFrame:
+    """At most ``size`` rows per language, by a hash of the id.
+
+    Slices of a language are cut first, so one task never sees more than
+    ``size`` rows of each slice, however many tasks read the table.
+    """
+    hashed = F.xxhash64("doc_id")
+    for groups in (["lang", F.pmod(hashed, F.lit(SLICES))], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(hashed, "doc_id", *ties)
+        rows = rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place")
+    return rows
+
+
 def labelled_sample(documents: DataFrame, size: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """At most ``size`` texts with a letter per language, chosen by a hash of the id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = stored(
-        usable.select("lang", "doc_id").withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size)
-        .select("doc_id").distinct(), "language-sample-ids",
-    )
+    usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
+    chosen = stored(_first_of_each(usable.select("lang", "doc_id"), size).select("doc_id").distinct(), "language-sample-ids")
     # An id may repeat in any number of rows, so the rows are counted again.
-    texts = usable.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    return stored(texts.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place"), "language-sample")
+    texts = usable.join(chosen, "doc_id", "left_semi")
+    return stored(_first_of_each(texts, size, F.xxhash64("text")), "language-sample")
 
 
 class LanguageModel:

@@ -1,9 +1,18 @@
 """Targets against a plain loop, and what the mix takes against the targets."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tests.llm.rows import documents, odd_documents, prose
-from trendmart.llm.source_mixing import MAX_PASSES, TOTAL_SHARE, WEIGHTS, mix_sources, mixed_documents, source_targets
+from trendmart.llm.source_mixing import (
+    BLOCK_WORDS,
+    MAX_PASSES,
+    TOTAL_SHARE,
+    WEIGHTS,
+    mix_sources,
+    mixed_documents,
+    slot_schedule,
+    source_targets,
+)
 
 
 def reshared(sizes):
@@ -46,6 +55,25 @@ def test_taken_words_come_near_the_targets(spark):
         assert abs(taken[source] - words) <= 0.02 * words + 100
 
 
+def test_sources_shorter_than_a_block_reach_their_targets(spark):
+    small = [prose(i, 1 + i) for i in range(40)]
+    texts, sources = small + [prose(99, 3000)] * 3, [f"s{i}" for i in range(40)] + ["t", "u", "v"]
+    rows = mix_sources(documents(spark, texts, sources)).collect()
+    assert {r.doc_id: r.taken for r in rows if r.doc_id < 40} == {i: 2 * (1 + i) for i in range(40)}
+    assert all(0 <= r.taken - r.target < BLOCK_WORDS for r in rows)
+
+
+def test_every_stretch_of_the_schedule_is_close_to_the_targets(spark):
+    sizes = spark.createDataFrame([("a", 100_000), ("b", 160_000), ("c", 4_000), ("d", 90_000)], "source string, size long")
+    targets = source_targets(sizes)
+    order = [r.source_index for r in slot_schedule(targets).orderBy("slot").collect()]
+    for index, count in Counter(order).items():
+        here = 0
+        for i, source in enumerate(order, 1):
+            here += source == index
+            assert abs(here - i * count / len(order)) < 10
+
+
 def test_reruns_agree_whatever_the_partitions(spark):
     frame = documents(spark, [prose(i, 30 + i) for i in range(60)], [f"s{i % 4}" for i in range(60)])
     assert sorted(mix_sources(frame).collect()) == sorted(mix_sources(frame.repartition(7)).collect())

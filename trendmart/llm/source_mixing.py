@@ -1,14 +1,17 @@
 """Mix sources to target weights by a low-discrepancy schedule.
 
-The mix is a sequence of slots, each of one block of words.  Slot i takes the
-point frac((i + 1/2) * golden ratio) and the source whose share of the targets
-holds that point, so any stretch of the sequence is close to the targets.  The
+The mix is a sequence of slots, each of one block of words.  A source has as
+many slots as its words need to reach its target.  Slot i of n takes the place
+i * m mod n, where m is near n times the golden ratio and has no divisor in
+common with n, and the source whose stretch of places holds it.  So each place
+is taken once, and any stretch of the sequence is close to the targets.  The
 r-th slot of a source takes the r-th block of the source's documents in a
 keyed random order, and starts again at the first block after the last one.
 
 Everything is built from Spark SQL functions.
 """
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -22,14 +25,15 @@ TOTAL_SHARE = 1.5
 MAX_PASSES = 2
 GOLDEN = (math.sqrt(5) - 1) / 2
 
-# Blocks in all: their size follows the corpus, so the schedule stays this long at any size.
-BLOCKS = 1 << 20
-MIN_BLOCK_WORDS = 16
+# The same at every corpus size, so that a source's last block is a small part of it.
+BLOCK_WORDS = 16
 
 # Documents or slots that one task puts in order.
 ROWS_PER_PART = 10_000
-# The unit interval is cut into so many pieces to look up a point's source.
+# The places are cut into so many pieces to look up a place's source.
 CELLS = 4096
+# Slot numbers are multiplied in two parts, so that no product leaves 64 bits below 2^41 slots.
+LOW = 1 << 21
 
 
 def n_words(text):
@@ -70,42 +74,49 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE
     )
 
 
-def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
+def _golden_step(n: int) -> int:
+    """The number from n times the golden ratio on that has no divisor in common with n."""
+    return next(m for m in itertools.count(round(n * GOLDEN)) if math.gcd(m, n) == 1)
+
+
+def slot_schedule(targets: DataFrame) -> DataFrame:
     """The mix in order: slot, source_index, and the source's block that fills it.
 
-    ``targets`` is a stored result of ``source_targets``.  Slots past the last
-    allowed pass over a source are left out; the sequence's discrepancy makes
-    them a few at most.
+    ``targets`` is a stored result of ``source_targets``.  A source's words
+    reach its target and pass it by less than a block; a short last block
+    counts by its own length.
     """
     spark = targets.sparkSession
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    if not total:
-        return spark.createDataFrame([], "slot long, source_index int, block long")
+    passes = F.floor(F.col("target") / F.col("source_size"))
+    rest = F.round(F.col("target") - passes * F.col("source_size"), 3)
     upto = Window.orderBy("source_index").rowsBetween(Window.unboundedPreceding, 0)
-    shares = (
+    shares = stored(
         targets.where("target > 0")
-        .withColumn("_end", F.sum("target").over(upto) / total)
-        .withColumn("_start", F.coalesce(F.lag("_end").over(Window.orderBy("source_index")), F.lit(0.0)))
-        .withColumn("_blocks", F.ceil(F.col("source_size") / block_words))
-    )
-    last = F.lead("source_index").over(Window.orderBy("source_index")).isNull()
-    shares = shares.withColumn("_end", F.when(last, 1.0).otherwise(F.col("_end")))
-    cells = shares.withColumn(
-        "_cell", F.explode(F.sequence(F.floor(F.col("_start") * CELLS), F.least(F.floor(F.col("_end") * CELLS), F.lit(CELLS - 1))))
+        .withColumn("_blocks", F.ceil(F.col("source_size") / BLOCK_WORDS))
+        .withColumn("_slots", passes * F.col("_blocks") + F.ceil(rest / BLOCK_WORDS))
+        .withColumn("_end", F.sum("_slots").over(upto))
+        .select("source_index", "_blocks", (F.col("_end") - F.col("_slots")).alias("_start"), "_end"),
+        "mix-shares",
     )
-    points = spark.range(math.ceil(total / block_words)).select(
-        F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1.0).alias("_point")
-    ).withColumn("_cell", F.floor(F.col("_point") * CELLS))
+    n = shares.agg(F.max("_end")).first()[0]
+    if not n:
+        return spark.createDataFrame([], "slot long, source_index int, block long")
+
+    def cell(place):
+        return F.floor(place * CELLS / n)
+
+    cells = shares.where("_start < _end").withColumn("_cell", F.explode(F.sequence(cell(F.col("_start")), cell(F.col("_end") - 1))))
+    step = _golden_step(n)
+    high, low = F.floor(F.col("id") / LOW), F.col("id") % LOW
+    places = spark.range(n).select(F.col("id").alias("slot"), ((high * step % n * LOW + low * step) % n).alias("_place"))
     slots = stored(
-        points.join(stored(cells.select("source_index", "_start", "_end", "_blocks", "_cell"), "mix-shares"), "_cell")
-        .where("_point >= _start and _point < _end").select("slot", "source_index", "_blocks"),
+        places.withColumn("_cell", cell(F.col("_place"))).join(cells, "_cell")
+        .where("_place >= _start and _place < _end").select("slot", "source_index", "_blocks"),
         "mix-slots",
     )
     part = F.floor(F.col("slot") / ROWS_PER_PART)
     ranked = running_total(slots, "source_index", part, ["slot"], F.lit(1), "_rank")
-    return ranked.where(F.col("_rank") < MAX_PASSES * F.col("_blocks")).select(
-        "slot", "source_index", (F.col("_rank") % F.col("_blocks")).alias("block")
-    )
+    return ranked.select("slot", "source_index", (F.col("_rank") % F.col("_blocks")).alias("block"))
 
 
 def mix_sources(documents: DataFrame, seed: int = 17) -> DataFrame:
@@ -118,9 +129,7 @@ def mix_sources(documents: DataFrame, seed: int = 17) -> DataFrame:
     """
     sizes = stored(documents.select("doc_id", "source", n_words(F.col("text")).alias("size")), "mix-sizes")
     targets = stored(source_targets(sizes), "mix-targets")
-    counted = sizes.agg(F.sum("size"), F.count("*")).first()
-    block_words = max(MIN_BLOCK_WORDS, math.ceil((counted[0] or 0) / BLOCKS))
-    parts = math.ceil(max(counted[1], 1) / ROWS_PER_PART)
+    parts = math.ceil(max(sizes.count(), 1) / ROWS_PER_PART)
 
     named = targets.withColumnRenamed("source", "_source")
     rows = sizes.join(named, sizes["source"].eqNullSafe(named["_source"])).drop("_source").withColumn(
@@ -130,12 +139,12 @@ def mix_sources(documents: DataFrame, seed: int = 17) -> DataFrame:
     placed = running_total(rows, "source_index", part, ["_order", "doc_id"], F.col("size"), "_start")
     placed = stored(placed.drop("_order"), "mix-places")
 
-    reach = F.sequence(F.floor(F.col("_start") / block_words), F.floor((F.col("_start") + F.col("size") - 1) / block_words))
+    reach = F.sequence(F.floor(F.col("_start") / BLOCK_WORDS), F.floor((F.col("_start") + F.col("size") - 1) / BLOCK_WORDS))
     pieces = placed.where("size > 0").select("source_index", "_start", "size", F.explode(reach).alias("block"))
-    inside = F.least(F.col("_start") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest(
-        F.col("_start"), F.col("block") * block_words
+    inside = F.least(F.col("_start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - F.greatest(
+        F.col("_start"), F.col("block") * BLOCK_WORDS
     )
-    times = slot_schedule(targets, block_words).groupBy("source_index", "block").agg(F.count("*").alias("_times"))
+    times = slot_schedule(targets).groupBy("source_index", "block").agg(F.count("*").alias("_times"))
     # The schedule compresses well, so its size on disk would pass for small enough to broadcast.
     taken = pieces.join(times.hint("merge"), ["source_index", "block"]).groupBy("source_index", "_start").agg(
         F.sum(inside * F.col("_times")).cast("long").alias("taken")

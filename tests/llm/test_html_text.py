@@ -28,6 +28,11 @@ def test_short_lines_around_an_unmarked_article_go():
     assert main_text(f"<body>{menu}{body}{menu}</body>") == "\n".join([LONG] * 6)
 
 
+def test_one_huge_paragraph_does_not_cut_the_others():
+    lines = [f"{i:02} {LONG}" for i in range(8)] + ["word " * 599 + "word"] + [f"{i} {LONG}" for i in range(10, 20)]
+    assert main_text("".join(f"<p>{line}</p>" for line in lines)) == "\n".join(lines)
+
+
 def test_long_broken_markup_ends_soon():
     for page in ("<a href='" * 20_000, "<" * 100_000, "<div>" * 3_000 + "x", "&amp" * 100_000):
         main_text(page)

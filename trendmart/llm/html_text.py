@@ -19,6 +19,8 @@ from pyspark.sql.types import StringType
 WINDOW_LINES = 3
 # A surge is a window with this share of the fullest window's text.
 SURGE_SHARE = 0.2
+# A line counts for so many characters at most, so that one long block doesn't raise the bar for all others.
+LINE_CAP = 200
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
@@ -118,7 +120,9 @@ def main_text(page: str | None) -> str:
     if not any(weights):
         return ""
     sums = [sum(weights[i : i + WINDOW_LINES]) for i in range(len(weights))]
-    least = 1 if marked else max(1, SURGE_SHARE * max(sums))
+    capped = [min(weight, LINE_CAP) for weight in weights]
+    fullest = max(sum(capped[i : i + WINDOW_LINES]) for i in range(len(capped)))
+    least = 1 if marked else max(1, SURGE_SHARE * fullest)
     first = next(i for i, total in enumerate(sums) if total >= least)
     last = len(weights) - 1 - next(i for i in range(len(weights)) if sum(weights[max(0, len(weights) - i - WINDOW_LINES) : len(weights) - i]) >= least)
     while not weights[first]:

@@ -28,6 +28,17 @@ def test_short_lines_around_an_unmarked_article_go():
     assert main_text(f"<body>{menu}{body}{menu}</body>") == "\n".join([LONG] * 6)
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content-sidebar-wrap'", "form id=page", "div class='header-layout'"])
+def test_wrappers_of_the_main_text_stay(wrapper):
+    body = f"<p>{LONG}</p><p>{LONG}</p>"
+    extras = f"<div class=menu>m</div>{{}}<div class=sidebar><article>Teaser</article></div><div class=comments><p>{LONG}</p></div>"
+    for inner in (f"<main>{body}</main>", f"<article>{body}</article>", f"<div>{body}</div>"):
+        page = f"<body><{wrapper}>{extras.format(inner)}</{wrapper.split()[0]}></body>"
+        if inner.startswith("<div>"):
+            page = page.replace("<article>Teaser</article>", "Teaser")
+        assert main_text(page) == f"{LONG}\n{LONG}"
+
+
 def test_one_huge_paragraph_does_not_cut_the_others():
     lines = [f"{i:02} {LONG}" for i in range(8)] + ["word " * 599 + "word"] + [f"{i} {LONG}" for i in range(10, 20)]
     assert main_text("".join(f"<p>{line}</p>" for line in lines)) == "\n".join(lines)

@@ -1,8 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped, and with it whatever its tags or names mark as menu,
-header, footer, advert, notice, form or comment.  What is left are lines, one
-per block.  Text lengths are summed over windows of a few lines.  The main text
+header, footer, advert, notice, form or comment.  A form, or an element with
+such a name, stays if it holds an article or most of the page's text; then its
+parts are judged by themselves.  What is left are lines, one per block.  Text lengths are summed over windows of a few lines.  The main text
 begins where these sums surge and ends where they dive for good; all lines
 between are kept, however short.
 """
@@ -21,6 +22,8 @@ WINDOW_LINES = 3
 SURGE_SHARE = 0.2
 # A line counts for so many characters at most, so that one long block doesn't raise the bar for all others.
 LINE_CAP = 200
+# An article with this share of the text of the longest one, or of a main element's other text, is more than a teaser.
+ARTICLE_SHARE = 0.25
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
@@ -29,7 +32,7 @@ BLOCKS = frozenset(
 CELLS = frozenset(("br", "td", "th"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold no main text.
-DROPPED = frozenset("nav header footer aside form menu dialog button select noscript template svg iframe object canvas head".split())
+DROPPED = frozenset("nav header footer aside menu dialog button select noscript template svg iframe object canvas head".split())
 # Parts of class, id and role that mark an element as none of the main text.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice"
@@ -50,61 +53,106 @@ PART = re.compile(r"[a-z]+")
 OTHERS = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]+")
 
 
-def _is_dropped(name: str, attributes: str) -> bool:
+# What an element's own tag says of it; a marked one is judged by what it holds.
+KEPT, MARKED, DROPPED_WHOLE = range(3)
+
+
+def _verdict(name: str, attributes: str) -> int:
     if name in DROPPED:
-        return True
-    if not attributes.strip() or name in ("html", "body"):
-        return False
-    names = OTHERS.sub("", " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower())
-    marks = NOT_MAIN if name in MAIN else MARKS
-    return not marks.isdisjoint(PART.findall(names)) or HIDDEN.search(attributes) is not None
+        return DROPPED_WHOLE
+    if name in ("html", "body"):
+        return KEPT
+    if attributes.strip():
+        if HIDDEN.search(attributes):
+            return DROPPED_WHOLE
+        names = OTHERS.sub("", " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower())
+        if not (NOT_MAIN if name in MAIN else MARKS).isdisjoint(PART.findall(names)):
+            return MARKED
+    return MARKED if name == "form" else KEPT
+
+
+def _dropped_elements(names: list[str], parents: list[int], verdicts: list[int], sizes: list[int]) -> list[bool]:
+    """Whether each element goes; elements come after their parents, and ``sizes`` counts their own text outside links."""
+    totals, outside = sizes.copy(), sizes.copy()  # all text in an element, and that outside the articles in it
+    for i in range(len(names) - 1, 0, -1):
+        totals[parents[i]] += totals[i]
+        outside[parents[i]] += outside[i] * (names[i] != "article")
+    mains = [i for i, name in enumerate(names) if name in MAIN and verdicts[i] == KEPT]
+    least = ARTICLE_SHARE * max((totals[i] if names[i] == "article" else outside[i] for i in mains), default=0)
+    holds = [False] * len(names)
+    for i in mains:
+        if names[i] == "main" or totals[i] >= least:
+            while i and not holds[parents[i]]:
+                i = parents[i]
+                holds[i] = True
+    gone = [False] * len(names)
+    for i in range(1, len(names)):
+        idle = verdicts[i] == MARKED and not holds[i] and 2 * totals[i] <= totals[0]
+        gone[i] = gone[parents[i]] or idle or verdicts[i] == DROPPED_WHOLE
+    return gone
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """Per block with text: the text, its characters outside links, and whether it lies in an article or main element."""
     page = RAW.sub(" ", page)
-    lines: list[tuple[str, int, bool]] = []
-    text: list[str] = []
-    linked = 0
-    stack: list[tuple[str, bool, bool, bool]] = []  # name, dropped, in a main element, in a link
-
-    def end_line(in_main: bool) -> None:
-        nonlocal linked
-        line = " ".join(html.unescape("".join(text)).split())
-        if line:
-            lines.append((line, max(len(line) - linked, 0), in_main))
-        text.clear()
-        linked = 0
+    # Per element, the page itself first.
+    names, parents, verdicts, sizes = [""], [0], [KEPT], [0]
+    in_main, in_link = [False], [False]
+    pieces: list[tuple[str | None, int]] = []  # text and its element; None ends a line
+    stack = [0]
+
+    def add(text: str) -> None:
+        at = stack[-1]
+        if text and verdicts[at] != DROPPED_WHOLE:
+            pieces.append((text, at))
+            sizes[at] += 0 if in_link[at] else len(text.strip())
 
     end = 0
     for tag in TAG.finditer(page):
-        _, dropped, in_main, in_link = stack[-1] if stack else ("", False, False, False)
-        if not dropped:
-            text.append(page[end : tag.start()])
-            linked += (tag.start() - end) * in_link
+        add(page[end : tag.start()])
         end = tag.end()
         closing, name, attributes = (tag[1], tag[2], tag[3]) if tag[2] else (tag[4], tag[5], tag[6])
         if not name:
             continue
         name = name.lower()
         if name in BLOCKS:
-            end_line(in_main)
+            pieces.append((None, stack[-1]))
         elif name in CELLS:
-            text.append(" ")
+            pieces.append((" ", 0))
         if closing:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            at = next((i for i in range(len(stack) - 1, 0, -1) if names[stack[i]] == name), None)
             if at is not None:
                 del stack[at:]
         elif name not in VOID and not attributes.endswith("/"):
             if name in BLOCKS:  # a block ends an open paragraph
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in BLOCKS), None)
-                if at is not None and stack[at][0] == "p":
+                at = next((i for i in range(len(stack) - 1, 0, -1) if names[stack[i]] in BLOCKS), None)
+                if at is not None and names[stack[at]] == "p":
                     del stack[at:]
-            _, dropped, in_main, in_link = stack[-1] if stack else ("", False, False, False)
-            stack.append((name, dropped or _is_dropped(name, attributes), in_main or name in MAIN, in_link or name == "a"))
-    if not (stack and stack[-1][1]):
-        text.append(page[end:])
-    end_line(bool(stack) and stack[-1][2])
+            parent = stack[-1]
+            stack.append(len(names))
+            names.append(name)
+            parents.append(parent)
+            verdicts.append(DROPPED_WHOLE if verdicts[parent] == DROPPED_WHOLE else _verdict(name, attributes))
+            sizes.append(0)
+            in_main.append(in_main[parent] or name in MAIN)
+            in_link.append(in_link[parent] or name == "a")
+    add(page[end:])
+    pieces.append((None, stack[-1]))
+
+    gone = _dropped_elements(names, parents, verdicts, sizes)
+    lines: list[tuple[str, int, bool]] = []
+    text: list[str] = []
+    linked = 0
+    for piece, at in pieces:
+        if piece is None:
+            line = " ".join(html.unescape("".join(text)).split())
+            if line:
+                lines.append((line, max(len(line) - linked, 0), in_main[at]))
+            text.clear()
+            linked = 0
+        elif not gone[at]:
+            text.append(piece)
+            linked += len(piece) * in_link[at]
     return lines
 
 

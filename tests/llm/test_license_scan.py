@@ -21,6 +21,24 @@ def test_phrases_places_and_missing_key_words(spark):
     assert (rows[3].labels, rows[3].score) == ("apache", 0.5)
 
 
+def test_tags_names_and_file_headers(spark):
+    expected = {
+        "// SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0",
+        "/* SPDX-License-Identifier: MIT */": "mit",
+        "// SPDX-License-Identifier: MIT-0": "mit-0",
+        "Text under CC BY-NC-SA 4.0.": "cc-by-nc-sa-4.0",
+        "Creative Commons Attribution-ShareAlike 3.0 Unported": "cc-by-sa-3.0",
+        "https://creativecommons.org/licenses/by-nd/4.0/": "cc-by-nd-4.0",
+        " * under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2"
+        " of the License, or\n * (at your option) any later version.": "gpl,gpl-2.0",
+        "GNU Lesser General Public\n# License as published by the Free Software Foundation; either\n# version 2.1 of the License": "gpl,lgpl-2.1",
+        "version 4.0 by cc, 2.0": "",
+    }
+    rows = scan_licenses(documents(spark, list(expected))).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(expected.values()))
+
+
 def test_odd_rows_and_empty_tables(spark):
     frame = odd_documents(spark)
     assert scan_licenses(frame).count() == frame.count()

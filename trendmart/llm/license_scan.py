@@ -5,7 +5,8 @@ their document frequency in the corpus.  The words of a file that are in the
 index are looked up, rarest first.  Each place in the file minus the place in
 the notice says where the notice would start; a start on which the notice's
 rare words agree is a candidate.  It counts if the notice's key phrase stands
-there word by word.
+there word by word.  Of an SPDX expression with several licences, the first is
+found.
 """
 
 import math
@@ -22,6 +23,51 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Phrases that always give their label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# Licences by their SPDX identifiers, which are also the labels.
+SPDX = (
+    "apache-1.1 apache-2.0 gpl-1.0 gpl-2.0 gpl-3.0 lgpl-2.0 lgpl-2.1 lgpl-3.0 agpl-1.0 agpl-3.0 mit mit-0 isc 0bsd bsd-2-clause"
+    " bsd-3-clause bsd-4-clause mpl-1.1 mpl-2.0 epl-1.0 epl-2.0 eupl-1.1 eupl-1.2 cddl-1.0 cddl-1.1 bsl-1.0 zlib unlicense wtfpl"
+    " artistic-1.0 artistic-2.0 python-2.0 psf-2.0 postgresql ncsa ofl-1.1 ms-pl ms-rl gfdl-1.2 gfdl-1.3 odbl-1.0 cc0-1.0"
+).split()
+CC_TERMS = {"by": "attribution", "nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives"}
+CC_KINDS = ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# The GNU licences by label, with the versions that their file headers name.
+GNU = {"gpl": ("", "1 2 3"), "lgpl": ("lesser ", "2.1 3"), "agpl": ("affero ", "3")}
+
+
+def _whole(label: str, notice: str) -> tuple[str, str, str]:
+    """A notice that must be there word by word."""
+    words = " ".join(WORD.findall(notice))
+    return label, words, words
+
+
+def _tags_and_headers() -> Iterator[tuple[str, str, str]]:
+    """SPDX tags, the names and addresses of the Creative Commons licences, and the headers of GNU files."""
+    licences = [(f"cc-{kind}-{version}", kind, version) for kind in CC_KINDS for version in CC_VERSIONS]
+    for label in (*SPDX, *(label for label, _, _ in licences)):
+        yield _whole(label, f"spdx license identifier {label}")
+    for label, kind, version in licences:
+        terms = " ".join(CC_TERMS[term] for term in kind.split("-"))
+        yield _whole(label, f"cc {kind} {version}")
+        yield _whole(label, f"creative commons {terms} {version}")
+        yield _whole(label, f"creativecommons org licenses {kind} {version}")
+    yield _whole("cc0-1.0", "creativecommons org publicdomain zero 1.0")
+    for name, (kind, versions) in GNU.items():
+        for version in versions.split():
+            published = f"gnu {kind}general public license as published by the free software foundation"
+            label = f"{name}-{version}" if "." in version else f"{name}-{version}.0"
+            yield _whole(label, f"{published} either version {version} of the license")
+            yield _whole(label, f"{published} version {version} of the license")
+    yield _whole("lgpl-2.0", "gnu library general public license as published by the free software foundation either version 2 of the license")
+    yield _whole("bsd", "governed by a bsd style license")
+    yield _whole("mpl-2.0", "mozilla public license version 2.0")
+    for version in ("1.0", "2.0"):
+        for v in ("v ", "v", "version "):
+            yield _whole(f"epl-{version}", f"eclipse public license {v}{version}")
+    yield _whole("bsl-1.0", "distributed under the boost software license version 1.0")
+
+
 # Label, notice, and the key phrase in it that must be there.  Words as the scan sees them.
 NOTICES = (
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
@@ -39,6 +85,7 @@ NOTICES = (
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
     ("cc0-1.0", "released under cc0 1 0", "cc0 1 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    *_tags_and_headers(),
 )
 RARE_WORDS = 3
 # The share of a notice that a phrase alone stands for.
@@ -79,18 +126,20 @@ class NoticeIndex:
                 self.postings[notice[place]].append((at, place))
 
     def matches(self, words: list[str], places: dict[str, list[int]]) -> Iterator[tuple[str, float]]:
-        """Label and matched share of each notice whose key phrase stands in the text."""
+        """Label and matched share of each notice whose key phrase stands in the text; the longest of those that start together."""
         agreed: defaultdict[tuple[int, int], int] = defaultdict(int)
         for word in sorted(places.keys() & self.postings.keys(), key=lambda w: -self.idf[w]):
             for notice, place in self.postings[word]:
                 for found in places[word]:
                     agreed[notice, found - place] += 1
+        longest: dict[int, tuple[int, str, float]] = {}
         for (notice, start), n in agreed.items():
             label, text, key_start, key, rare = self.notices[notice]
             first = start + key_start
             if n == rare and words[first : first + len(key)] == key:
                 here = sum(0 <= start + i < len(words) and words[start + i] == word for i, word in enumerate(text))
-                yield label, here / len(text)
+                longest[first] = max(longest.get(first, (0, "", 0.0)), (len(key), label, here / len(text)))
+        yield from ((label, share) for _, label, share in longest.values())
 
 
 def scan_text(text: str | None, index: NoticeIndex) -> tuple:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import bag
 from trendmart import schemas
-from trendmart.operators import curate
+from trendmart.operators import curate, quality
 from trendmart.plans import jobs
 from trendmart.sources import landing, staging
 from trendmart.sources.tables import read_table
@@ -184,3 +184,19 @@ def test_tag_mart_is_overwritten(spark, odd, scratch_dir):
         jobs.build_tag_mart(spark, layout, rows)
         written = spark.read.parquet(layout.mart("tag_analytics")).count()
         assert (written > 0) == (rows is curated)
+
+
+def test_stored_channel_ranks_are_checked_for_nulls(spark, sf0001, scratch_dir):
+    layout = jobs.Layout(scratch_dir)
+    raw, curated = read_table(spark, sf0001, "raw_stats_log"), read_table(spark, sf0001, "curated_stats")
+    reference = curate.build_curated_reference_data(read_table(spark, sf0001, "raw_category_log"))
+    jobs.build_enriched(spark, layout, curated, reference)
+    trending, categories, channels = (
+        spark.read.parquet(layout.mart(name)) for name in ("trending_analytics", "category_analytics", "channel_analytics")
+    )
+    assert channels.count() > 0
+    without_first = channels.withColumn("rank_in_region", F.nullif("rank_in_region", F.lit(1)))
+    for ranks, status in ((channels, "pass"), (without_first, "error")):
+        groups = quality.quality_checks(raw, curated, reference, trending, categories, ranks)
+        group = next(g for g in groups if g.where("check_name = 'channel_rank'").count())
+        assert {r["check_name"]: r["status"] for r in group.collect()}["channel_rank"] == status

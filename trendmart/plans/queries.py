@@ -265,10 +265,12 @@ def _suite_inputs(t: Inputs):
 
 
 def run_quality_checks(spark, folder):
+    """The ``channel_rank`` check tests nothing here: it gets a constant rank.  The quality report checks the stored mart."""
     return quality.run_quality_checks(*_suite_inputs(Inputs(spark, folder)))
 
 
 def run_declared_quality_checks(spark, folder):
+    """The ``channel_rank`` check tests nothing here: it gets a constant rank.  The quality report checks the stored mart."""
     return quality.run_declared_quality_checks(*_suite_inputs(Inputs(spark, folder)))
 
 

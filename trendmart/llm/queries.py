@@ -5,9 +5,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmart.llm.filter_audit import audit_filters
 from trendmart.llm.html_text import extract_main_text
 from trendmart.llm.language_id import fit_languages, identify_languages
 from trendmart.llm.license_scan import scan_licenses
+from trendmart.llm.line_dedup import drop_repeated_lines
 from trendmart.llm.packing import pack_documents
 from trendmart.llm.quality_rules import judge_documents
 from trendmart.llm.simhash import near_duplicate_classes
@@ -91,6 +93,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def filter_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, order of five filters and step: what the step removes, and each filter's share over all orders."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def texts_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its lines, how many of them go because other documents hold them too, and the digest of the rest."""
+    shorter = drop_repeated_lines(table(spark, folder, "documents"))
+    return shorter.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def rank_file() -> str:
     """The byte-level vocabulary that token counts refer to."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

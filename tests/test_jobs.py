@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import bag
@@ -200,3 +201,60 @@ def test_stored_channel_ranks_are_checked_for_nulls(spark, sf0001, scratch_dir):
         groups = quality.quality_checks(raw, curated, reference, trending, categories, ranks)
         group = next(g for g in groups if g.where("check_name = 'channel_rank'").count())
         assert {r["check_name"]: r["status"] for r in group.collect()}["channel_rank"] == status
+
+
+def cut_short(*args, **kwargs):
+    """Stands for a run that dies."""
+    raise RuntimeError("cut short")
+
+
+def test_a_csv_load_survives_a_compaction_cut_short(spark, odd, scratch_dir, monkeypatch):
+    from trendmart.sources import tables
+
+    layout = jobs.Layout(scratch_dir)
+    raw = read_table(spark, odd, "raw_stats_log")
+    raw.write.parquet(layout.raw_statistics)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(tables, "overwrite_partitions", cut_short)
+        jobs.compact_raw_log(spark, layout)
+    jobs.load_seed_csv_files(spark, read_table(spark, odd, "seed_files"), layout)
+    seeded = lambda: spark.read.parquet(layout.raw_statistics).where(f"_ingestion_timestamp = '{jobs.DEFAULT_RUN_TS}'").count()
+    loaded = seeded()
+    assert loaded > 0
+    jobs.run_raw_load(spark, read_table(spark, odd, "staged_docs"), spark.createDataFrame([], schemas.SEED_ROWS), layout)
+    assert seeded() >= loaded
+
+
+def test_a_first_build_cut_short_is_completed(spark, sf0001, scratch_dir, monkeypatch):
+    from trendmart.sources import tables
+
+    layout = jobs.Layout(scratch_dir)
+    raw = read_table(spark, sf0001, "raw_stats_log")
+    whole = tables.overwrite_partitions
+
+    def half(df, path, schema, partition_by):
+        days = sorted(r[0] for r in df.select("trending_date_parsed").distinct().collect())
+        whole(df.where(F.col("trending_date_parsed") >= days[len(days) // 2]), path, schema, partition_by)
+        cut_short()
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(tables, "overwrite_partitions", half)
+        jobs.upsert_curated_statistics(spark, layout, raw)
+    jobs.upsert_curated_statistics(spark, layout, raw)
+    assert jobs.read_curated(spark, layout).count() == curate.curated_statistics_batch(raw).count()
+
+
+def test_a_watermark_folder_without_a_file_is_no_mark(spark, sf0001, scratch_dir):
+    layout = jobs.Layout(scratch_dir)
+    raw = read_table(spark, sf0001, "raw_stats_log")
+    jobs.upsert_curated_statistics(spark, layout, raw)
+    os.makedirs(os.path.join(scratch_dir, "other", "ops", "curated_watermark"))
+    assert jobs.stored_watermark(spark, jobs.Layout(os.path.join(scratch_dir, "other"))) is None
+
+
+def test_an_empty_curated_table_can_be_registered(spark, scratch_dir):
+    layout = jobs.Layout(scratch_dir)
+    jobs.upsert_curated_statistics(spark, layout, spark.createDataFrame([], schemas.RAW_STATISTICS))
+    spark.createDataFrame([], schemas.CURATED_STATISTICS).write.partitionBy("trending_date_parsed").parquet(layout.curated_statistics)
+    report = jobs.register_layer_tables(spark, jobs.layer_locations(layout), layout.path("catalog"))
+    assert {r["row_count"] for r in report.collect()} == {0}

@@ -21,10 +21,10 @@ from trendmart.session import new_run_dir, use_utc
 from trendmart.sources import landing, staging
 from trendmart.sources.seed_csv import parse_seed_files, scan_seed_csv, staged_csv_files
 from trendmart.sources.tables import (
+    any_matches,
     append_table,
     conform,
     finish_replacements,
-    overwrite_partitions,
     overwrite_table,
     path_exists,
     read_table,
@@ -131,7 +131,7 @@ def run_hourly_ingest(spark: SparkSession, fetches: DataFrame, layout: Layout) -
 def _observed_append(df: DataFrame, path: str, schema, observation: Observation) -> bool:
     """Append rows while counting them; an empty batch appends nothing.
 
-    A replacement of the table that was cut short is finished first, so that it can't undo this append later.
+    Only the write is observed: a look whether there are rows would count too.
     """
     rows = conform(df, schema)
     if rows.isEmpty():
@@ -279,7 +279,7 @@ def stored_watermark(spark: SparkSession, layout: Layout):
     """The high-water mark recorded by the last build, or None when there is none."""
     if not path_exists(spark, layout.watermark):
         return None
-    row = spark.read.parquet(layout.watermark).first()
+    row = spark.read.schema("watermark string").parquet(layout.watermark).first()
     if row is None or row["watermark"] is None:
         return None
     return _dt.datetime.fromisoformat(row["watermark"])
@@ -296,16 +296,14 @@ def _upsert_batch(spark, layout, target, batch, exists, initial_curated, waterma
     batch_rows = batch.count()
     if batch_rows == 0:
         if not exists and initial_curated is not None:
-            overwrite_partitions(target, layout.curated_statistics, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
+            replace_partitions(target, layout.curated_statistics, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
         return {"written": False, "batch_rows": 0}
     if exists:
         days = [r[0] for r in batch.select(CURATED_PARTITION).distinct().collect()]
-        touched = target.where(F.col(CURATED_PARTITION).isin(days))
-        replace_partitions(curate.upsert_by_key(touched, batch, day=None), layout.curated_statistics,
-                           schemas.CURATED_STATISTICS, [CURATED_PARTITION])
+        merged = curate.upsert_by_key(target.where(F.col(CURATED_PARTITION).isin(days)), batch, day=None)
     else:
         merged = curate.upsert_by_key(target, batch)
-        overwrite_partitions(merged, layout.curated_statistics, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
+    replace_partitions(merged, layout.curated_statistics, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
     record_watermark(spark, layout, watermark, batch)
     return {"written": True, "batch_rows": batch_rows, "watermark": watermark.isoformat()}
 
@@ -441,11 +439,11 @@ def register_layer_tables(spark: SparkSession, locations: dict[tuple[str, str],
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema_name} LOCATION '{schema_root.rstrip('/')}/{schema_name}.db'")
         name = f"{schema_name}.{table}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        if path_exists(spark, path):
-            spark.catalog.createTable(name, path=path, source="parquet")
-        else:
-            spark.catalog.createTable(name, path=path, source="parquet", schema=declared[(schema_name, table)])
-        if _is_partitioned(spark, name):
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in declared[(schema_name, table)].fields)
+        by_day = any_matches(spark, f"{path}/{CURATED_PARTITION}=*")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
+                  + (f"PARTITIONED BY ({CURATED_PARTITION}) " if by_day else "") + f"LOCATION '{path}'")
+        if by_day:
             spark.catalog.recoverPartitions(name)
         registered = spark.table(name)
         one = registered.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
@@ -465,10 +463,6 @@ def scan_marts(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
-def _is_partitioned(spark: SparkSession, name: str) -> bool:
-    return any(c.isPartition for c in spark.catalog.listColumns(name))
-
-
 # Queries over a folder of input tables: each job runs in a fresh folder under
 # the shared folder and reports what it wrote, read back from its tables.
 

@@ -33,6 +33,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches a glob pattern."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop_path))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created for its own intermediate data.
 
@@ -62,10 +69,15 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def append_table(df: DataFrame, path: str, schema: StructType) -> bool:
-    """Append rows to a log table; an empty batch writes nothing.  Returns whether it wrote."""
+    """Append rows to a log table; an empty batch writes nothing.  Returns whether it wrote.
+
+    A replacement of the log that was cut short is finished first, so that it
+    can't undo this append later.
+    """
     staged = conform(df, schema)
     if staged.isEmpty():
         return False
+    finish_replacements(df.sparkSession, path, schema, [])
     staged.write.mode("append").parquet(path)
     return True
 

@@ -49,36 +49,56 @@ def with_category_name(stats: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.withColumn("category_name", name).drop("_lookup_id", "_lookup_region", "_lookup_name")
 
 
-def category_analytics(curated: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per region, day and category: distinct videos, views and the share of the region-day's views.
-
-    Rows with a null category id are left out, also of the share's
-    denominator; a region-day with zero views has a null share.
-    """
-    stats = curated.where(F.col("category_id").isNotNull()).select(
-        "region", "trending_date_parsed", "category_id", "video_id", "views"
-    )
-    named = with_category_name(stats, lookup)
-    rolled = named.groupBy("region", "trending_date_parsed", "category_id", "category_name").agg(
+def category_days(curated: DataFrame) -> DataFrame:
+    """Per region, day and category id: distinct videos and views.  Rows with a null category id are left out."""
+    return curated.where(F.col("category_id").isNotNull()).groupBy("region", "trending_date_parsed", "category_id").agg(
         F.count_distinct("video_id").alias("total_videos"), F.sum("views").alias("total_views")
     )
+
+
+def category_mart(days: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The category mart from its rows by category id: their names and the share of the region-day's views.
+
+    A region-day with zero views has a null share.
+    """
     day_views = F.sum("total_views").over(Window.partitionBy("region", "trending_date_parsed"))
     share = F.when(day_views != 0, F.col("total_views").cast("double") * 100.0 / day_views.cast("double"))
-    return conform(rolled.withColumn("view_share_pct", share), schemas.CATEGORY_ANALYTICS)
+    return conform(with_category_name(days, lookup).withColumn("view_share_pct", share), schemas.CATEGORY_ANALYTICS)
+
+
+def category_analytics(curated: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per region, day and category: distinct videos, views and the share of the region-day's views.
+
+    Rows are aggregated by category id first, so only the small result meets
+    the lookup.
+    """
+    return category_mart(category_days(curated), lookup)
+
+
+def with_category_list(channels: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Turn ``category_ids`` (an array of structs with ``category_id``) into ``categories``, the sorted names joined by commas.
+
+    Ids without a name, and a null id, are 'Unknown'.  The names of a region
+    are one map, so a channel meets them in one join, whatever its ids.
+    """
+    named = lookup.where(F.col("_lookup_id").isNotNull() & F.col("_lookup_name").isNotNull())
+    names = named.groupBy("_lookup_region").agg(
+        F.map_from_entries(F.collect_set(F.struct("_lookup_id", "_lookup_name"))).alias("_names"))
+    joined = channels.join(names, channels["region"] == names["_lookup_region"], "left")
+    name_of = lambda entry: F.coalesce(F.when(entry["category_id"].isNotNull(), F.col("_names")[entry["category_id"]]), F.lit(UNKNOWN_CATEGORY))
+    found = F.array_join(F.array_sort(F.array_distinct(F.transform("category_ids", name_of))), ",")
+    return joined.withColumn("categories", found).drop("category_ids", "_lookup_region", "_names")
 
 
 def channel_rollup(curated: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per channel and region over all days: distinct videos, views, mean engagement, category list."""
-    stats = curated.where(F.col("channel_title").isNotNull()).select(
-        "channel_title", "region", "category_id", "video_id", "views", "engagement_rate"
-    )
-    named = with_category_name(stats, lookup)
-    return named.groupBy("channel_title", "region").agg(
+    channels = curated.where(F.col("channel_title").isNotNull()).groupBy("channel_title", "region").agg(
         F.count_distinct("video_id").alias("total_videos"),
         F.sum("views").alias("total_views"),
         F.avg("engagement_rate").alias("avg_engagement_rate"),
-        F.array_join(F.array_sort(F.collect_set("category_name")), ",").alias("categories"),
+        F.collect_set(F.struct("category_id")).alias("category_ids"),
     )
+    return with_category_list(channels, lookup)
 
 
 def rank_in_region(channels: DataFrame) -> DataFrame:
@@ -120,6 +140,21 @@ def build_marts(curated: DataFrame, curated_reference: DataFrame) -> dict[str, D
     }
 
 
+MART_COLUMNS = (
+    "region", "trending_date_parsed", "category_id", "category_name", "channel_title", "total_videos", "total_views",
+    "total_likes", "total_comments", "avg_engagement_rate", "avg_like_ratio", "view_share_pct", "categories", "rank_in_region",
+)
+
+
+def all_marts(built: dict[str, DataFrame]) -> DataFrame:
+    """All rows of the marts in one table; ``mart`` says which, and columns that a mart lacks are null."""
+    rows = None
+    for name, mart in built.items():
+        one = mart.withColumn("mart", F.lit(name.removesuffix("_analytics")))
+        rows = one if rows is None else rows.unionByName(one, allowMissingColumns=True)
+    return rows.select("mart", *MART_COLUMNS)
+
+
 def _named_stats_sql(where: str) -> str:
     from trendmart.operators.curate import CURATED_REFERENCE_DATA_SQL
     return f"""
@@ -159,6 +194,18 @@ CHANNEL_ANALYTICS_SQL = f"""
     FROM g"""
 
 
+def _updated_marts_sql() -> str:
+    from trendmart.operators.curate import BUILD_CURATED_STATISTICS_SQL
+    built = {"trending": TRENDING_ANALYTICS_SQL, "category": CATEGORY_ANALYTICS_SQL, "channel": CHANNEL_ANALYTICS_SQL}
+    rows = " UNION ALL BY NAME ".join(
+        f"SELECT '{name}' AS mart, * FROM ({sql.replace('curated_stats', 'updated')})" for name, sql in built.items())
+    return f"WITH updated AS MATERIALIZED ({BUILD_CURATED_STATISTICS_SQL}) {rows}"
+
+
+# Reference SQL (DuckDB): the marts rebuilt from curated statistics after one curated build.
+UPDATED_MARTS_SQL = _updated_marts_sql()
+
+
 def category_region_gaps(curated: DataFrame, curated_reference: DataFrame) -> DataFrame:
     """Category ids that curated rows use in a region whose category list lacks them.
 

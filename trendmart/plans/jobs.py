@@ -8,7 +8,6 @@ executor costs a recomputation of one stage, never the whole lineage.
 """
 
 import datetime as _dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from trendmart import schemas
 from trendmart.functions import decode_path
 from trendmart.operators import curate, marts, normalize, quality, tags, upkeep
 from trendmart.operators.normalize import DEFAULT_RUN_TS
+from trendmart.plans.layout import CURATED_PARTITION, Layout, read_curated, read_reference
+from trendmart.plans.mart_updates import update_marts
 from trendmart.session import new_run_dir, use_utc
 from trendmart.sources import landing, staging
 from trendmart.sources.seed_csv import parse_seed_files, scan_seed_csv, staged_csv_files
@@ -33,54 +34,6 @@ from trendmart.sources.tables import (
     replace_partitions,
 )
 
-CURATED_PARTITION = "trending_date_parsed"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Locations of the layer tables under one root folder."""
-
-    root: str
-
-    def path(self, *parts: str) -> str:
-        return "/".join([self.root.rstrip("/"), *parts])
-
-    @property
-    def staging(self) -> str:
-        return self.path("staging")
-
-    @property
-    def raw_statistics(self) -> str:
-        return self.path("raw", "raw_statistics")
-
-    @property
-    def raw_reference_data(self) -> str:
-        return self.path("raw", "raw_reference_data")
-
-    @property
-    def curated_statistics(self) -> str:
-        return self.path("curated", "curated_statistics")
-
-    @property
-    def curated_reference_data(self) -> str:
-        return self.path("curated", "curated_reference_data")
-
-    def mart(self, name: str) -> str:
-        return self.path("enriched", name)
-
-    @property
-    def ingest_runs(self) -> str:
-        return self.path("ops", "ingest_runs")
-
-    @property
-    def bad_files(self) -> str:
-        return self.path("ops", "bad_files")
-
-    @property
-    def watermark(self) -> str:
-        return self.path("ops", "curated_watermark")
-
-
 LAYER_TABLES = (
     ("raw", "raw_statistics", schemas.RAW_STATISTICS),
     ("raw", "raw_reference_data", schemas.RAW_REFERENCE_DATA),
@@ -315,15 +268,6 @@ def refresh_curated_reference_data(spark: SparkSession, layout: Layout, raw_cate
     overwrite_table(latest, layout.curated_reference_data, schemas.CURATED_REFERENCE_DATA)
 
 
-def read_curated(spark: SparkSession, layout: Layout) -> DataFrame:
-    return read_table_or_empty(spark, layout.curated_statistics, schemas.CURATED_STATISTICS)
-
-
-def read_reference(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Curated categories; a missing table reads as empty, so every name becomes 'Unknown'."""
-    return read_table_or_empty(spark, layout.curated_reference_data, schemas.CURATED_REFERENCE_DATA)
-
-
 def build_enriched(spark: SparkSession, layout: Layout, curated: DataFrame | None = None,
                    reference: DataFrame | None = None) -> dict:
     """Rebuild and overwrite the three marts from curated statistics and categories.
@@ -351,7 +295,7 @@ def build_tag_mart(spark: SparkSession, layout: Layout, curated: DataFrame | Non
 def run_curated_build(spark: SparkSession, layout: Layout, initial_curated: DataFrame | None = None,
                       raw: DataFrame | None = None, raw_categories: DataFrame | None = None,
                       normalize_category_regions: bool = False) -> dict:
-    """Upsert curated statistics, refresh curated categories, then rebuild the three marts.
+    """Upsert curated statistics, refresh curated categories, then bring the three marts in line with them.
 
     With ``normalize_category_regions`` category regions are normalized as
     statistics regions are, so upper-case seed categories find their videos.
@@ -362,8 +306,7 @@ def run_curated_build(spark: SparkSession, layout: Layout, initial_curated: Data
         spark, layout.raw_reference_data, schemas.RAW_REFERENCE_DATA)
     upsert = upsert_curated_statistics(spark, layout, raw, initial_curated)
     refresh_curated_reference_data(spark, layout, raw_categories, normalize_category_regions)
-    enriched = build_enriched(spark, layout)
-    return {"upsert": upsert, **enriched}
+    return {"upsert": upsert, **update_marts(spark, layout)}
 
 
 # Quality and the full refresh.
@@ -533,6 +476,18 @@ def run_curated_build_query(spark: SparkSession, folder: str) -> DataFrame:
     return _mart_counts(spark, layout, with_curated=True)
 
 
+def update_marts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Marts of the curated table as it stands, brought in line with one curated build; all rows of the three."""
+    layout = _layout(spark, "mart-updates")
+    replace_partitions(read_table(spark, folder, "curated_stats"), layout.curated_statistics, schemas.CURATED_STATISTICS,
+                       [CURATED_PARTITION])
+    refresh_curated_reference_data(spark, layout, read_table(spark, folder, "raw_category_log"))
+    update_marts(spark, layout)
+    upsert_curated_statistics(spark, layout, read_table(spark, folder, "raw_stats_log"))
+    update_marts(spark, layout)
+    return marts.all_marts({name: read_table_or_empty(spark, layout.mart(name), schema) for _, name, schema in LAYER_TABLES[4:]})
+
+
 def build_enriched_query(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the three marts from the curated table and the category history."""
     layout = _layout(spark, "enriched")

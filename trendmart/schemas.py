@@ -7,6 +7,7 @@ writer selects the columns in the order given here.
 from pyspark.sql.types import (
     BinaryType,
     DateType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -75,6 +76,20 @@ CHANNEL_ANALYTICS = _schema(
     ("avg_engagement_rate", D), ("categories", S), ("rank_in_region", L),
 )
 
+# Partial results that the marts are kept up to date from.
+CATEGORY_DAYS = _schema(
+    ("region", S), ("category_id", S), ("total_videos", L), ("total_views", L), ("trending_date_parsed", DT)
+)
+EXACT = DecimalType(38, 18)
+CHANNEL_VIDEOS = _schema(
+    ("region", S), ("channel_title", S), ("category_id", S), ("video_id", S), ("views", L), ("rate", EXACT),
+    ("trending_date_parsed", DT),
+)
+CHANNEL_TOTALS = _schema(
+    ("region", S), ("channel_title", S), ("category_id", S), ("days", L), ("views", L), ("rates", EXACT), ("videos", L)
+)
+SEEN_PARTS = _schema(("part", S), ("version", S))
+
 TAG_ANALYTICS = _schema(
     ("region", S), ("tag", S), ("total_videos", L), ("total_views", L), ("avg_engagement_rate", D)
 )

@@ -107,21 +107,28 @@ def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_b
     remove_own_folder(spark, folder)
 
 
+def unfinished_copies(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that an earlier run completed but did not apply; ``pattern`` matches the file that marks them as complete."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [status.getPath().getParent().getParent() for status in fs.globStatus(marker) or []]
+    return [str(folder.toString()) for folder in folders if not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "applied"))]
+
+
+def mark_applied(spark: SparkSession, folder: str) -> None:
+    """Note in a folder of :func:`unfinished_copies` that its rows are in place."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "applied")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done).close()
+
+
 def finish_replacements(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> int:
     """Apply the complete copies that an earlier run left, and mark them as done; returns how many."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(_staging_of(path))
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    complete = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "*/rows/_SUCCESS")) or []
-    applied = 0
-    for status in complete:
-        rows = status.getPath().getParent()
-        done = jvm.org.apache.hadoop.fs.Path(rows.getParent(), "applied")
-        if not fs.exists(done):
-            overwrite_partitions(spark.read.schema(schema).parquet(rows.toString()), path, schema, partition_by)
-            fs.create(done).close()
-            applied += 1
-    return applied
+    folders = unfinished_copies(spark, f"{_staging_of(path)}/*/rows/_SUCCESS")
+    for folder in folders:
+        overwrite_partitions(spark.read.schema(schema).parquet(f"{folder}/rows"), path, schema, partition_by)
+        mark_applied(spark, folder)
+    return len(folders)
 
 
 def overwrite_partitions(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str]) -> None:

@@ -10,7 +10,21 @@ which are written under the cluster's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.operators import curate, marts, measures, normalize, outages, quality, reports, tags, trends, upkeep
+from trendmart.operators import (
+    breaks,
+    curate,
+    drift,
+    durations,
+    marts,
+    measures,
+    normalize,
+    outages,
+    quality,
+    reports,
+    tags,
+    trends,
+    upkeep,
+)
 from trendmart.session import use_utc
 from trendmart.sources import landing, staging
 from trendmart.sources.tables import read_table
@@ -328,3 +342,20 @@ def compact_raw_statistics(spark, folder):
 def reconcile_curated_with_raw(spark, folder):
     t = Inputs(spark, folder)
     return upkeep.reconcile_curated_with_raw(t.table("curated_stats"), t.table("raw_stats_log"))
+
+
+def counter_drift_by_day(spark, folder):
+    return drift.counter_drift_by_day(Inputs(spark, folder).table("curated_stats"))
+
+
+def trending_survival(spark, folder):
+    return durations.trending_survival(Inputs(spark, folder).table("curated_stats"))
+
+
+def days_to_trending(spark, folder):
+    t = Inputs(spark, folder)
+    return durations.days_to_trending(t.table("curated_stats"), t.lookup())
+
+
+def region_view_breaks(spark, folder):
+    return breaks.region_view_breaks(Inputs(spark, folder).trending())

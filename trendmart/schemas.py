@@ -90,6 +90,14 @@ CHANNEL_TOTALS = _schema(
 )
 SEEN_PARTS = _schema(("part", S), ("version", S))
 
+# Every video's number, and per region and day the set of its videos' numbers.
+VIDEO_NUMBERS = _schema(("video_id", S), ("number", L))
+VIDEO_BITMAPS = _schema(("region", S), ("bucket", L), ("videos", BinaryType()), ("trending_date_parsed", DT))
+
+VIDEO_METADATA_HISTORY = _schema(
+    ("video_id", S), ("region", S), ("valid_from", TS), ("valid_to", TS), ("title", S), ("channel_title", S), ("category_id", S)
+)
+
 TAG_ANALYTICS = _schema(
     ("region", S), ("tag", S), ("total_videos", L), ("total_views", L), ("avg_engagement_rate", D)
 )

@@ -79,7 +79,7 @@ def test_an_update_cut_short_is_made_up_for(spark, scratch_dir, monkeypatch, ste
 
     def cut_short(*args):
         calls.append(1)
-        if len(calls) == 2 or step == "_write_changes":
+        if len(calls) == 3 or step != "overwrite_table":
             raise RuntimeError("cut short")
         whole(*args)
 

@@ -37,9 +37,9 @@ from trendmart.sources.tables import (
 
 MARTS = {"trending_analytics": schemas.TRENDING_ANALYTICS, "category_analytics": schemas.CATEGORY_ANALYTICS,
          "channel_analytics": schemas.CHANNEL_ANALYTICS}
-# Partial results by day, of which an update replaces the changed days.
-BY_DAY = {"region_days": schemas.TRENDING_ANALYTICS, "category_days": schemas.CATEGORY_DAYS,
-          "channel_videos": schemas.CHANNEL_VIDEOS}
+# Small partial results, which an update writes whole; of the videos of channels it replaces the changed days.
+SMALL = {"region_days": schemas.TRENDING_ANALYTICS, "category_days": schemas.CATEGORY_DAYS,
+         "channel_totals": schemas.CHANNEL_TOTALS}
 NAMES = "category names"
 
 
@@ -93,8 +93,9 @@ def _write_changes(spark: SparkSession, layout: Layout, folder: str, changed: li
         conform(rows, schema).write.parquet(f"{folder}/{name}")
         return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
-    written(marts.trending_analytics(curated), "region_days", schemas.TRENDING_ANALYTICS)
-    written(marts.category_days(curated), "category_days", schemas.CATEGORY_DAYS)
+    for name, rows in (("region_days", marts.trending_analytics(curated)), ("category_days", marts.category_days(curated))):
+        others = read_table_or_empty(spark, layout.partial(name), SMALL[name]).where(~in_changed)
+        written(others.unionByName(rows), name, SMALL[name])
     after = written(channel_totals.channel_videos(curated), "channel_videos", schemas.CHANNEL_VIDEOS)
     known = read_table_or_empty(spark, layout.partial("channel_videos"), schemas.CHANNEL_VIDEOS)
     before, other_days = known.where(in_changed), known.where(~in_changed)
@@ -108,16 +109,17 @@ def _write_changes(spark: SparkSession, layout: Layout, folder: str, changed: li
 def _put_in_place(spark: SparkSession, layout: Layout, folder: str) -> None:
     """Take over the partial results of an update and write the marts from them; repeating it changes nothing."""
     staged = lambda name, schema: spark.read.schema(schema).parquet(f"{folder}/{name}")
-    for name, schema in BY_DAY.items():
-        overwrite_partitions(staged(name, schema), layout.partial(name), schema, [CURATED_PARTITION])
-    overwrite_table(staged("channel_totals", schemas.CHANNEL_TOTALS), layout.partial("channel_totals"), schemas.CHANNEL_TOTALS)
+    overwrite_partitions(staged("channel_videos", schemas.CHANNEL_VIDEOS), layout.partial("channel_videos"),
+                         schemas.CHANNEL_VIDEOS, [CURATED_PARTITION])
+    small = {name: staged(name, schema) for name, schema in SMALL.items()}
+    for name, rows in small.items():
+        overwrite_table(rows, layout.partial(name), SMALL[name])
 
-    current = lambda name, schema: read_table_or_empty(spark, layout.partial(name), schema)
     lookup = marts.category_lookup(read_reference(spark, layout))
-    channels = channel_totals.channels_of_totals(current("channel_totals", schemas.CHANNEL_TOTALS))
+    channels = channel_totals.channels_of_totals(small["channel_totals"])
     built = {
-        "trending_analytics": current("region_days", schemas.TRENDING_ANALYTICS),
-        "category_analytics": marts.category_mart(current("category_days", schemas.CATEGORY_DAYS), lookup),
+        "trending_analytics": small["region_days"],
+        "category_analytics": marts.category_mart(small["category_days"], lookup),
         "channel_analytics": marts.rank_in_region(marts.with_category_list(channels, lookup)),
     }
     for name, mart in built.items():

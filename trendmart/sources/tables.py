@@ -132,6 +132,13 @@ def finish_replacements(spark: SparkSession, path: str, schema: StructType, part
 
 
 def overwrite_partitions(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay as they are."""
-    writer = conform(df, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df``; other partitions stay as they are.
+
+    Rows are brought together by partition first, so a partition gets few
+    files, not one from every task; AQE splits large partitions over tasks.
+    """
+    rows = conform(df, schema)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)

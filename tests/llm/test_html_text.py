@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import random
+
 import pytest
 
 from trendmart.llm.html_text import extract_main_text, main_text
@@ -44,6 +46,36 @@ def test_one_huge_paragraph_does_not_cut_the_others():
     assert main_text("".join(f"<p>{line}</p>" for line in lines)) == "\n".join(lines)
 
 
+@pytest.mark.parametrize("part, text", {
+    "<h2 id='search-and-sharing'>Search and sharing</h2>": "Search and sharing",
+    f"<section id='related-work'><h2>Related work</h2><p>{LONG}</p></section>": f"Related work\n{LONG}",
+    f"<div class='related-work'><p>{LONG} <a href=/>More</a></p></div>": f"{LONG} More",
+    "<h1 class='page-header'>Title</h1>": "Title",
+    "<header><h1><a href=/>Title</a></h1></header>": "Title",
+    "<div class='related'><a href=/1>Another article</a></div>": "",
+    f"<div class='comments'><p>{LONG}</p></div>": "", "<nav id=toc>Contents</nav>": "", "<div class='ad-box'>Buy now</div>": "",
+}.items())
+@pytest.mark.parametrize("main", ["article", "main"])
+def test_parts_of_an_article(main, part, text):
+    page = f"<header>Site</header><{main}><p>{LONG}</p>{part}<p>{LONG}</p></{main}><footer>f</footer>"
+    assert main_text(page) == "\n".join([LONG, *([text] if text else []), LONG])
+
+
+def test_random_pages_equal_the_text_they_were_made_from():
+    chosen = random.Random(6)
+    names = ["", " id='comments-on-search'", " id=share-of-ads", " class='text intro'", " id='menu-2'"]
+    for _ in range(200):
+        lines = [f"{LONG} {i}" if chosen.random() < 0.6 else f"Line {i}" for i in range(chosen.randrange(1, 15))]
+        parts, extras = [], ["<nav><a href=/>Home</a></nav>", "<div class=sidebar><p>Side</p></div>", "<form><input>Send</form>", ""]
+        for line in lines:
+            tag = chosen.choice(["p", "h2", "div", "li", "blockquote"])
+            wrapped = f"<{tag}{chosen.choice(names)}>{line}</{tag}>"
+            parts.append(f"<section{chosen.choice(names)}>{wrapped}</section>" if chosen.random() < 0.3 else wrapped)
+            parts.append(chosen.choice(["", "", "<aside>More</aside>", "<div class=advert>Buy</div>"]))
+        page = f"<body>{chosen.choice(extras)}<article>{''.join(parts)}</article>{chosen.choice(extras)}</body>"
+        assert main_text(page) == "\n".join(lines), page
+
+
 def test_long_broken_markup_ends_soon():
     for page in ("<a href='" * 20_000, "<" * 100_000, "<div>" * 3_000 + "x", "&amp" * 100_000):
         main_text(page)

@@ -40,13 +40,20 @@ MARKS = frozenset(
     " footer contentinfo sidebar aside complementary widget related recommended share sharing social comment comments reply"
     " replies respond disqus popup modal overlay search login signup pagination pager toolbar skip hidden".split()
 )
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# Within an article or main element, other marks than these only count for elements that are mostly links.
+MARKS_WITHIN = MARKS & frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice"
+    " notices newsletter subscribe subscription paywall comment comments reply replies respond disqus popup modal overlay login"
+    " signup hidden".split()
+)
 # Elements that hold the main text by their meaning, and the marks that take it from them.
 MAIN = frozenset(("article", "main"))
 NOT_MAIN = frozenset("ad ads advert sponsored promo related recommended comment comments reply replies hidden".split())
 
 RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""")
-NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?![\w-])|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 PART = re.compile(r"[a-z]+")
 # Names that speak of another element, such as no-sidebar.
@@ -54,28 +61,38 @@ OTHERS = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]+")
 
 
 # What an element's own tag says of it; a marked one is judged by what it holds.
-KEPT, MARKED, DROPPED_WHOLE = range(3)
+KEPT, LINKS, MARKED, DROPPED_WHOLE = range(4)
 
 
-def _verdict(name: str, attributes: str) -> int:
-    if name in DROPPED:
+def _verdict(name: str, attributes: str, within: bool) -> int:
+    """``within`` says that the element lies in an article or main element.
+
+    There ids don't count, since many are made from headings, and a header is
+    the article's own.  A heading is never dropped for its name.
+    """
+    if name in DROPPED and not (within and name == "header"):
         return DROPPED_WHOLE
     if name in ("html", "body"):
         return KEPT
     if attributes.strip():
         if HIDDEN.search(attributes):
             return DROPPED_WHOLE
-        names = OTHERS.sub("", " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower())
-        if not (NOT_MAIN if name in MAIN else MARKS).isdisjoint(PART.findall(names)):
-            return MARKED
+        named = (a or b or c for kind, a, b, c in NAMED.findall(attributes) if not (within and kind.lower() == "id"))
+        parts = frozenset(PART.findall(OTHERS.sub("", " ".join(named).lower())))
+        if name in MAIN:
+            return MARKED if parts & NOT_MAIN else KEPT
+        if parts & MARKS and name not in HEADINGS and name != "header":
+            return MARKED if not within or parts & MARKS_WITHIN else LINKS
     return MARKED if name == "form" else KEPT
 
 
-def _dropped_elements(names: list[str], parents: list[int], verdicts: list[int], sizes: list[int]) -> list[bool]:
-    """Whether each element goes; elements come after their parents, and ``sizes`` counts their own text outside links."""
+def _dropped_elements(names: list[str], parents: list[int], verdicts: list[int], sizes: list[int], links: list[int]) -> list[bool]:
+    """Whether each element goes; elements come after their parents, and ``sizes`` and ``links`` count their own text outside and in links."""
     totals, outside = sizes.copy(), sizes.copy()  # all text in an element, and that outside the articles in it
+    linked = links.copy()
     for i in range(len(names) - 1, 0, -1):
         totals[parents[i]] += totals[i]
+        linked[parents[i]] += linked[i]
         outside[parents[i]] += outside[i] * (names[i] != "article")
     mains = [i for i, name in enumerate(names) if name in MAIN and verdicts[i] == KEPT]
     least = ARTICLE_SHARE * max((totals[i] if names[i] == "article" else outside[i] for i in mains), default=0)
@@ -88,6 +105,7 @@ def _dropped_elements(names: list[str], parents: list[int], verdicts: list[int],
     gone = [False] * len(names)
     for i in range(1, len(names)):
         idle = verdicts[i] == MARKED and not holds[i] and 2 * totals[i] <= totals[0]
+        idle |= verdicts[i] == LINKS and linked[i] >= totals[i]
         gone[i] = gone[parents[i]] or idle or verdicts[i] == DROPPED_WHOLE
     return gone
 
@@ -96,7 +114,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """Per block with text: the text, its characters outside links, and whether it lies in an article or main element."""
     page = RAW.sub(" ", page)
     # Per element, the page itself first.
-    names, parents, verdicts, sizes = [""], [0], [KEPT], [0]
+    names, parents, verdicts, sizes, links = [""], [0], [KEPT], [0], [0]
     in_main, in_link = [False], [False]
     pieces: list[tuple[str | None, int]] = []  # text and its element; None ends a line
     stack = [0]
@@ -105,7 +123,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         at = stack[-1]
         if text and verdicts[at] != DROPPED_WHOLE:
             pieces.append((text, at))
-            sizes[at] += 0 if in_link[at] else len(text.strip())
+            (links if in_link[at] else sizes)[at] += len(text.strip())
 
     end = 0
     for tag in TAG.finditer(page):
@@ -132,14 +150,15 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             stack.append(len(names))
             names.append(name)
             parents.append(parent)
-            verdicts.append(DROPPED_WHOLE if verdicts[parent] == DROPPED_WHOLE else _verdict(name, attributes))
+            verdicts.append(DROPPED_WHOLE if verdicts[parent] == DROPPED_WHOLE else _verdict(name, attributes, in_main[parent]))
             sizes.append(0)
+            links.append(0)
             in_main.append(in_main[parent] or name in MAIN)
             in_link.append(in_link[parent] or name == "a")
     add(page[end:])
     pieces.append((None, stack[-1]))
 
-    gone = _dropped_elements(names, parents, verdicts, sizes)
+    gone = _dropped_elements(names, parents, verdicts, sizes, links)
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     linked = 0

@@ -1,7 +1,10 @@
 """Licence notices and the places of the fixed phrases."""
 
+import random
+import tracemalloc
+
 from tests.llm.rows import documents, odd_documents, prose
-from trendmart.llm.license_scan import NOTICES, scan_licenses
+from trendmart.llm.license_scan import NOTICES, PHRASES, NoticeIndex, scan_licenses, scan_text
 
 
 def test_every_notice_is_found_inside_a_text(spark):
@@ -21,6 +24,34 @@ def test_phrases_places_and_missing_key_words(spark):
     assert (rows[3].labels, rows[3].score) == ("apache", 0.5)
 
 
+def test_labels_equal_a_plain_phrase_search():
+    chosen = random.Random(2)
+    keys = [(label, key.split()) for label, _, key in NOTICES]
+    index = NoticeIndex({word: chosen.randrange(50) for _, notice, _ in NOTICES for word in notice.split()})
+    for _ in range(300):
+        words = []
+        for _ in range(chosen.randrange(12)):
+            _, notice, _ = chosen.choice(NOTICES)
+            notice = notice.split()
+            words += notice[chosen.choice([0, 0, 1]) : chosen.choice([len(notice), len(notice), 3])]
+        longest = {}
+        for at in range(len(words)):
+            here = [(len(key), label) for label, key in keys if words[at : at + len(key)] == key]
+            if here:
+                longest[at] = max(here)[1]
+        base = {label for phrase, label in PHRASES.items() if f" {phrase} " in f" {' '.join(words)} "}
+        assert set(scan_text(" ".join(words), index)[5].split(",")) - {""} == base | set(longest.values())
+
+
+def test_a_very_long_text_of_one_word_takes_little_memory():
+    index = NoticeIndex({word: 1 for _, notice, _ in NOTICES for word in notice.split()})
+    tracemalloc.start()
+    assert scan_text("spdx " * 2_000_000, index)[5] == ""
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500_000_000
+
+
 def test_tags_names_and_file_headers(spark):
     expected = {
         "// SPDX-License-Identifier: Apache-2.0": "apache-2.0",

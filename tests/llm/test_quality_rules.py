@@ -58,6 +58,22 @@ def test_cutoffs_need_enough_labels_and_reject_junk(spark):
     assert kept.columns == frame.columns and kept.count() == len(texts) - 1
 
 
+def test_copies_of_a_labelled_text_count_once(spark):
+    # 1500 rows of one good text prove nothing about other documents.
+    texts = [prose(1, 60)] * 1500 + [" ".join(word + "$$$" for word in prose(7, 60).split())]
+    frame = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(1500)], LABELS)
+    assert judge_documents(frame, labels).where("not kept").count() == 0
+    assert keep_good_documents(frame, labels).count() == len(texts)
+
+
+def test_repeats_are_exact_in_very_long_texts(spark):
+    words = [f"{i:x}" for i in range(1_000_000)]
+    texts = [" ".join(words), " ".join([*words, *words[10:15]])]
+    rows = documents(spark, texts).select("doc_id", text_statistics(F.col("text"))["n_repeat_words"].alias("n")).collect()
+    assert {r.doc_id: r.n for r in rows} == {0: 0, 1: 10}
+
+
 def test_odd_rows_and_empty_tables(spark):
     frame = odd_documents(spark)
     labels = spark.createDataFrame([(None, None, None), (1, None, 0), (2, 1, None), (2, 1, None)], LABELS)

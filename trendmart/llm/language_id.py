@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmart.llm.columns import free_name
 from trendmart.llm.stored import stored
 
 UNDETERMINED = "und"
@@ -131,13 +132,15 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``documents`` with ``lang_pred``, ``score`` (0 to 1) and ``rejected``; only the text is read for them."""
+    """``documents`` with ``lang_pred``, ``score`` (0 to 1) and ``rejected``; only the text is read for them.
+
+    A result whose name is taken by a column of ``documents`` gets an underscore at its end.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score", "rejected"])
 
-    return documents.withColumn("_found", predicted("text")).select(
-        *documents.columns, "_found.lang_pred", "_found.score", "_found.rejected"
-    )
+    results = [F.col(f"found.{name}").alias(free_name(name, documents.columns)) for name in ("lang_pred", "score", "rejected")]
+    return documents.select(F.struct("*").alias("row"), predicted("text").alias("found")).select("row.*", *results)

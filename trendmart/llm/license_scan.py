@@ -111,34 +111,36 @@ def notice_word_frequencies(documents: DataFrame) -> dict[str, int]:
 
 
 class NoticeIndex:
-    """Postings of each notice's key words that are rarest in the corpus."""
+    """Per notice, the places of its key words that are rarest in the corpus."""
 
     def __init__(self, frequencies: dict[str, int]):
-        self.idf = {word: -math.log((n + 1) / (max(frequencies.values()) + 2)) for word, n in frequencies.items()}
+        self.words = frozenset(frequencies)
+        idf = {word: -math.log((n + 1) / (max(frequencies.values()) + 2)) for word, n in frequencies.items()}
         self.notices = []
-        self.postings: defaultdict[str, list[tuple[int, int]]] = defaultdict(list)
-        for at, (label, notice, key) in enumerate(NOTICES):
+        for label, notice, key in NOTICES:
             notice, key = notice.split(), key.split()
             start = next(i for i in range(len(notice)) if notice[i : i + len(key)] == key)
-            rare = sorted(range(start, start + len(key)), key=lambda i: (-self.idf[notice[i]], i))[:RARE_WORDS]
-            self.notices.append((label, notice, start, key, len(rare)))
-            for place in rare:
-                self.postings[notice[place]].append((at, place))
+            rare = sorted(range(start, start + len(key)), key=lambda i: (-idf[notice[i]], i))[:RARE_WORDS]
+            self.notices.append((label, notice, start, key, {place: notice[place] for place in rare}))
 
     def matches(self, words: list[str], places: dict[str, list[int]]) -> Iterator[tuple[str, float]]:
-        """Label and matched share of each notice whose key phrase stands in the text; the longest of those that start together."""
-        agreed: defaultdict[tuple[int, int], int] = defaultdict(int)
-        for word in sorted(places.keys() & self.postings.keys(), key=lambda w: -self.idf[w]):
-            for notice, place in self.postings[word]:
-                for found in places[word]:
-                    agreed[notice, found - place] += 1
+        """Label and matched share of each notice whose key phrase stands in the text; the longest of those that start together.
+
+        The postings of a notice's rare words are intersected from the
+        shortest on: only where that word stands are the others looked up.
+        """
         longest: dict[int, tuple[int, str, float]] = {}
-        for (notice, start), n in agreed.items():
-            label, text, key_start, key, rare = self.notices[notice]
-            first = start + key_start
-            if n == rare and words[first : first + len(key)] == key:
-                here = sum(0 <= start + i < len(words) and words[start + i] == word for i, word in enumerate(text))
-                longest[first] = max(longest.get(first, (0, "", 0.0)), (len(key), label, here / len(text)))
+        for label, text, key_start, key, rare in self.notices:
+            if not all(word in places for word in rare.values()):
+                continue
+            anchor = min(rare, key=lambda place: len(places[rare[place]]))
+            for found in places[rare[anchor]]:
+                start = found - anchor
+                first = start + key_start
+                agree = first >= 0 and all(words[start + place : start + place + 1] == [word] for place, word in rare.items())
+                if agree and words[first : first + len(key)] == key:
+                    here = sum(0 <= start + i < len(words) and words[start + i] == word for i, word in enumerate(text))
+                    longest[first] = max(longest.get(first, (0, "", 0.0)), (len(key), label, here / len(text)))
         yield from ((label, share) for _, label, share in longest.values())
 
 
@@ -147,7 +149,7 @@ def scan_text(text: str | None, index: NoticeIndex) -> tuple:
     words = WORD.findall(_lower(text))
     places: defaultdict[str, list[int]] = defaultdict(list)
     for i, word in enumerate(words):
-        if word in index.idf:
+        if word in index.words:
             places[word].append(i)
     starts, base = [], set()
     for phrase, label in PHRASES.items():

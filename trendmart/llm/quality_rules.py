@@ -40,29 +40,23 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a window of three words found twice or more in the text.
 
-    Windows are compared by hashes of 64 bits, less the bits that the position
-    takes.  Sorting puts equal windows side by side.
+    Windows are compared by hashes of 64 bits.  Sorting puts equal windows
+    side by side.
     """
 
     def from_hashes(hashes: Column) -> Column:
-        # The low bits of a key hold the window's position, the others its hash.
-        high = F.call_function("shiftleft", F.lit(-1).cast("long"), F.length(F.bin(F.size(hashes))))
-        return _let(high, lambda mask: from_mask(hashes, mask))
-
-    def from_mask(hashes: Column, mask: Column) -> Column:
         starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
-        keys = F.transform(
-            starts, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)).bitwiseAND(mask).bitwiseOR(i)
+        windows = F.transform(
+            starts, lambda h, i: F.struct(F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("hash"), i.alias("at"))
         )
-        return _let(F.sort_array(keys), lambda ordered: from_sorted(ordered, mask))
+        return _let(F.sort_array(windows), from_sorted)
 
-    def from_sorted(ordered: Column, mask: Column) -> Column:
-        def same(key: Column, other: Column) -> Column:
-            return F.coalesce(key.bitwiseXOR(other).bitwiseAND(mask) == 0, F.lit(False))
+    def from_sorted(ordered: Column) -> Column:
+        def same(window: Column, other: Column) -> Column:
+            return F.coalesce(window["hash"] == other["hash"], F.lit(False))
 
-        twice = F.filter(ordered, lambda k, j: same(k, F.get(ordered, j - 1)) | same(k, F.get(ordered, j + 1)))
-        places = F.sort_array(F.transform(twice, lambda k: k.bitwiseAND(F.bitwise_not(mask))))
-        return _let(places, covered)
+        twice = F.filter(ordered, lambda w, j: same(w, F.get(ordered, j - 1)) | same(w, F.get(ordered, j + 1)))
+        return _let(F.sort_array(F.transform(twice, lambda w: w["at"])), covered)
 
     def covered(places: Column) -> Column:
         steps = F.transform(places, lambda p, j: F.least(F.lit(3), F.coalesce(F.get(places, j + 1) - p, F.lit(3))))
@@ -149,10 +143,11 @@ def risk_controlled_cutoffs(
 ) -> DataFrame:
     """One row per stratum: its cutoff for every rule, null where none is safe.
 
-    ``statistics`` holds doc_id, the stratum and ``stats``.  With confidence
-    1 - ``doubt``, in every stratum at most ``max_false_rejection`` of the good
-    documents are rejected by the rules together.  A document is good if all
-    its labels say so; null labels are ignored.
+    ``statistics`` holds doc_id, the stratum, ``stats`` and ``text_hash``.  With
+    confidence 1 - ``doubt``, in every stratum at most ``max_false_rejection``
+    of the good documents are rejected by the rules together.  A document is
+    good if all its labels say so; null labels are ignored.  Copies of a text
+    count once, since the test needs independent draws.
     """
     good = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
@@ -161,7 +156,7 @@ def risk_controlled_cutoffs(
     tests = [(rule, cutoff) for rule, grid in RULES.items() for cutoff in grid]
     rejected = [F.count_if(_ratio(rule, F.col("stats")) > cutoff).alias(f"_{i}") for i, (rule, cutoff) in enumerate(tests)]
     counts = (
-        statistics.where(~base_failed(F.col("stats"))).join(good, "doc_id").groupBy(stratum)
+        statistics.where(~base_failed(F.col("stats"))).join(good, "doc_id").dropDuplicates([stratum, "text_hash"]).groupBy(stratum)
         .agg(F.count("*").alias("_good"), *rejected).withColumn("_strata", F.count("*").over(Window.partitionBy()))
     )
     each = counts.select(stratum, "_good", "_strata", F.explode(F.array(*[
@@ -177,8 +172,8 @@ def risk_controlled_cutoffs(
 
 
 def passes(stats: Column) -> Column:
-    """Whether a document passes the base rules and its stratum's cutoffs, which stand in columns named for the rules."""
-    over = [F.coalesce(_ratio(rule, stats) > F.col(rule), F.lit(False)) for rule in RULES]
+    """Whether a document passes the base rules and its stratum's ``cutoffs``."""
+    over = [F.coalesce(_ratio(rule, stats) > F.col("cutoffs")[rule], F.lit(False)) for rule in RULES]
     verdict = base_failed(stats)
     for failed in over:
         verdict = verdict | failed
@@ -186,8 +181,13 @@ def passes(stats: Column) -> Column:
 
 
 def _with_cutoffs(rows: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
-    limits = cutoffs.withColumnRenamed(stratum, "_stratum")
-    return rows.join(limits, rows[stratum].eqNullSafe(limits["_stratum"]), "left").drop("_stratum")
+    """Each row as a struct ``row``, so that no name can clash, and the cutoffs of its stratum as ``cutoffs``."""
+    limits = cutoffs.select(F.col(stratum).alias("stratum"), F.struct(*RULES).alias("cutoffs"))
+    return rows.select(F.struct("*").alias("row")).join(limits, F.col(f"row.{stratum}").eqNullSafe(limits["stratum"]), "left")
+
+
+def _statistics(documents: DataFrame, stratum: str) -> DataFrame:
+    return documents.select("doc_id", stratum, text_statistics(F.col("text")).alias("stats"), F.xxhash64("text").alias("text_hash"))
 
 
 def judge_documents(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -196,22 +196,22 @@ def judge_documents(documents: DataFrame, labels: DataFrame, stratum: str = "lan
     Repeated and null ids are judged row by row.  Without labels only the base
     rules reject.  The counts are stored once, so each text is read once.
     """
-    statistics = stored(documents.select("doc_id", stratum, text_statistics(F.col("text")).alias("stats")), "quality")
+    statistics = stored(_statistics(documents, stratum), "quality")
     cutoffs = stored(risk_controlled_cutoffs(statistics, labels, stratum), "quality-cutoffs")
-    judged = _with_cutoffs(statistics, cutoffs, stratum)
+    judged, stats = _with_cutoffs(statistics, cutoffs, stratum), F.col("row.stats")
     return judged.select(
-        "doc_id", stratum, "stats", base_failed(F.col("stats")).alias("base_failed"), passes(F.col("stats")).alias("kept")
+        "row.doc_id", f"row.{stratum}", "row.stats", base_failed(stats).alias("base_failed"), passes(stats).alias("kept")
     )
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The rows of ``documents`` that pass, with their columns as given.
 
+    A null text counts as empty and fails.  Repeated rows are kept or dropped
+    alike.  An empty table gives no rows.
     The texts never leave their tasks: counts are stored for the cutoffs, and
     taken again from each text when the rows are filtered.
     """
-    statistics = documents.select("doc_id", stratum, text_statistics(F.col("text")).alias("stats"))
-    labelled = statistics.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    labelled = _statistics(documents, stratum).join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     cutoffs = stored(risk_controlled_cutoffs(stored(labelled, "quality"), labels, stratum), "quality-cutoffs")
-    kept = _with_cutoffs(documents, cutoffs, stratum).where(_let(text_statistics(F.col("text")), passes))
-    return kept.select(*documents.columns)
+    return _with_cutoffs(documents, cutoffs, stratum).where(_let(text_statistics(F.col("row.text")), passes)).select("row.*")

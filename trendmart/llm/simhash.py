@@ -118,6 +118,6 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     Null ids come last.  Each task first drops all but its own best row of a
     group, so thousands of copies cost no more than a few.
     """
-    rows = stored(documents.withColumn("fingerprint", _fingerprints("text")), "simhash-texts")
-    best = Window.partitionBy("group").orderBy(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
-    return _grouped(rows).withColumn("_place", F.row_number().over(best)).where("_place = 1").select(*documents.columns)
+    rows = stored(documents.select(F.struct("*").alias("row"), _fingerprints("text").alias("fingerprint")), "simhash-texts")
+    best = Window.partitionBy("group").orderBy(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64("row.text"))
+    return _grouped(rows).withColumn("_place", F.row_number().over(best)).where("_place = 1").select("row.*")

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmart.llm.columns import free_name
 from trendmart.llm.stored import stored
 
 # Given names that mark the start of a full name, by gender.
@@ -186,7 +187,7 @@ def _corpus_conflicts(values: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_entities(documents: DataFrame, key: bytes) -> DataFrame:
-    """``documents`` with surrogates in ``text``, and ``n_replaced`` added.
+    """``documents`` with surrogates in ``text``, and ``n_replaced`` added (``n_replaced_`` if that name is taken).
 
     A null text stays null, and other columns stay as they are.  Rows that
     share an id, or have none, are rewritten each by its own text.
@@ -218,6 +219,8 @@ def replace_entities(documents: DataFrame, key: bytes) -> DataFrame:
             rows.append(("".join([*parts, text[end:]]) if spans else text, len(spans)))
         return pd.DataFrame(rows, columns=["text", "n_replaced"])
 
-    joined = documents.join(moves, documents["doc_id"].eqNullSafe(moves["_id"]), "left")
-    kept = [F.col("_new.text").alias("text") if c == "text" else documents[c] for c in documents.columns]
-    return joined.withColumn("_new", rewritten("text", "_moves")).select(*kept, F.col("_new.n_replaced").alias("n_replaced"))
+    rows = documents.select(F.struct("*").alias("row"))
+    joined = rows.join(moves, F.col("row.doc_id").eqNullSafe(moves["_id"]), "left")
+    kept = [F.col("new.text").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns]
+    count = F.col("new.n_replaced").alias(free_name("n_replaced", documents.columns))
+    return joined.select("row", rewritten("row.text", "_moves").alias("new")).select(*kept, count)

@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and
-the folder of tables.  All but the last return the columns of ``documents``.
+the folder of tables.  All but the last return the columns of ``documents``,
+with whatever columns the table has besides.
+
+In every stage a null text counts as empty, rows without an id are rows like
+any others, and an empty table gives an empty result.  Repeated rows are kept
+or dropped alike, except by the removal of near-duplicates, which leaves one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -38,13 +38,16 @@ def region_fetch_outages(requests: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over views named like the input tables).
-REGION_FETCH_OUTAGES_SQL = f"""
-    WITH f AS (
+REGION_RUNS_SQL = f"""
+    SELECT run_ts, region, bool_or(dataset = 'trending' AND ok) AND bool_or(dataset = 'categories' AND ok) AS ok
+    FROM (
       SELECT run_ts, {sql.normalize_region('region')} AS region, dataset,
              error IS NULL AND (CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END) AS ok
-      FROM fetch_log),
-    r AS (SELECT run_ts, region, bool_or(dataset = 'trending' AND ok) AND bool_or(dataset = 'categories' AND ok) AS ok
-          FROM f GROUP BY run_ts, region),
+      FROM fetch_log)
+    GROUP BY run_ts, region"""
+
+REGION_FETCH_OUTAGES_SQL = f"""
+    WITH r AS ({REGION_RUNS_SQL}),
     p AS (SELECT *, NOT bool_or(ok) OVER (PARTITION BY run_ts) AS blackout,
                  (SELECT min(n.run_ts) FROM r n WHERE n.region = r.region AND n.ok AND n.run_ts > r.run_ts) AS recovered,
                  (SELECT max(l.run_ts) FROM r l WHERE l.region = r.region AND l.ok AND l.run_ts < r.run_ts) AS before

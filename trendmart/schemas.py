@@ -6,6 +6,7 @@ writer selects the columns in the order given here.
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -21,7 +22,7 @@ def _schema(*fields):
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-S, L, D, DT, TS = StringType(), LongType(), DoubleType(), DateType(), TimestampType()
+S, L, D, DT, TS, B = StringType(), LongType(), DoubleType(), DateType(), TimestampType(), BooleanType()
 
 # Fetched API responses, one row per request of the hourly run.
 API_FETCHES = _schema(
@@ -98,6 +99,11 @@ VIDEO_METADATA_HISTORY = _schema(
     ("video_id", S), ("region", S), ("valid_from", TS), ("valid_to", TS), ("title", S), ("channel_title", S), ("category_id", S)
 )
 
+# What the watch over silent regions remembers of each region.
+REGION_SILENCE = _schema(
+    ("region", S), ("since", TS), ("run_ts", TS), ("trending_ok", B), ("categories_ok", B), ("clock", TS)
+)
+
 TAG_ANALYTICS = _schema(
     ("region", S), ("tag", S), ("total_videos", L), ("total_views", L), ("avg_engagement_rate", D)
 )

@@ -113,19 +113,23 @@ def ingest_run_summary(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _publish_as_json(spark, pattern: str, name=None) -> None:
-    """Give the part files that match ``pattern`` a ``.json`` name, found by one listing.
+def _publish_as_json(snapshots: DataFrame, root: str, keys: list[str], name=None) -> None:
+    """Give the files of these snapshots a ``.json`` name.
 
     The text writer names its files ``part-*.txt``; the raw load reads
-    ``.json`` files only.  ``name`` makes a file's new name from its folder.
+    ``.json`` files only.  Only the folders that the snapshots were written to
+    are listed, not the staging area's history.  ``keys`` are the folder levels
+    below the region, and ``name`` makes a file's new name from its folder.
     """
+    spark = snapshots.sparkSession
     jvm = spark.sparkContext._jvm
-    parts = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = parts.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.globStatus(parts) or []:
-        source = status.getPath()
-        target = name(source.getParent()) if name else source.getName()[: -len(".txt")] + ".json"
-        fs.rename(source, jvm.org.apache.hadoop.fs.Path(source.getParent(), target))
+    for row in snapshots.select(*keys).distinct().collect():
+        parts = jvm.org.apache.hadoop.fs.Path("/".join([root, "region=*", *(f"{key}={row[key]}" for key in keys), "part-*.txt"]))
+        fs = parts.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.globStatus(parts) or []:
+            source = status.getPath()
+            target = name(source.getParent()) if name else source.getName()[: -len(".txt")] + ".json"
+            fs.rename(source, jvm.org.apache.hadoop.fs.Path(source.getParent(), target))
 
 
 def land_trending_snapshots(snapshots: DataFrame, staging_root: str) -> None:
@@ -133,7 +137,7 @@ def land_trending_snapshots(snapshots: DataFrame, staging_root: str) -> None:
     root = f"{staging_root.rstrip('/')}/youtube/raw_statistics"
     (snapshots.select("document", "region", "date", "hour").write.mode("append").option("maxRecordsPerFile", 1)
      .partitionBy("region", "date", "hour").text(root))
-    _publish_as_json(snapshots.sparkSession, f"{root}/region=*/date=*/hour=*/part-*.txt")
+    _publish_as_json(snapshots, root, ["date", "hour"])
 
 
 def land_category_snapshots(snapshots: DataFrame, staging_root: str) -> None:
@@ -146,7 +150,7 @@ def land_category_snapshots(snapshots: DataFrame, staging_root: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("region", "date").text(root))
     region = lambda day: day.getParent().getName().removeprefix("region=")
-    _publish_as_json(snapshots.sparkSession, f"{root}/region=*/date=*/part-*.txt", lambda day: f"{region(day)}_category_id.json")
+    _publish_as_json(snapshots, root, ["date"], lambda day: f"{region(day)}_category_id.json")
 
 
 # Reference SQL (DuckDB) of the run summary.

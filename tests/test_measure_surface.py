@@ -77,3 +77,9 @@ def test_ranking_under_a_date_filter(marts):
     one_day = marts["trending"].where(F.col("trending_date_parsed") == day)
     got = evaluate(marts, "region_engagement_ranking", where={"trending_date_parsed": F.col("trending_date_parsed") == day})
     assert rounded(got) == rounded(measures.region_engagement_ranking(one_day).select("region", "region_engagement_rank"))
+
+
+def test_region_ranking_within_each_day(marts):
+    got = evaluate(marts, "region_engagement_ranking", by=["trending_date_parsed"])
+    daily = measures.region_engagement_ranking_by_day(marts["trending"])
+    assert rounded(got) == rounded(daily.select("trending_date_parsed", "region", "region_engagement_rank"))

@@ -102,10 +102,11 @@ def evaluate(marts: dict[str, DataFrame], name: str, by: Sequence[str] = (), whe
             value = F.when(F.col("_p") != 0, (F.col("total_views") - F.col("_p")).cast("double") / F.col("_p"))
         return shifted.select(*keys, "trending_date_parsed", value.alias(name))
     if name == "region_engagement_ranking":
-        _check(marts, [T], [], where)
+        _check(marts, [T], by, where)
         of_region = {c: where.pop(c) for c in list(where) if c == "region"}
-        per_region = _filtered(marts[T], where).groupBy("region").agg(F.avg("avg_engagement_rate").alias("_e"))
-        ranked = per_region.select("region", F.dense_rank().over(Window.orderBy(F.desc_nulls_last("_e")))
-                                   .cast("bigint").alias(name))
+        cells = [c for c in by if c != "region"]  # regions are ranked within each of these
+        per_region = _filtered(marts[T], where).groupBy(*cells, "region").agg(F.avg("avg_engagement_rate").alias("_e"))
+        rank = F.dense_rank().over(Window.partitionBy(*cells).orderBy(F.desc_nulls_last("_e")))
+        ranked = per_region.select(*cells, "region", rank.cast("bigint").alias(name))
         return _filtered(ranked, of_region)
     raise ValueError(f"unknown measure {name!r}; known: {', '.join(MEASURES)}")

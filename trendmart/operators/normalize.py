@@ -146,7 +146,7 @@ def raw_load_summary(docs: DataFrame, seed_rows: DataFrame, run_ts: str = DEFAUL
         F.sum(F.when(good & (F.col("route") == "statistics_json"), items)).alias("statistics_rows"),
         F.sum(F.when(good & (F.col("route") == "categories_json"), items)).alias("category_rows"),
         F.count_if(~good).alias("failed_files"),
-        F.count_if(good).alias("loaded_files"),
+        F.count_if(good & (F.col("piece") == 0)).alias("loaded_files"),
     )
     seeds = seed_rows.agg(
         F.count("*").alias("statistics_rows"), F.lit(0).alias("category_rows"),

@@ -121,7 +121,7 @@ def _load_parsed(spark, docs, parsed, seed_rows, layout, run_ts) -> dict:
     wrote_categories = _observed_append(normalize.build_raw_reference_data(docs, run_ts, parsed),
                                         layout.raw_reference_data, schemas.RAW_REFERENCE_DATA, categories_seen)
     routed = parsed.observe(
-        files_seen, F.count_if(F.col("problem").isNull()).alias("loaded"),
+        files_seen, F.count_if(F.col("problem").isNull() & (F.col("piece") == 0)).alias("loaded"),
         F.count_if(F.col("problem").isNotNull()).alias("failed"))
     dataset = F.when(F.col("route") == "statistics_json", F.lit("statistics")).otherwise(F.lit("categories"))
     bad = routed.where(F.col("problem").isNotNull()).select(

@@ -4,7 +4,8 @@ import os
 
 from trendmart.operators.normalize import normalize_seed_statistics
 from trendmart.plans import jobs
-from trendmart.sources.seed_csv import parse_seed_files, scan_seed_csv
+from trendmart.sources.seed_csv import parse_seed_files
+from trendmart.sources.seed_csv_folder import scan_seed_csv
 
 FIRST = ('video_id,trending_date,title,channel_title,category_id,publish_time,tags,views,likes,dislikes,'
          'comment_count,thumbnail_link,comments_disabled,ratings_disabled,video_error_or_removed,description\n'

@@ -20,7 +20,8 @@ from trendmart.plans.layout import CURATED_PARTITION, Layout, read_curated, read
 from trendmart.plans.mart_updates import update_marts
 from trendmart.session import new_run_dir, use_utc
 from trendmart.sources import landing, staging
-from trendmart.sources.seed_csv import parse_seed_files, scan_seed_csv, staged_csv_files
+from trendmart.sources.seed_csv import parse_seed_files, staged_csv_files
+from trendmart.sources.seed_csv_folder import parse_seed_folder
 from trendmart.sources.tables import (
     any_matches,
     append_table,
@@ -149,13 +150,28 @@ def run_raw_load_from_files(spark: SparkSession, staging_root: str, layout: Layo
     responses); without it each line is a document (JSON Lines, as the
     ingest job lands them).
     """
+    use_utc(spark)
     docs = staging.scan_staging_files(spark, staging_root, whole_file=whole_file, json_only=True)
     statistics_root = f"{staging_root.rstrip('/')}/youtube/raw_statistics"
-    if path_exists(spark, statistics_root):
-        seeds = scan_seed_csv(spark, statistics_root, root=staging_root)
-    else:
-        seeds = spark.createDataFrame([], schemas.SEED_ROWS)
-    return run_raw_load(spark, docs, seeds, layout, run_ts)
+    if not path_exists(spark, statistics_root):
+        return run_raw_load(spark, docs, spark.createDataFrame([], schemas.SEED_ROWS), layout, run_ts)
+    scratch = new_run_dir(spark, "seed-csv")
+    try:
+        parsed = parse_seed_folder(spark, statistics_root, staging_root, scratch)
+        result = run_raw_load(spark, docs, parsed.where("problem is null").drop("problem"), layout, run_ts)
+        result["summary"]["failed_files"] += _report_bad_seed_files(parsed, layout, run_ts)
+        return result
+    finally:
+        remove_own_folder(spark, scratch)
+
+
+def _report_bad_seed_files(parsed: DataFrame, layout: Layout, run_ts: str) -> int:
+    """Add the CSV files that couldn't be loaded to the log of bad files; returns their number."""
+    bad = parsed.where("problem is not null").select(
+        decode_path(F.col("source_file")).alias("path"), F.lit("statistics").alias("dataset"),
+        F.col("problem").alias("error"), F.lit(run_ts).alias("run_ts"))
+    bad.write.mode("append").parquet(layout.bad_files)
+    return bad.count()
 
 
 def load_seed_csv_files(spark: SparkSession, files: DataFrame, layout: Layout, run_ts: str = DEFAULT_RUN_TS) -> dict:
@@ -168,11 +184,7 @@ def load_seed_csv_files(spark: SparkSession, files: DataFrame, layout: Layout, r
     try:
         good = parsed.where("problem is null").drop("problem")
         written = append_table(normalize.normalize_seed_statistics(good, run_ts), layout.raw_statistics, schemas.RAW_STATISTICS)
-        bad = parsed.where("problem is not null").select(
-            decode_path(F.col("source_file")).alias("path"), F.lit("statistics").alias("dataset"),
-            F.col("problem").alias("error"), F.lit(run_ts).alias("run_ts"))
-        bad.write.mode("append").parquet(layout.bad_files)
-        return {"statistics_written": written, "failed_files": bad.count()}
+        return {"statistics_written": written, "failed_files": _report_bad_seed_files(parsed, layout, run_ts)}
     finally:
         remove_own_folder(spark, folder)
 

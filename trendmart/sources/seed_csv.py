@@ -1,9 +1,10 @@
 """Reading the historical CSV seed files into seed cells, bound by column name.
 
 Files may order their columns differently, lack some, carry any number of
-extras or hold stray bytes, so each file is parsed by its own header.  A
-quoted cell may span lines, so a file is read in order by one task; files are
-read in parallel.  The rows leave the task in batches of bounded size.
+extras or hold stray bytes, so each file is parsed by its own header.  Files
+held as values of a table are read here, one at a time by a task; those of a
+folder, which may be larger, in ``seed_csv_folder``.  The rows leave the task in
+batches of bounded size.
 """
 
 import csv
@@ -14,17 +15,16 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart import schemas
 from trendmart.functions import decode_path, route_of_path
-from trendmart.sources.staging import relative_to
 
 ROWS_PER_BATCH = 10_000
 # Private-use characters that stand for a carriage return within a line, and for the end of a file.
-_RETURN = "\ue000\ue001\ue000"
-_END = "\ue001 end of file \ue001"
+RETURN = "\ue000\ue001\ue000"
+END = "\ue001 end of file \ue001"
 
 
 def _records(content: bytes) -> Iterator[list[str]]:
@@ -33,15 +33,15 @@ def _records(content: bytes) -> Iterator[list[str]]:
 
     def lines() -> Iterator[str]:
         for line in text:
-            yield re.sub(r"\r(?!\n)", _RETURN, line)
-        yield _END  # a record of its own, unless a quoted cell is still open
+            yield re.sub(r"\r(?!\n)", RETURN, line)
+        yield END  # a record of its own, unless a quoted cell is still open
 
     csv.field_size_limit(sys.maxsize)
     for record in csv.reader(lines()):
-        if record and record != [_END]:
-            if _END in record[-1]:
+        if record and record != [END]:
+            if END in record[-1]:
                 raise ValueError("the file ends inside a quoted cell")
-            yield [cell.replace(_RETURN, "\r") for cell in record]
+            yield [cell.replace(RETURN, "\r") for cell in record]
 
 
 def file_problem(content: bytes | None) -> str | None:
@@ -91,16 +91,3 @@ def parse_seed_files(files: DataFrame) -> DataFrame:
 def staged_csv_files(files: DataFrame) -> DataFrame:
     """Those of the listed files that are historical statistics in CSV."""
     return files.where(route_of_path(decode_path(F.col("path"))) == "statistics_csv")
-
-
-def scan_seed_csv(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Seed cells of every ``.csv`` file under ``path``: ``source_file``, ``row_no`` and the named cells.
-
-    ``source_file`` is the file's path relative to ``root`` (default: the
-    parent of ``path``), percent-encoded as listed.  Bad files give no rows.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.csv").load(path))
-    relative = relative_to(F.col("_metadata.file_path"), root or path.rstrip("/").rsplit("/", 1)[0])
-    parsed = parse_seed_files(files.select(relative.alias("path"), "content"))
-    return parsed.where("problem is null").drop("problem")

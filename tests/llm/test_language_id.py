@@ -26,8 +26,15 @@ def test_sample_stays_bounded_when_an_id_repeats(spark):
     assert labelled_sample(frame, size=7).count() == 7
 
 
+def test_sample_holds_the_lowest_hashes_and_copies_once(spark):
+    texts = [prose(i, 5) for i in range(3000)]
+    frame = documents(spark, texts + texts[:1] * 1000, langs=["en"] * 4000)
+    lowest = frame.selectExpr("text", "xxhash64(text) AS hash").distinct().orderBy("hash").limit(50)
+    assert {r.text for r in labelled_sample(frame, size=50).collect()} == {r.text for r in lowest.collect()}
+
+
 def test_odd_rows_and_empty_tables(spark):
-    frame = odd_documents(spark).drop("score")
+    frame = odd_documents(spark)
     model = fit_languages(frame)
     rows = identify_languages(frame, model).collect()
     assert len(rows) == frame.count()

@@ -74,17 +74,19 @@ def cluster(vectors: np.ndarray, k: int = CENTROIDS) -> np.ndarray:
 
 
 def labelled_sample(documents: DataFrame, size: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """At most ``size`` texts with a letter per language, chosen by a hash of the id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = stored(
-        usable.select("lang", "doc_id").withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size)
-        .select("doc_id").distinct(), "language-sample-ids",
-    )
-    # An id may repeat in any number of rows, so the rows are counted again.
-    texts = usable.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    return stored(texts.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place"), "language-sample")
+    """At most ``size`` different texts with a letter per language: those with the lowest hashes.
+
+    A bound on the hash leaves about twice as many to sort, however many rows
+    a language has and however many tasks read them.  Copies count once.
+    """
+    usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("text").alias("_hash"))
+    known = stored(usable.groupBy("lang").agg(F.approx_count_distinct("_hash").alias("_texts")), "language-sizes")
+    low = F.col("_hash") / 2.0**64 + 0.5 < 2.0 * size / F.col("_texts")
+    few = usable.join(known, "lang").where(low | (F.col("_texts") < 2 * size)).select("lang", "text", "_hash").distinct()
+    order = Window.partitionBy("lang").orderBy("_hash", "text")
+    return stored(few.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size)
+                  .select("lang", "text"), "language-sample")
 
 
 class LanguageModel:
@@ -123,7 +125,7 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
     idf = np.log((texts + 1) / (seen + 1)) + 1
 
     def centroids(rows: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.array([_vector(text, idf) for text in rows.sort_values("doc_id")["text"]])
+        vectors = np.array([_vector(text, idf) for text in rows["text"].sort_values()])
         found = cluster(vectors)
         reach = np.quantile((vectors @ found.T).max(1), REJECTED_SHARE)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(found), "reach": np.float32(reach)})

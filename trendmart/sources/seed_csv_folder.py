@@ -24,6 +24,7 @@ from trendmart.session import new_run_dir
 from trendmart.sources.seed_csv import END, RETURN, ROWS_PER_BATCH
 from trendmart.sources.staging import relative_to
 
+CHARS_PER_BATCH = 4 << 20
 # One row per record, per line of a record that crosses ranges, and per range (only there ``ends_open`` is set).
 # ``if_closed`` and ``if_open`` number the record within its range, or count the range's records, on each assumption.
 RANGE_ROWS = ("source_file string, start long, line long, if_closed long, if_open long, cells array<string>, "
@@ -105,7 +106,14 @@ def _range_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = ((*key, *row) for key, group in itertools.groupby(lines, lambda line: line[:2])
             for row in read_range(line[2] for line in group))
     names = [column.split()[0] for column in RANGE_ROWS.split(", ")]
-    while part := list(itertools.islice(rows, ROWS_PER_BATCH)):
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += len(row[-2] or "") + sum(map(len, row[-4] or ()))
+        if len(part) == ROWS_PER_BATCH or size > CHARS_PER_BATCH:
+            yield pd.DataFrame(part, columns=names, dtype=object)
+            part, size = [], 0
+    if part:
         yield pd.DataFrame(part, columns=names, dtype=object)
 
 

@@ -3,11 +3,12 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from trendmart.llm import vector_search
-from trendmart.llm.vector_search import top_k
+from trendmart.llm.vector_search import KdTree, parts, top_k
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -47,3 +48,21 @@ def test_large_and_small_vectors_multiply_exactly(spark, monkeypatch):
     got = [tuple(r) for r in top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()]
     big = 256 * (2**30 + 128) * 768
     assert sorted(got) == [(0, 1, 1, big + 256), (0, 2, 2, big)]
+
+
+@pytest.mark.parametrize("n", [10_000, 600_000, 3_000_000])
+def test_vectors_sent_grow_no_faster_than_the_table(n):
+    shards, blocks = parts(n, 64 * n, n // 50, 64 * n // 50)
+    assert n * blocks + n // 50 * shards <= 3 * n
+    assert 64 * n / shards <= vector_search.GROUP_VALUES
+
+
+def test_many_queries_share_one_search_of_a_tree():
+    chosen = np.random.default_rng(3)
+    points = np.floor(chosen.normal(0, 4, (3000, 5)))  # coarse, so with ties
+    ids = chosen.permutation(3000)
+    found = KdTree(ids, points).search(ids[:400], points[:400], np.full(400, -np.inf), 5)
+    got = sorted(zip(*(part.tolist() for part in found)))
+    want = [(q, i, s) for q, x in zip(ids[:400].tolist(), points[:400])
+            for s, i in sorted(((s, i) for s, i in zip((points @ x).tolist(), ids.tolist()) if i != q), key=lambda h: (-h[0], h[1]))[:5]]
+    assert got == sorted(want)

@@ -1,19 +1,20 @@
 """Exact top-k search by inner product, with a KD-tree per shard.
 
-Vectors are dealt into shards of bounded size, and each shard is cut by median
-splits into boxes that fit their points tightly.  No point of a box can score
-higher against a query than the box's best corner, so boxes are visited best
-first, and the search of a shard ends at the first box whose bound is below the
-k-th best score so far.
-
-Queries travel in blocks.  Each block first searches one shard; the k-th
-scores found there start the search of all other shards, which can then skip
-most boxes of data that has clusters.
+Vectors are dealt into shards, and each shard is cut by median splits into
+boxes that fit their points tightly.  No point of a box can score higher
+against a query than the box's best corner, so a box is skipped by all queries
+whose k-th best score so far is above that bound.  The others are compared with
+its points by one matrix product.
+
+Each query first searches one shard.  The k-th score found there starts its
+search of all other shards, which can then skip most boxes of data that has
+clusters.
+
+A shard meets many queries at a time, so vectors are sent once for every
+``BLOCK_QUERIES`` queries, and queries once for every shard.
 """
 
-import heapq
 import math
-import pickle
 
 import numpy as np
 import pandas as pd
@@ -23,12 +24,15 @@ from pyspark.sql import functions as F
 from trendmart.llm.stored import stored
 
 SCALE = 256
-SHARD_ROWS = 4096
-BLOCK_QUERIES = 256
+SHARD_ROWS = 4096  # smaller shards are not worth a task
+SPREAD = 64  # shards beyond this number are made only when their vectors would exceed GROUP_VALUES
+BLOCK_QUERIES = 65536
+GROUP_VALUES = 2**22  # components of the vectors or queries that a task holds at once
+CHUNK_QUERIES = 2048  # queries that share a matrix product
 LEAF_ROWS = 128
 LONG = np.iinfo(np.int64)
 
-HITS = "block long, query_id long, vec_id long, score long"
+HITS = "query_id long, vec_id long, score long"
 
 
 def _integers(vectors: pd.Series) -> np.ndarray:
@@ -49,8 +53,7 @@ class KdTree:
 
     def __init__(self, ids: np.ndarray, points: np.ndarray):
         self.rows, self.low, self.high, self.children = [], [], [], []
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.points = ids[order], points[order]
+        self.ids, self.points = ids, points
         self._split(np.arange(len(ids)))
         self.low, self.high = np.array(self.low), np.array(self.high)
 
@@ -69,35 +72,67 @@ class KdTree:
             self.children[node] = (self._split(rows[order[:middle]]), self._split(rows[order[middle:]]))
         return node
 
-    def exact(self) -> "KdTree":
-        self.points, self.low, self.high = _whole(self.points), _whole(self.low), _whole(self.high)
-        return self
-
-    def search(self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+    def search(self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, row id and score of each query's k best rows that reach its floor; ties go to smaller ids."""
         positive = np.maximum(queries, 0)
         bounds = positive @ self.high.T + (queries - positive) @ self.low.T
-        hits = []
-        for query_id, query, floor, bound in zip(ids, queries, floors, bounds):
-            best: list[tuple[int, int]] = []  # the worst of the k on top
-            boxes = [(-bound[0], 0)]
-            while boxes and -boxes[0][0] >= floor:
-                node = heapq.heappop(boxes)[1]
-                for child in self.children[node]:
-                    heapq.heappush(boxes, (-bound[child], child))
-                rows = self.rows[node]
-                scores = self.points[rows] @ query
-                for at in np.flatnonzero(scores >= floor):
-                    if self.ids[rows[at]] != query_id:
-                        entry = (scores[at], -int(self.ids[rows[at]]))
-                        if len(best) < k:
-                            heapq.heappush(best, entry)
-                        elif entry > best[0]:
-                            heapq.heapreplace(best, entry)
-                        if len(best) == k:
-                            floor = max(floor, best[0][0])
-            hits += [(int(query_id), -row, int(score)) for score, row in best]
-        return hits
+        floors = floors.copy()
+        scores = np.full((len(ids), k), -math.inf, queries.dtype)  # the best so far, in order
+        found = np.full((len(ids), k), LONG.max)
+        boxes = [0]
+        while boxes:
+            node = boxes.pop()
+            near = np.flatnonzero(bounds[:, node] >= floors)
+            if not len(near):
+                continue
+            # The child that promises more is on top.
+            boxes += sorted(self.children[node], key=lambda child: bounds[near, child].sum())
+            for rows in np.split(self.rows[node], range(LEAF_ROWS, len(self.rows[node]), LEAF_ROWS)):
+                self._compare(rows, near, ids, queries, floors, scores, found)
+        query, place = np.nonzero(scores > -math.inf)
+        return ids[query], found[query, place], scores[query, place]
+
+    def _compare(self, rows, near, ids, queries, floors, scores, found) -> None:
+        """Put the leaf's rows that reach the floors of the queries ``near`` among the best, and raise the floors."""
+        if not len(rows):
+            return
+        k = scores.shape[1]
+        reached = queries[near] @ self.points[rows].T
+        hit = (reached >= floors[near, None]) & (self.ids[rows] != ids[near, None])
+        some = hit.any(1)
+        near, reached, hit = near[some], reached[some], hit[some]
+        reached[~hit] = -math.inf
+        reached = np.concatenate([scores[near], reached], 1)
+        owners = np.concatenate([found[near], np.broadcast_to(self.ids[rows], hit.shape)], 1)
+        order = np.argsort(owners, 1, kind="stable")
+        order = np.take_along_axis(order, np.argsort(-np.take_along_axis(reached, order, 1), 1, kind="stable"), 1)[:, :k]
+        scores[near] = np.take_along_axis(reached, order, 1)
+        found[near] = np.take_along_axis(owners, order, 1)
+        floors[near] = np.maximum(floors[near], scores[near, -1])
+
+
+def _search_shard(vectors: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The best rows of one shard for a block of queries; a query without a floor takes any score."""
+    hits = [np.empty((3, 0), np.int64)]
+    if len(vectors) and len(asked):
+        points, queries = _integers(vectors["embedding"]), _integers(asked["embedding"])
+        if object in (points.dtype, queries.dtype):  # a product of both is exact in Python integers alone
+            points, queries = _whole(points), _whole(queries)
+        tree = KdTree(vectors["vec_id"].to_numpy(), points)
+        ids = asked["query_id"].to_numpy()
+        floors = np.array([-math.inf if pd.isna(f) or f == LONG.min else int(f) for f in asked["floor"]], queries.dtype)
+        for at in range(0, len(ids), CHUNK_QUERIES):
+            part = slice(at, at + CHUNK_QUERIES)
+            query_ids, found, scores = tree.search(ids[part], queries[part], floors[part], k)
+            scores = np.array([min(max(int(s), LONG.min), LONG.max) for s in scores], np.int64)
+            hits.append(np.array([query_ids, found, scores]))
+    return pd.DataFrame(np.concatenate(hits, 1).T, columns=["query_id", "vec_id", "score"])
+
+
+def parts(n: int, values: int, n_asked: int, asked_values: int) -> tuple[int, int]:
+    """Into how many shards the vectors go, and into how many blocks the queries, by their numbers and components."""
+    shards = max(min(math.ceil(n / SHARD_ROWS), SPREAD), math.ceil(values / GROUP_VALUES), 1)
+    return shards, max(math.ceil(n_asked / BLOCK_QUERIES), math.ceil(asked_values / GROUP_VALUES), 1)
 
 
 def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
@@ -115,59 +150,33 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
         & F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)))
     )
     rows = vectors.where(usable).select("vec_id", "embedding", F.size("embedding").alias("width"))
-    n = rows.count()
-    shards = math.ceil(max(n, 1) / SHARD_ROWS)
-    asked = rows.where(is_query).groupBy("vec_id").agg(F.max("embedding").alias("embedding")).withColumn("width", F.size("embedding"))
-    blocks = math.ceil(max(rows.where(is_query).count(), 1) / BLOCK_QUERIES)
-
-    def grow(rows: pd.DataFrame) -> pd.DataFrame:
-        tree = KdTree(rows["vec_id"].to_numpy(), _integers(rows["embedding"]))
-        return pd.DataFrame({"width": rows["width"][:1], "shard": rows["shard"][:1], "tree": [pickle.dumps(tree)]})
-
-    def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        packed = pickle.dumps((rows["vec_id"].to_numpy(), _integers(rows["embedding"])))
-        return pd.DataFrame({"width": rows["width"][:1], "block": rows["block"][:1], "queries": [packed]})
-
-    def search(pair: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for tree, queries, block, floors in zip(pair["tree"], pair["queries"], pair["block"], pair["floors"]):
-            ids, points = pickle.loads(queries)
-            known = {f["query_id"]: f["floor"] for f in floors} if floors is not None else {}
-            tree = pickle.loads(tree)
-            if object in (tree.points.dtype, points.dtype):  # a product of both is exact in Python integers alone
-                tree, points = tree.exact(), _whole(points)
-            start = np.array([known.get(i, -math.inf) for i in ids], object)
-            found += [(block, *hit) for hit in tree.search(ids, points, start, k)]
-        hits = pd.DataFrame(found, columns=["block", "query_id", "vec_id", "score"])
-        hits["score"] = [min(max(s, LONG.min), LONG.max) for s in hits["score"]]
-        return hits.astype("int64")
-
-    def dealt(into: int):
-        return F.pmod(F.xxhash64("vec_id"), F.lit(into))
-
-    trees = stored(
-        rows.withColumn("shard", dealt(shards)).groupBy("width", "shard").applyInPandas(grow, "width int, shard long, tree binary"),
-        "trees",
-    )
-    queries = stored(
-        asked.withColumn("block", dealt(blocks)).groupBy("width", "block")
-        .applyInPandas(gather, "width int, block long, queries binary"),
-        "query-blocks",
+    asked = stored(
+        rows.where(is_query).groupBy(F.col("vec_id").alias("query_id")).agg(F.max("embedding").alias("embedding"))
+        .withColumn("width", F.size("embedding")),
+        "queries",
     )
+    sizes = F.count("*"), F.coalesce(F.sum("width"), F.lit(0))
+    (n, values), (n_asked, asked_values) = rows.agg(*sizes).first(), asked.agg(*sizes).first()
+    shards, blocks = parts(n, values, n_asked, asked_values)
 
-    def searched(blocks: DataFrame) -> DataFrame:
-        # One pair of a tree and a block at a time is in memory.
-        return blocks.join(trees, ["width", "shard"]).groupBy("width", "shard", "block").applyInPandas(search, HITS)
+    def dealt(name: str, into: int):
+        return F.pmod(F.xxhash64(name), F.lit(into))
 
-    home = F.pmod("block", F.lit(shards))
-    no_floors = F.lit(None).cast("array<struct<query_id:bigint,floor:bigint>>")
-    first = stored(searched(queries.withColumn("shard", home).withColumn("floors", no_floors)), "hits")
-    floors = (
-        first.groupBy("block", "query_id").agg(F.min("score").alias("floor"), F.count("*").alias("_n")).where(F.col("_n") == k)
-        .groupBy("block").agg(F.collect_list(F.struct("query_id", "floor")).alias("floors"))
-    )
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")), lambda shard: shard != home)
-    rest = searched(queries.join(floors, "block", "left").withColumn("shard", F.explode(others)))
+    def every(into: int):
+        return F.sequence(F.lit(0).cast("long"), F.lit(into - 1).cast("long"))
+
+    group = ["width", "shard", "block"]
+    candidates = rows.withColumn("shard", dealt("vec_id", shards)).withColumn("block", F.explode(every(blocks))).groupBy(*group)
+    asked = asked.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)).cast("long"))
+    home = dealt("query_id", shards)
+
+    def searched(queries: DataFrame) -> DataFrame:
+        return candidates.cogroup(queries.groupBy(*group)).applyInPandas(lambda rows, asked: _search_shard(rows, asked, k), HITS)
+
+    first = stored(searched(asked.withColumn("shard", home).withColumn("floor", F.lit(None).cast("long"))), "hits")
+    floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    others = F.filter(every(shards), lambda shard: shard != home)
+    rest = searched(asked.join(floors, "query_id", "left").withColumn("shard", F.explode(others)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         first.unionByName(rest).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -51,6 +51,20 @@ def test_curated_fold_ignores_batch_order_and_replays(spark, sf0001, scratch_dir
     assert read(forward) == read(backward) == expected
 
 
+def test_curated_fold_sorts_no_rows_before_they_are_shuffled(spark, sf0001, scratch_dir, monkeypatch):
+    cleaned = curate.clean_raw_statistics(read_table(spark, sf0001, "raw_stats_log"))
+    written, replace = [], streams.replace_partitions
+    monkeypatch.setattr(streams, "SHARE_ROWS", 3)
+    monkeypatch.setattr(streams, "replace_partitions", lambda rows, *rest: (written.append(rows), replace(rows, *rest)))
+    for _ in range(2):
+        streams.merge_latest(spark, cleaned, scratch_dir + "/curated")
+    for rows in written:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Sort" not in plan.split("Exchange")[-1]
+    got = read_table_or_empty(spark, scratch_dir + "/curated", schemas.CURATED_STATISTICS).collect()
+    assert bag(tuple(r) for r in got) == bag(tuple(r) for r in curate.dedup_latest_statistics(cleaned).collect())
+
+
 def test_raw_stream_feeds_the_curated_fold(spark, scratch_dir):
     root = os.path.join(scratch_dir, "staging")
     land(root, "a.json", "v1", 10, 1)

@@ -10,6 +10,7 @@ stopped.
 """
 
 import datetime as _dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from trendmart.sources.tables import (
 )
 
 CURATED_PARTITION = "trending_date_parsed"
+SHARE_ROWS = 100_000  # rows of one day that a task merges at once, about
 
 
 def read_staging_stream(spark: SparkSession, root: str, max_files_per_batch: int = 1000) -> DataFrame:
@@ -91,8 +93,12 @@ def read_raw_stream(spark: SparkSession, raw_path: str, max_files_per_batch: int
 
 
 def initialize_curated(curated: DataFrame, curated_path: str) -> None:
-    """Write the starting state of curated statistics, partitioned by trending day."""
-    overwrite_partitions(curated, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
+    """Write the starting state of curated statistics, partitioned by trending day.
+
+    Rows of a video repeat its texts in every region, so they lie together and compress well.
+    """
+    rows = curated.hint("rebalance", CURATED_PARTITION).sortWithinPartitions(CURATED_PARTITION, "video_id", "region")
+    overwrite_partitions(rows, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION], True)
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, curated_path: str) -> None:
@@ -101,19 +107,26 @@ def merge_latest(spark: SparkSession, batch: DataFrame, curated_path: str) -> No
     Only the trending days present in the batch are read and rewritten.
     The merge keeps the latest row of stored and new rows together, so it
     does not depend on batch order and a replayed batch changes nothing.
+
+    The batch is first shuffled by video, unsorted: its many rows repeat the
+    video's texts and compress well.  Its latest rows then meet the stored
+    ones by day and share of the day's videos, as they are written.
     """
-    latest = curate.dedup_latest_statistics(batch)
-    days = [r[0] for r in latest.select(CURATED_PARTITION).distinct().collect()]
-    if not days:
+    arrived = dict(batch.groupBy(CURATED_PARTITION).count().collect())
+    if not arrived:
         return
+    largest = max(arrived.values())
+    latest = curate.dedup_latest_statistics(batch.repartition("video_id"))
     finish_replacements(spark, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
     if path_exists(spark, curated_path):
         stored = read_table_or_empty(spark, curated_path, schemas.CURATED_STATISTICS)
-        stored = stored.where(F.col(CURATED_PARTITION).isin(days))
-        merged = curate.dedup_latest_statistics(stored.unionByName(latest))
-    else:
-        merged = latest
-    replace_partitions(merged, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
+        stored = stored.where(F.col(CURATED_PARTITION).isin(list(arrived)))
+        largest += max((n for _, n in stored.groupBy(CURATED_PARTITION).count().collect()), default=0)
+        latest = stored.unionByName(latest)
+    share = F.pmod(F.xxhash64("video_id"), F.lit(math.ceil(largest / SHARE_ROWS)))
+    rows = latest.withColumn("_share", share).repartition(CURATED_PARTITION, "_share")
+    merged = curate.latest_per_key(rows, [CURATED_PARTITION, "_share", "video_id", "region"], curate.statistics_order())
+    replace_partitions(merged, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION], True)
 
 
 def stream_upsert_curated(spark: SparkSession, raw: DataFrame, curated_path: str, checkpoint: str,

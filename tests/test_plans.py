@@ -67,3 +67,9 @@ def test_top_channels_limit_each_region_before_the_shuffle(spark, sf0001):
 def test_rank_free_measures_skip_the_ranking(spark, sf0001):
     for name in ("total_active_channels", "kpi_overview", "channel_views_per_video"):
         assert "rangepartitioning" not in plan_text(getattr(q, name)(spark, sf0001)), name
+
+
+def test_compaction_sorts_no_rows_before_its_only_shuffle(spark, sf0001):
+    text = plan_text(q.compact_raw_statistics(spark, sf0001))
+    assert text.count("Exchange hashpartitioning(_video") == text.count("Exchange") == 1
+    assert "Sort" not in text.split("Exchange")[1]

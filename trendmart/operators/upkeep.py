@@ -21,11 +21,16 @@ def compact_raw_statistics(raw: DataFrame) -> DataFrame:
 
     Times are compared as instants.  Unparseable ones come first, and ties go
     to the greatest text.  Nothing is cleaned, so curation gives the same
-    result before and after.  Copies collapse in each task before the shuffle;
-    a hash leads the key, so that sorting rarely compares long texts.
+    result before and after.  Rows are shuffled once, unsorted, and those of a
+    video go together: they repeat its long texts, which then compress well in
+    the shuffle and in the new log.  Rows without a video id are spread by
+    their content.  A hash leads the content, so that sorting rarely compares
+    long texts.
     """
+    video = F.when(F.col("video_id") != "", F.xxhash64("video_id")).otherwise(F.xxhash64(*CONTENT))
     latest = F.max(F.struct(ingestion_instant().alias("at"), "_ingestion_timestamp"))
-    kept = raw.groupBy(F.xxhash64(*CONTENT).alias("_hash"), *CONTENT).agg(latest.alias("_latest"))
+    together = raw.withColumn("_video", video).repartition("_video")
+    kept = together.groupBy("_video", F.xxhash64(*CONTENT).alias("_hash"), *CONTENT).agg(latest.alias("_latest"))
     return kept.withColumn("_ingestion_timestamp", F.col("_latest._ingestion_timestamp")).select(
         *schemas.RAW_STATISTICS.fieldNames()
     )

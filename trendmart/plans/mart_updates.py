@@ -24,6 +24,7 @@ from trendmart.operators import channel_totals, marts
 from trendmart.plans.layout import CURATED_PARTITION, Layout, read_curated, read_reference
 from trendmart.session import use_utc
 from trendmart.sources.tables import (
+    by_partition,
     conform,
     finish_replacements,
     mark_applied,
@@ -109,8 +110,8 @@ def _write_changes(spark: SparkSession, layout: Layout, folder: str, changed: li
 def _put_in_place(spark: SparkSession, layout: Layout, folder: str) -> None:
     """Take over the partial results of an update and write the marts from them; repeating it changes nothing."""
     staged = lambda name, schema: spark.read.schema(schema).parquet(f"{folder}/{name}")
-    overwrite_partitions(staged("channel_videos", schemas.CHANNEL_VIDEOS), layout.partial("channel_videos"),
-                         schemas.CHANNEL_VIDEOS, [CURATED_PARTITION])
+    videos = by_partition(staged("channel_videos", schemas.CHANNEL_VIDEOS), [CURATED_PARTITION])
+    overwrite_partitions(videos, layout.partial("channel_videos"), schemas.CHANNEL_VIDEOS, [CURATED_PARTITION])
     small = {name: staged(name, schema) for name, schema in SMALL.items()}
     for name, rows in small.items():
         overwrite_table(rows, layout.partial(name), SMALL[name])

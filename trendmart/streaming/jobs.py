@@ -21,6 +21,7 @@ from trendmart.operators.normalize import normalize_api_statistics
 from trendmart.session import use_utc
 from trendmart.sources.staging import quarantine_bad_files, relative_to, with_route
 from trendmart.sources.tables import (
+    by_partition,
     conform,
     finish_replacements,
     overwrite_partitions,
@@ -97,8 +98,8 @@ def initialize_curated(curated: DataFrame, curated_path: str) -> None:
 
     Rows of a video repeat its texts in every region, so they lie together and compress well.
     """
-    rows = curated.hint("rebalance", CURATED_PARTITION).sortWithinPartitions(CURATED_PARTITION, "video_id", "region")
-    overwrite_partitions(rows, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION], True)
+    rows = by_partition(curated, [CURATED_PARTITION]).sortWithinPartitions(CURATED_PARTITION, "video_id", "region")
+    overwrite_partitions(rows, curated_path, schemas.CURATED_STATISTICS, [CURATED_PARTITION])
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, curated_path: str) -> None:
